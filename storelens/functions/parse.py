@@ -84,8 +84,13 @@ def normalized_op(c: Column | str) -> Column:
 
 
 def micros(c: Column | str) -> Column:
-    """Timestamp as microseconds since the epoch (a sortable long)."""
-    return F.unix_micros(_col(c))
+    """Wall-clock timestamp as microseconds since the epoch (a sortable long).
+
+    Computed on the zone-less value, so it does not depend on the session's
+    time zone (the feed's timestamps are UTC without zone).
+    """
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(c).cast("timestamp_ntz"))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -226,3 +226,163 @@ def mean_stddev(spark, tables_dir):
 
 def flag_counts(spark, tables_dir):
     return stats.flag_counts(prepared(spark, tables_dir))
+
+
+# ---- publishers and genres ------------------------------------------------
+
+def developer_portfolio(spark, tables_dir):
+    from storelens.plans.developers import developer_portfolio as portfolio
+
+    return portfolio(latest(spark, tables_dir), read_table(spark, tables_dir, ACCOUNTS))
+
+
+def orphan_listings(spark, tables_dir):
+    """Listings naming no known account, written to a quarantine table."""
+    from storelens.plans.developers import orphan_listings as orphans
+
+    out = orphans(raw_listings(spark, tables_dir), read_table(spark, tables_dir, ACCOUNTS))
+    return write_table(out, os.path.join(run_dir(spark, "orphan_listings"), "orphan_listings"))
+
+
+def country_developer_summary(spark, tables_dir):
+    from storelens.plans.developers import country_developer_summary as summary
+
+    accounts = read_table(spark, tables_dir, ACCOUNTS)
+    return summary(developer_portfolio(spark, tables_dir), accounts)
+
+
+def developer_name_variants(spark, tables_dir):
+    from storelens.plans.developers import developer_name_variants as variants
+
+    return variants(raw_listings(spark, tables_dir))
+
+
+def linked_developer_groups(spark, tables_dir):
+    from storelens.plans.developers import linked_developer_groups as groups
+    from storelens.sources.tables import shared_dir
+
+    shared_dir(spark)  # the rounds checkpoint into the shared folder
+    return groups(read_table(spark, tables_dir, ACCOUNTS))
+
+
+def genre_normalization(spark, tables_dir):
+    from storelens.plans.genres import genre_normalization as normalization
+
+    return normalization(raw_listings(spark, tables_dir), read_table(spark, tables_dir, GENRES))
+
+
+def family_install_share(spark, tables_dir):
+    from storelens.plans.genres import family_install_share as share
+
+    return share(prepared(spark, tables_dir), read_table(spark, tables_dir, GENRES))
+
+
+def genre_top_words(spark, tables_dir):
+    from storelens.plans.genres import genre_top_words as top_words
+
+    return top_words(latest(spark, tables_dir), read_table(spark, tables_dir, GENRES))
+
+
+# ---- current snapshot views -----------------------------------------------
+
+def iap_price_range(spark, tables_dir):
+    from storelens.plans.listings import iap_price_range as price_range
+
+    return price_range(latest(spark, tables_dir))
+
+
+def implausible_listings(spark, tables_dir):
+    from storelens.plans.listings import implausible_listings as implausible
+
+    return implausible(latest(spark, tables_dir))
+
+
+def score_rank_in_genre(spark, tables_dir):
+    from storelens.plans.listings import score_rank_in_genre as rank
+
+    return rank(latest(spark, tables_dir))
+
+
+def copycat_summaries(spark, tables_dir):
+    from storelens.plans.listings import copycat_summaries as copycats
+
+    return copycats(latest(spark, tables_dir))
+
+
+def developer_release_gaps(spark, tables_dir):
+    from storelens.plans.listings import developer_release_gaps as gaps
+
+    return gaps(latest(spark, tables_dir))
+
+
+# ---- change feed ----------------------------------------------------------
+
+def updates(spark, tables_dir):
+    return read_table(spark, tables_dir, UPDATES)
+
+
+def apply_listing_updates(spark, tables_dir):
+    """Merge the whole feed into the current snapshot, written as the catalog table."""
+    from storelens.plans.changes import merge_state, start_state
+
+    merged = merge_state(start_state(latest(spark, tables_dir)), updates(spark, tables_dir))
+    return write_table(merged, os.path.join(run_dir(spark, "listing_catalog"), "catalog"))
+
+
+def listing_snapshot_as_of(spark, tables_dir, as_of: str = "2024-04-01 00:00:00"):
+    from storelens.plans.changes import snapshot_as_of, start_state
+
+    return snapshot_as_of(start_state(latest(spark, tables_dir)), updates(spark, tables_dir), as_of)
+
+
+def listing_history(spark, tables_dir):
+    from storelens.plans.changes import listing_history as history
+    from storelens.plans.changes import start_state
+
+    out = history(start_state(latest(spark, tables_dir)), updates(spark, tables_dir))
+    return write_table(out, os.path.join(run_dir(spark, "listing_history"), "history"))
+
+
+def current_apps_per_genre(spark, tables_dir):
+    from storelens.plans.changes import current_apps_per_genre as per_genre
+    from storelens.plans.changes import merge_state, start_state
+
+    return per_genre(merge_state(start_state(latest(spark, tables_dir)), updates(spark, tables_dir)))
+
+
+def rejected_updates(spark, tables_dir):
+    """Events that cannot be applied, written to a quarantine table."""
+    from storelens.plans.changes import rejected_updates as rejected
+
+    out = rejected(updates(spark, tables_dir))
+    return write_table(out, os.path.join(run_dir(spark, "rejected_updates"), "rejected_updates"))
+
+
+def app_change_activity(spark, tables_dir):
+    from storelens.plans.changes import app_change_activity as activity
+
+    return activity(updates(spark, tables_dir))
+
+
+def change_sessions(spark, tables_dir):
+    from storelens.plans.changes import change_sessions as sessions
+
+    return sessions(updates(spark, tables_dir))
+
+
+def late_arrivals(spark, tables_dir):
+    from storelens.plans.changes import late_arrivals as late
+
+    return late(updates(spark, tables_dir))
+
+
+def busiest_apps_per_day(spark, tables_dir):
+    from storelens.plans.changes import busiest_apps_per_day as busiest
+
+    return busiest(updates(spark, tables_dir))
+
+
+def update_delay_quantiles_approx(spark, tables_dir):
+    from storelens.plans.changes import update_delay_quantiles_approx as quantiles
+
+    return quantiles(updates(spark, tables_dir))
