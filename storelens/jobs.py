@@ -386,3 +386,92 @@ def update_delay_quantiles_approx(spark, tables_dir):
     from storelens.plans.changes import update_delay_quantiles_approx as quantiles
 
     return quantiles(updates(spark, tables_dir))
+
+
+# ---- approximate aggregates -----------------------------------------------
+
+def distinct_apps_approx(spark, tables_dir):
+    from storelens.plans.approx import distinct_apps_approx as approx
+
+    return approx(prepared(spark, tables_dir))
+
+
+def distinct_developers_per_genre_approx(spark, tables_dir):
+    from storelens.plans.approx import distinct_developers_per_genre_approx as approx
+
+    return approx(prepared(spark, tables_dir))
+
+
+def genre_score_median_approx(spark, tables_dir):
+    from storelens.plans.approx import genre_score_median_approx as approx
+
+    return approx(prepared(spark, tables_dir))
+
+
+def install_quantiles_approx(spark, tables_dir):
+    from storelens.plans.approx import install_quantiles_approx as approx
+
+    return approx(prepared(spark, tables_dir))
+
+
+def top_developers_approx(spark, tables_dir):
+    from storelens.plans.approx import top_developers_approx as approx
+
+    return approx(raw_listings(spark, tables_dir))
+
+
+# ---- mining ---------------------------------------------------------------
+
+def app_segments(spark, tables_dir):
+    from storelens.plans.mining import app_segments as segments
+    from storelens.sources.tables import shared_dir
+
+    shared_dir(spark)
+    return segments(latest(spark, tables_dir))
+
+
+def score_model(spark, tables_dir):
+    """Train, save the model under the shared folder, log holdout and baseline
+    error next to it, and return the scored listings."""
+    import json
+    import logging
+
+    from storelens.plans.mining import score_model as train
+
+    out = run_dir(spark, "score_model")
+    scored, metrics = train(latest(spark, tables_dir), os.path.join(out, "model"))
+    logging.getLogger("storelens").info("score model holdout metrics: %s", json.dumps(metrics))
+    spark.createDataFrame([metrics]).write.mode("overwrite").json(os.path.join(out, "metrics"))
+    return scored
+
+
+def similar_summaries_approx(spark, tables_dir):
+    from storelens.plans.mining import similar_summaries_approx as similar
+    from storelens.sources.tables import shared_dir
+
+    shared_dir(spark)
+    return similar(latest(spark, tables_dir))
+
+
+# ---- text reports ---------------------------------------------------------
+
+def sink_key_value(spark, tables_dir):
+    """Write the apps-per-genre report as key=value text and read it back."""
+    from storelens.sources.keyvalue import read_lines, write_key_value
+
+    path = os.path.join(run_dir(spark, "sink_key_value"), "number_of_apps_in_each_genre")
+    write_key_value(apps_per_genre(spark, tables_dir), path)
+    return read_lines(spark, path)
+
+
+def report_suite(spark, tables_dir):
+    """Run the batch report job and return every written line with its report."""
+    from functools import reduce
+
+    from storelens.plans.suite import run_report_suite
+    from storelens.sources.keyvalue import read_lines
+
+    out = run_dir(spark, "report_suite")
+    names = run_report_suite(raw_listings(spark, tables_dir), out)
+    parts = [read_lines(spark, os.path.join(out, n)).select(F.lit(n).alias("report"), "line") for n in names]
+    return reduce(DataFrame.unionByName, parts)
