@@ -96,3 +96,18 @@ def micros(c: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, microseconds kept as a fraction."""
     return (micros(end) - micros(start)) / F.lit(1_000_000.0)
+
+
+def instant_of(c: Column | str) -> Column:
+    """A zone-less UTC wall-clock timestamp as a TIMESTAMP instant.
+
+    Event-time operators (watermarks, windows) need instants; going through
+    epoch microseconds makes the result independent of the session zone.
+    """
+    return F.timestamp_micros(micros(c))
+
+
+def wall_clock_of(c: Column | str) -> Column:
+    """A TIMESTAMP instant as a zone-less UTC wall-clock timestamp."""
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), epoch)
