@@ -1,0 +1,167 @@
+"""Plain SQL statements of what the catalog reports return, in the DuckDB
+dialect, over the raw tables registered as views under their own names.
+
+They restate the typing, cleaning and banding rules independently of the
+Spark code and serve as its test oracle.
+"""
+
+from __future__ import annotations
+
+# Typed catalog: the 21 columns with their lenient parsing rules.
+TYPED_CATALOG_SQL = r"""
+SELECT
+  appId, developer, developerWebsite, free, genre,
+  TRY_CAST(COALESCE(regexp_extract(inAppProductPrice, '[0-9]+', 0), '0') AS FLOAT) AS inAppProductPrice,
+  TRY_CAST(COALESCE(regexp_extract(minInstalls, '[0-9]+', 0), '0') AS INTEGER) AS minInstalls,
+  TRY_CAST(regexp_extract(ratings, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS ratings,
+  adSupported, containsAds, reviews,
+  CASE
+    WHEN regexp_matches(score, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+      THEN TRY_CAST(regexp_replace(score, '^\s+|\s+$', '', 'g') AS FLOAT)
+    WHEN lower(trim(score)) = 'nan' THEN CAST('NaN' AS FLOAT)
+  END AS score,
+  summary, title,
+  ParseReleasedDayYear AS releasedDayYear,
+  dateUpdated,
+  TRY_CAST(round(TRY_CAST(price AS DOUBLE)) AS INTEGER) AS price,
+  TRY_CAST(round(TRY_CAST(maxprice AS DOUBLE)) AS INTEGER) AS maxprice,
+  TRY_CAST(COALESCE(regexp_extract(minprice, '[0-9]+', 0), '0') AS INTEGER) AS minprice,
+  released AS newParseReleasedDayYear,
+  CAST(year(released) AS INTEGER) AS year
+FROM (
+  SELECT *,
+    TRY_CAST(
+      CASE WHEN regexp_matches(ParseReleasedDayYear, '^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?([ T].*)?$')
+      THEN printf('%s-%02d-%02d',
+        regexp_extract(ParseReleasedDayYear, '^\s*([0-9]{4})', 1),
+        CAST(COALESCE(NULLIF(regexp_extract(ParseReleasedDayYear, '^\s*[0-9]{4}-([0-9]{1,2})', 1), ''), '1') AS INTEGER),
+        CAST(COALESCE(NULLIF(regexp_extract(ParseReleasedDayYear, '^\s*[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), ''), '1') AS INTEGER))
+      END AS DATE) AS released
+  FROM app_listings
+)
+"""
+
+# Prepared catalog: complete rows, distinct on all 21 columns, four bands.
+PREPARED_CATALOG_SQL = r"""
+SELECT *,
+  CASE WHEN inAppProductPrice < 1 THEN '0-1' WHEN inAppProductPrice < 10 THEN '2-10'
+       WHEN inAppProductPrice < 50 THEN '11-50' WHEN inAppProductPrice < 200 THEN '51-200'
+       WHEN inAppProductPrice < 1000 THEN '201-1000' ELSE '5.0' END AS inAppProductPrice_bin,
+  CASE WHEN minInstalls < 10000 THEN '0-10000' WHEN minInstalls < 100000 THEN '10001-100000'
+       WHEN minInstalls < 1000000 THEN '100001-1000000' WHEN minInstalls < 10000000 THEN '1000001-10000000'
+       WHEN minInstalls < 1000000000 THEN '4.0' ELSE '5.0' END AS minInstalls_bin,
+  CASE WHEN ratings < 100 THEN '0-100' WHEN ratings < 10000 THEN '101-10000'
+       WHEN ratings < 100000 THEN '10001-100000' WHEN ratings < 10000000 THEN '100001-10000000'
+       ELSE '4.0' END AS ratings_bin,
+  CASE WHEN year < 1999 THEN '1900-1999' WHEN year < 2005 THEN '2000-2005' WHEN year < 2010 THEN '2006-2010'
+       WHEN year < 2015 THEN '2011-2015' WHEN year < 2020 THEN '2016-2020' WHEN year < 2025 THEN '2021-2025'
+       ELSE '6.0' END AS year_bin
+FROM (
+  SELECT DISTINCT * FROM (""" + TYPED_CATALOG_SQL + r""") t
+  WHERE appId IS NOT NULL AND developer IS NOT NULL AND developerWebsite IS NOT NULL AND free IS NOT NULL
+    AND genre IS NOT NULL AND inAppProductPrice IS NOT NULL AND NOT isnan(inAppProductPrice)
+    AND minInstalls IS NOT NULL AND ratings IS NOT NULL AND adSupported IS NOT NULL
+    AND containsAds IS NOT NULL AND reviews IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)
+    AND summary IS NOT NULL AND title IS NOT NULL AND releasedDayYear IS NOT NULL
+    AND dateUpdated IS NOT NULL AND price IS NOT NULL AND maxprice IS NOT NULL AND minprice IS NOT NULL
+    AND newParseReleasedDayYear IS NOT NULL AND year IS NOT NULL
+)
+"""
+
+
+def _over_prepared(body: str) -> str:
+    return "WITH prepared AS (" + PREPARED_CATALOG_SQL + ")\n" + body
+
+
+TRUE_FLAG = "lower(trim({c})) IN ('t', 'true', 'y', 'yes', '1')"
+
+FREE_PAID_INSTALL_DISTRIBUTION_SQL = _over_prepared(
+    "SELECT free, minInstalls_bin, count(appId) AS appId FROM prepared GROUP BY ALL")
+AVG_IAP_PRICE_SQL = _over_prepared(
+    "SELECT free, avg(inAppProductPrice) AS inAppProductPrice FROM prepared GROUP BY ALL")
+APPS_PER_GENRE_SQL = _over_prepared("SELECT genre, count(appId) AS appId FROM prepared GROUP BY ALL")
+GENRE_INSTALL_DISTRIBUTION_SQL = _over_prepared(
+    "SELECT genre, minInstalls_bin, count(appId) AS appId FROM prepared GROUP BY ALL")
+GENRE_AVG_SCORE_SQL = _over_prepared(
+    "SELECT genre, avg(CAST(score AS DOUBLE)) AS score FROM prepared GROUP BY ALL")
+GENRE_BY_YEAR_BAND_SQL = _over_prepared(
+    "SELECT year_bin, genre, count(appId) AS appId FROM prepared GROUP BY ALL")
+APPS_PER_DEVELOPER_SQL = _over_prepared("SELECT developer, count(appId) AS appId FROM prepared GROUP BY ALL")
+CONSISTENT_DEVELOPERS_SQL = _over_prepared(
+    "SELECT developer, CAST(sum(minInstalls) AS BIGINT) AS minInstalls, CAST(sum(ratings) AS BIGINT) AS ratings "
+    "FROM prepared GROUP BY ALL HAVING sum(minInstalls) > 10000 AND sum(ratings) > 10000")
+INSTALLS_BY_AD_SUPPORT_SQL = _over_prepared(
+    "SELECT adSupported, CAST(sum(minInstalls) AS BIGINT) AS minInstalls FROM prepared GROUP BY ALL")
+APPS_BY_ADS_AND_FREE_SQL = _over_prepared(
+    "SELECT adSupported, free, count(inAppProductPrice_bin) AS inAppProductPrice_bin FROM prepared GROUP BY ALL")
+AD_GENRE_AVG_INSTALLS_SQL = _over_prepared(
+    "SELECT adSupported, genre, avg(minInstalls) AS minInstalls FROM prepared WHERE "
+    + TRUE_FLAG.format(c="adSupported") + " GROUP BY ALL")
+AD_SUPPORT_BY_GENRE_SQL = _over_prepared(
+    "SELECT adSupported, genre, count(appId) AS appId FROM prepared GROUP BY ALL")
+GENRE_TOTAL_DOWNLOADS_SQL = _over_prepared(
+    "SELECT genre, CAST(sum(minInstalls) AS BIGINT) AS installs FROM prepared GROUP BY ALL")
+TOP_GENRE_PER_YEAR_SQL = _over_prepared(
+    "SELECT year, genre, apps FROM (SELECT year, genre, count(*) AS apps, "
+    "max(count(*)) OVER (PARTITION BY year) AS top FROM prepared GROUP BY year, genre) WHERE apps = top")
+TOP_DEVELOPERS_SQL = _over_prepared(
+    "SELECT developer, count(*) AS apps FROM prepared GROUP BY ALL ORDER BY apps DESC, developer LIMIT 5")
+FIVE_STAR_DEVELOPERS_SQL = _over_prepared(
+    "SELECT developer, CAST(sum(minInstalls) AS BIGINT) AS installs FROM prepared GROUP BY ALL "
+    "HAVING sum(minInstalls) > 10000 AND min(score) = 5.0")
+IAP_PRICE_BY_AD_SUPPORT_SQL = _over_prepared(
+    "SELECT adSupported, avg(inAppProductPrice) AS avg_price FROM prepared WHERE "
+    + TRUE_FLAG.format(c="free") + " GROUP BY ALL")
+TOP_AD_GENRES_SQL = _over_prepared(
+    "SELECT genre, avg(minInstalls) AS avg_installs FROM prepared WHERE "
+    + TRUE_FLAG.format(c="adSupported") + " GROUP BY ALL ORDER BY avg_installs DESC, genre LIMIT 5")
+MAJOR_GENRES_SQL = _over_prepared(
+    "SELECT genre, apps FROM (SELECT genre, count(*) AS apps, sum(count(*)) OVER () AS total "
+    "FROM prepared GROUP BY genre) WHERE apps > 0.02 * total")
+TOTAL_APPS_SQL = _over_prepared("SELECT count(*) AS total_apps FROM prepared")
+AVG_RATINGS_SQL = _over_prepared("SELECT round(avg(ratings), 2) AS avg_ratings FROM prepared")
+MOST_DOWNLOADED_APP_SQL = _over_prepared(
+    "SELECT appId, minInstalls FROM prepared ORDER BY minInstalls DESC, appId LIMIT 1")
+CONFLICTING_LISTINGS_SQL = _over_prepared(
+    "SELECT appId, count(*) AS versions FROM prepared GROUP BY ALL HAVING count(*) >= 2")
+TOP_APPS_PER_GENRE_SQL = _over_prepared(
+    "SELECT genre, CAST(rank AS INTEGER) AS rank, appId, minInstalls FROM ("
+    "SELECT genre, appId, max(minInstalls) AS minInstalls, row_number() OVER "
+    "(PARTITION BY genre ORDER BY max(minInstalls) DESC, appId) AS rank FROM prepared GROUP BY genre, appId) "
+    "WHERE rank <= 3")
+FLAG_COUNTS_SQL = _over_prepared(
+    "SELECT count_if(" + TRUE_FLAG.format(c="free") + ") AS free_count, "
+    "count_if(lower(trim(free)) IN ('f', 'false', 'n', 'no', '0')) AS paid_count, "
+    "count_if(" + TRUE_FLAG.format(c="adSupported") + ") AS ad_supported_count, "
+    "count_if(" + TRUE_FLAG.format(c="containsAds") + ") AS contains_ads_count FROM prepared")
+
+# Query name -> SQL.
+REPORT_SQL = {
+    "free_paid_install_distribution": FREE_PAID_INSTALL_DISTRIBUTION_SQL,
+    "avg_iap_price": AVG_IAP_PRICE_SQL,
+    "apps_per_genre": APPS_PER_GENRE_SQL,
+    "genre_install_distribution": GENRE_INSTALL_DISTRIBUTION_SQL,
+    "genre_avg_score": GENRE_AVG_SCORE_SQL,
+    "genre_by_year_band": GENRE_BY_YEAR_BAND_SQL,
+    "apps_per_developer": APPS_PER_DEVELOPER_SQL,
+    "consistent_developers": CONSISTENT_DEVELOPERS_SQL,
+    "installs_by_ad_support": INSTALLS_BY_AD_SUPPORT_SQL,
+    "apps_by_ads_and_free": APPS_BY_ADS_AND_FREE_SQL,
+    "ad_genre_avg_installs": AD_GENRE_AVG_INSTALLS_SQL,
+    "ad_support_by_genre": AD_SUPPORT_BY_GENRE_SQL,
+    "genre_total_downloads": GENRE_TOTAL_DOWNLOADS_SQL,
+    "top_genre_per_year": TOP_GENRE_PER_YEAR_SQL,
+    "top_developers": TOP_DEVELOPERS_SQL,
+    "five_star_developers": FIVE_STAR_DEVELOPERS_SQL,
+    "iap_price_by_ad_support": IAP_PRICE_BY_AD_SUPPORT_SQL,
+    "top_ad_genres": TOP_AD_GENRES_SQL,
+    "major_genres": MAJOR_GENRES_SQL,
+    "total_apps": TOTAL_APPS_SQL,
+    "avg_ratings": AVG_RATINGS_SQL,
+    "most_downloaded_app": MOST_DOWNLOADED_APP_SQL,
+    "conflicting_listings": CONFLICTING_LISTINGS_SQL,
+    "top_apps_per_genre": TOP_APPS_PER_GENRE_SQL,
+    "flag_counts": FLAG_COUNTS_SQL,
+    "prepare_catalog": PREPARED_CATALOG_SQL,
+    "typed_catalog": TYPED_CATALOG_SQL,
+}
