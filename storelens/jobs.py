@@ -24,6 +24,9 @@ UPDATES = "listing_updates"
 ACCOUNTS = "developer_accounts"
 GENRES = "genre_catalog"
 
+# Columns of the listing state the change feed updates.
+STATE = ["title", "genre", "minInstalls", "score", "price", "free", "adSupported"]
+
 
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LISTINGS)
@@ -34,8 +37,9 @@ def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.prepare_catalog(raw_listings(spark, tables_dir))
 
 
-def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.latest_listing_per_app(raw_listings(spark, tables_dir))
+def latest(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """The current snapshot, carrying only ``columns`` (all when None)."""
+    return cat.latest_listing_per_app(raw_listings(spark, tables_dir), columns)
 
 
 # ---- preparation ----------------------------------------------------------
@@ -233,7 +237,7 @@ def flag_counts(spark, tables_dir):
 def developer_portfolio(spark, tables_dir):
     from storelens.plans.developers import developer_portfolio as portfolio
 
-    return portfolio(latest(spark, tables_dir), read_table(spark, tables_dir, ACCOUNTS))
+    return portfolio(latest(spark, tables_dir, ["developerId", "minInstalls"]), read_table(spark, tables_dir, ACCOUNTS))
 
 
 def orphan_listings(spark, tables_dir):
@@ -280,7 +284,7 @@ def family_install_share(spark, tables_dir):
 def genre_top_words(spark, tables_dir):
     from storelens.plans.genres import genre_top_words as top_words
 
-    return top_words(latest(spark, tables_dir), read_table(spark, tables_dir, GENRES))
+    return top_words(latest(spark, tables_dir, ["genre", "summary"]), read_table(spark, tables_dir, GENRES))
 
 
 # ---- current snapshot views -----------------------------------------------
@@ -288,31 +292,31 @@ def genre_top_words(spark, tables_dir):
 def iap_price_range(spark, tables_dir):
     from storelens.plans.listings import iap_price_range as price_range
 
-    return price_range(latest(spark, tables_dir))
+    return price_range(latest(spark, tables_dir, ["inAppProductPrice"]))
 
 
 def implausible_listings(spark, tables_dir):
     from storelens.plans.listings import implausible_listings as implausible
 
-    return implausible(latest(spark, tables_dir))
+    return implausible(latest(spark, tables_dir, ["minInstalls", "ratings", "reviews", "score", "price", "free"]))
 
 
 def score_rank_in_genre(spark, tables_dir):
     from storelens.plans.listings import score_rank_in_genre as rank
 
-    return rank(latest(spark, tables_dir))
+    return rank(latest(spark, tables_dir, ["genre", "score"]))
 
 
 def copycat_summaries(spark, tables_dir):
     from storelens.plans.listings import copycat_summaries as copycats
 
-    return copycats(latest(spark, tables_dir))
+    return copycats(latest(spark, tables_dir, ["summary", "developerId"]))
 
 
 def developer_release_gaps(spark, tables_dir):
     from storelens.plans.listings import developer_release_gaps as gaps
 
-    return gaps(latest(spark, tables_dir))
+    return gaps(latest(spark, tables_dir, ["developerId", "ParseReleasedDayYear"]))
 
 
 # ---- change feed ----------------------------------------------------------
@@ -325,21 +329,21 @@ def apply_listing_updates(spark, tables_dir):
     """Merge the whole feed into the current snapshot, written as the catalog table."""
     from storelens.plans.changes import merge_state, start_state
 
-    merged = merge_state(start_state(latest(spark, tables_dir)), updates(spark, tables_dir))
+    merged = merge_state(start_state(latest(spark, tables_dir, STATE)), updates(spark, tables_dir))
     return write_table(merged, os.path.join(run_dir(spark, "listing_catalog"), "catalog"))
 
 
 def listing_snapshot_as_of(spark, tables_dir, as_of: str = "2024-04-01 00:00:00"):
     from storelens.plans.changes import snapshot_as_of, start_state
 
-    return snapshot_as_of(start_state(latest(spark, tables_dir)), updates(spark, tables_dir), as_of)
+    return snapshot_as_of(start_state(latest(spark, tables_dir, STATE)), updates(spark, tables_dir), as_of)
 
 
 def listing_history(spark, tables_dir):
     from storelens.plans.changes import listing_history as history
     from storelens.plans.changes import start_state
 
-    out = history(start_state(latest(spark, tables_dir)), updates(spark, tables_dir))
+    out = history(start_state(latest(spark, tables_dir, STATE)), updates(spark, tables_dir))
     return write_table(out, os.path.join(run_dir(spark, "listing_history"), "history"))
 
 
@@ -347,7 +351,7 @@ def current_apps_per_genre(spark, tables_dir):
     from storelens.plans.changes import current_apps_per_genre as per_genre
     from storelens.plans.changes import merge_state, start_state
 
-    return per_genre(merge_state(start_state(latest(spark, tables_dir)), updates(spark, tables_dir)))
+    return per_genre(merge_state(start_state(latest(spark, tables_dir, STATE)), updates(spark, tables_dir)))
 
 
 def rejected_updates(spark, tables_dir):
@@ -427,7 +431,7 @@ def app_segments(spark, tables_dir):
     from storelens.sources.tables import shared_dir
 
     shared_dir(spark)
-    return segments(latest(spark, tables_dir))
+    return segments(latest(spark, tables_dir, ["minInstalls", "ratings", "score"]))
 
 
 def score_model(spark, tables_dir):
@@ -439,7 +443,9 @@ def score_model(spark, tables_dir):
     from storelens.plans.mining import score_model as train
 
     out = run_dir(spark, "score_model")
-    scored, metrics = train(latest(spark, tables_dir), os.path.join(out, "model"))
+    cols = ["genre", "contentRating", "minInstalls", "ratings", "reviews", "price", "free", "adSupported",
+            "containsAds", "ParseReleasedDayYear", "summary", "score"]
+    scored, metrics = train(latest(spark, tables_dir, cols), os.path.join(out, "model"))
     logging.getLogger("storelens").info("score model holdout metrics: %s", json.dumps(metrics))
     spark.createDataFrame([metrics]).write.mode("overwrite").json(os.path.join(out, "metrics"))
     return scored
@@ -450,7 +456,7 @@ def similar_summaries_approx(spark, tables_dir):
     from storelens.sources.tables import shared_dir
 
     shared_dir(spark)
-    return similar(latest(spark, tables_dir))
+    return similar(latest(spark, tables_dir, ["summary"]))
 
 
 # ---- text reports ---------------------------------------------------------

@@ -154,21 +154,23 @@ def closed_range_bins(prepared: DataFrame) -> DataFrame:
     )
 
 
-def latest_listing_per_app(raw: DataFrame) -> DataFrame:
-    """The most recent scrape of each app, all raw columns as text.
-
-    ``max_by`` over a ``(scrapedAt, row)`` ordering is a plain aggregate, so
-    Spark combines each task's rows per app before the shuffle: an app or a
-    publisher that owns a large share of the rows never piles up in one task.
-    Rows sharing ``appId`` and ``scrapedAt`` are identical copies, so the
-    winner is unique.
+def latest_listing_per_app(raw: DataFrame, columns=None) -> DataFrame:
+    """The most recent scrape of each app, raw columns as text.
+
+    ``max_by`` over a ``(scrapedAt, scrapedAt text)`` ordering is a plain
+    aggregate, so Spark combines each task's rows per app before the
+    shuffle: an app or a publisher that owns a large share of the rows never
+    piles up in one task. Rows sharing ``appId`` and ``scrapedAt`` are
+    identical copies, so the winner is unique. Pass ``columns`` to carry only
+    the columns a caller needs through the shuffle (column pruning cannot see
+    inside the aggregate).
     """
-    cols = [c for c in RAW_COLUMNS if c != "appId"]
+    wanted = [c for c in (columns or RAW_COLUMNS) if c != "appId"]
     ts = F.col("scrapedAt").try_cast("timestamp")
     latest = raw.groupBy("appId").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(ts, F.col("scrapedAt"))).alias("r")
+        F.max_by(F.struct(*[F.col(c) for c in wanted]), F.struct(ts, F.col("scrapedAt"))).alias("r")
     )
-    return latest.select("appId", *[F.col(f"r.{c}").alias(c) for c in cols])
+    return latest.select("appId", *[F.col(f"r.{c}").alias(c) for c in wanted])
 
 
 def rescrape_drift(raw: DataFrame) -> DataFrame:

@@ -169,9 +169,12 @@ def similar_summaries_approx(
     is missed with probability (1 - 0.9**4)**12, about 3e-6. Apps sharing an
     identical set pair with each other at similarity 1.
     """
-    docs = latest.where(F.col("summary").isNotNull()).select(
-        "appId", F.array_sort(word_shingles(alnum_words(F.col("summary")))).alias("sh")
-    ).where(F.size("sh") > 0)
+    # Words become a column first, so the shingle lambda reads an array
+    # instead of re-running the word extraction for every position.
+    words = latest.where(F.col("summary").isNotNull()).select(
+        "appId", alnum_words(F.col("summary")).alias("words")
+    )
+    docs = words.select("appId", F.array_sort(word_shingles(F.col("words"))).alias("sh")).where(F.size("sh") > 0)
     docs = docs.withColumn("set_id", F.xxhash64("sh")).checkpoint()
     sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
     n_hash = bands * rows_per_band
