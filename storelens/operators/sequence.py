@@ -25,12 +25,13 @@ def sequence_within_groups(
     running_sums: Sequence[str] = (),
     position_col: str = "position",
     fill_forward: Sequence[str] = (),
+    next_: Sequence[str] = (),
 ) -> DataFrame:
     """Add a 1-based position, the previous row's ``prev`` columns (as
-    ``prev_<name>``), inclusive running sums (as ``cum_<name>``) and the last
-    non-NULL value so far of ``fill_forward`` columns (as ``fill_<name>``)
-    within each group, in ``order`` (which must make rows unique within a
-    group).
+    ``prev_<name>``), the next row's ``next_`` columns (as ``next_<name>``),
+    inclusive running sums (as ``cum_<name>``) and the last non-NULL value so
+    far of ``fill_forward`` columns (as ``fill_<name>``) within each group, in
+    ``order`` (which must make rows unique within a group).
     """
     pid = "__slice"
     ranged = df.repartitionByRange(*[F.col(c) for c in list(group) + list(order)]).withColumn(
@@ -41,6 +42,8 @@ def sequence_within_groups(
     local = ranged.withColumn("__pos", F.row_number().over(w))
     for c in prev:
         local = local.withColumn(f"__prev_{c}", F.lag(c).over(w))
+    for c in next_:
+        local = local.withColumn(f"__next_{c}", F.lead(c).over(w))
     for c in running_sums:
         local = local.withColumn(
             f"__cum_{c}", F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -56,6 +59,7 @@ def sequence_within_groups(
     summary = ranged.groupBy(*slice_keys).agg(
         F.count(F.lit(1)).alias("__n"),
         last_row.alias("__last"),
+        F.min_by(F.struct(*[F.col(c) for c in next_] or [F.lit(None)]), F.struct(*order)).alias("__first"),
         *[F.sum(c).alias(f"__tot_{c}") for c in running_sums],
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"__lastnn_{c}")
           for c in fill_forward],
@@ -66,6 +70,8 @@ def sequence_within_groups(
         *slice_keys,
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
         F.lag("__last").over(sw).alias("__prev_last"),
+        F.lead("__first").over(sw).alias("__next_first"),
+        F.col("__n").alias("__slice_n"),
         *[F.coalesce(F.sum(f"__tot_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in running_sums],
         *[F.last(f"__lastnn_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in fill_forward],
     )
@@ -79,6 +85,11 @@ def sequence_within_groups(
         out_cols.append(
             F.when(F.col("__pos") == 1, F.col(f"__prev_last.{c}")).otherwise(F.col(f"__prev_{c}")).alias(f"prev_{c}")
         )
+    for c in next_:
+        out_cols.append(
+            F.when(F.col("__pos") == F.col("__slice_n"), F.col(f"__next_first.{c}"))
+            .otherwise(F.col(f"__next_{c}")).alias(f"next_{c}")
+        )
     for c in running_sums:
         out_cols.append((F.col(f"__cum_{c}") + F.col(f"__off_{c}")).alias(f"cum_{c}"))
     for c in fill_forward:

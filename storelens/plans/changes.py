@@ -96,31 +96,33 @@ def listing_history(start: DataFrame, events: DataFrame) -> DataFrame:
     applied insert or update; deletes close the previous version.
 
     Field values after each event are running "last set value" scans per app
-    that restart at every delete. All three scans (delete segments, field
-    fill-forward, next event) use ``sequence_within_groups``, which stays
-    balanced when one app has a huge number of events.
+    in which a delete resets every field; the version's end is the next
+    applied event. Both come from one ``sequence_within_groups`` pass, which
+    stays balanced when one app has a huge number of events.
     """
-    rows = _as_rows(start, unique_events(events)).withColumn("__is_d", (F.col("__op") == "D").cast("int"))
-    seg = sequence_within_groups(rows, ["appId"], ["__t", "__id"], running_sums=["__is_d"], position_col="__pos")
-    # A delete belongs to the segment it closes; the next row opens a new one.
-    seg = seg.withColumn("__seg", F.col("cum___is_d") - F.col("__is_d")).drop("cum___is_d", "__pos")
-    filled = sequence_within_groups(
-        seg, ["appId", "__seg"], ["__t", "__id"], fill_forward=list(STATE_COLUMNS), position_col="__pos"
+    rows = _as_rows(start, unique_events(events))
+    is_delete = F.col("__op") == "D"
+    # Each field as (reset, value) where the row touches it: a start row sets
+    # every field (NULLs included), a delete resets all, an insert or update
+    # sets its non-NULL values. The last such pair so far gives the field.
+    touched = rows.select(
+        "appId", "__op", "__t", "__id", "__changed_at",
+        *[F.when((F.col("__op") == "S") | is_delete | F.col(c).isNotNull(),
+                 F.struct(is_delete.alias("reset"), F.col(c).alias("value"))).alias(c)
+          for c in STATE_COLUMNS],
     )
-    # The next applied event of the app closes a version: a "previous" scan in
-    # reversed order finds it.
-    rev = filled.withColumn("__rt", -F.col("__t")).withColumn("__rid", -F.col("__id"))
-    closed = sequence_within_groups(
-        rev, ["appId"], ["__rt", "__rid"], prev=["__changed_at"], position_col="__rpos"
+    seq = sequence_within_groups(
+        touched, ["appId"], ["__t", "__id"], fill_forward=list(STATE_COLUMNS),
+        next_=["__changed_at"], position_col="__pos",
     )
-    versions = closed.where(F.col("__op") != "D")
+    versions = seq.where(F.col("__op") != "D")
     return versions.select(
         "appId",
         F.when(F.col("__op") != "S", F.col("__id")).alias("change_id"),
         F.col("__changed_at").alias("valid_from"),
-        F.col("prev___changed_at").alias("valid_to"),
-        *[F.col(f"fill_{c}").alias(c) for c in STATE_COLUMNS],
-        F.col("prev___changed_at").isNull().alias("is_current"),
+        F.col("next___changed_at").alias("valid_to"),
+        *[F.when(~F.col(f"fill_{c}.reset"), F.col(f"fill_{c}.value")).alias(c) for c in STATE_COLUMNS],
+        F.col("next___changed_at").isNull().alias("is_current"),
     )
 
 

@@ -33,7 +33,9 @@ def test_sequence_within_groups_matches_sorting(spark):
     # Made-up rows: one hot group spread over many range partitions.
     rows = [("hot", i % 97, i) for i in range(3000)] + [("cold", 5, 1), ("cold", 5, 2), ("x", None, 9)]
     df = spark.createDataFrame(rows, "g string, k int, v int").repartition(7)
-    got = sequence_within_groups(df, ["g"], ["k", "v"], prev=["v"], running_sums=["v"], fill_forward=["k"])
+    got = sequence_within_groups(
+        df, ["g"], ["k", "v"], prev=["v"], running_sums=["v"], fill_forward=["k"], next_=["v"]
+    )
     by_group = defaultdict(list)
     for g, k, v in rows:
         by_group[g].append((k, v))
@@ -44,7 +46,8 @@ def test_sequence_within_groups_matches_sorting(spark):
         for pos, (k, v) in enumerate(items, 1):
             total += v
             last_k = k if k is not None else last_k
-            expected.append((g, k, v, pos, prev, total, last_k))
+            nxt = items[pos][1] if pos < len(items) else None
+            expected.append((g, k, v, pos, prev, nxt, total, last_k))
             prev = v
     assert_same_rows(got.collect(), expected)
 
