@@ -7,6 +7,18 @@ Spark code and serve as its test oracle.
 
 from __future__ import annotations
 
+
+def _released(c: str) -> str:
+    """Release date text -> DATE: yyyy, yyyy-m[m] or yyyy-m[m]-d[d], then a space or T and more."""
+    return (r"""TRY_CAST(
+      CASE WHEN regexp_matches({c}, '^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?([ T].*)?$')
+      THEN printf('%s-%02d-%02d',
+        regexp_extract({c}, '^\s*([0-9]{4})', 1),
+        CAST(COALESCE(NULLIF(regexp_extract({c}, '^\s*[0-9]{4}-([0-9]{1,2})', 1), ''), '1') AS INTEGER),
+        CAST(COALESCE(NULLIF(regexp_extract({c}, '^\s*[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), ''), '1') AS INTEGER))
+      END AS DATE)""").replace("{c}", c)
+
+
 # Typed catalog: the 21 columns with their lenient parsing rules.
 TYPED_CATALOG_SQL = r"""
 SELECT
@@ -30,13 +42,7 @@ SELECT
   CAST(year(released) AS INTEGER) AS year
 FROM (
   SELECT *,
-    TRY_CAST(
-      CASE WHEN regexp_matches(ParseReleasedDayYear, '^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?([ T].*)?$')
-      THEN printf('%s-%02d-%02d',
-        regexp_extract(ParseReleasedDayYear, '^\s*([0-9]{4})', 1),
-        CAST(COALESCE(NULLIF(regexp_extract(ParseReleasedDayYear, '^\s*[0-9]{4}-([0-9]{1,2})', 1), ''), '1') AS INTEGER),
-        CAST(COALESCE(NULLIF(regexp_extract(ParseReleasedDayYear, '^\s*[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), ''), '1') AS INTEGER))
-      END AS DATE) AS released
+    """ + _released("ParseReleasedDayYear") + r""" AS released
   FROM app_listings
 )
 """
@@ -165,3 +171,224 @@ REPORT_SQL = {
     "prepare_catalog": PREPARED_CATALOG_SQL,
     "typed_catalog": TYPED_CATALOG_SQL,
 }
+
+
+# ---- current snapshot, publishers, genres ---------------------------------
+
+LATEST_LISTING_SQL = r"""
+SELECT appId, developer, developerId, developerWebsite, free, genre, inAppProductPrice, minInstalls, ratings,
+       adSupported, containsAds, reviews, score, summary, title, ParseReleasedDayYear, dateUpdated, price,
+       maxprice, minprice, currency, contentRating, scrapedAt
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY appId
+    ORDER BY TRY_CAST(scrapedAt AS TIMESTAMP) DESC NULLS LAST, scrapedAt DESC) AS rn
+  FROM app_listings
+) WHERE rn = 1
+"""
+
+
+def _over_latest(body: str) -> str:
+    return "WITH latest AS (" + LATEST_LISTING_SQL + ")\n" + body
+
+
+RESCRAPE_DRIFT_SQL = r"""
+SELECT appId, count(DISTINCT scrapedAt) AS scrapes,
+       min(TRY_CAST(scrapedAt AS TIMESTAMP)) AS first_scraped, max(TRY_CAST(scrapedAt AS TIMESTAMP)) AS last_scraped,
+       arg_min_null(score, TRY_CAST(scrapedAt AS TIMESTAMP)) AS first_score,
+       arg_max_null(score, TRY_CAST(scrapedAt AS TIMESTAMP)) AS last_score,
+       arg_min_null(price, TRY_CAST(scrapedAt AS TIMESTAMP)) AS first_price,
+       arg_max_null(price, TRY_CAST(scrapedAt AS TIMESTAMP)) AS last_price,
+       arg_min_null(score, TRY_CAST(scrapedAt AS TIMESTAMP)) IS DISTINCT FROM arg_max_null(score, TRY_CAST(scrapedAt AS TIMESTAMP)) AS score_changed,
+       arg_min_null(price, TRY_CAST(scrapedAt AS TIMESTAMP)) IS DISTINCT FROM arg_max_null(price, TRY_CAST(scrapedAt AS TIMESTAMP)) AS price_changed
+FROM (SELECT DISTINCT * FROM app_listings)
+GROUP BY appId HAVING count(DISTINCT scrapedAt) >= 2
+"""
+
+DEVELOPER_PORTFOLIO_SQL = _over_latest(r"""
+SELECT a.developer_id, a.developer, a.country,
+       CAST(COALESCE(p.apps, 0) AS BIGINT) AS apps, CAST(COALESCE(p.installs, 0) AS BIGINT) AS installs
+FROM developer_accounts a LEFT JOIN (
+  SELECT trim(developerId) AS k, count(*) AS apps,
+         sum(TRY_CAST(COALESCE(regexp_extract(minInstalls, '[0-9]+', 0), '0') AS BIGINT)) AS installs
+  FROM latest GROUP BY 1
+) p ON CAST(a.developer_id AS VARCHAR) = p.k
+""")
+
+ORPHAN_LISTINGS_SQL = r"""
+SELECT DISTINCT appId, developerId FROM app_listings
+WHERE trim(developerId) NOT IN (SELECT CAST(developer_id AS VARCHAR) FROM developer_accounts)
+"""
+
+COUNTRY_DEVELOPER_SUMMARY_SQL = "WITH portfolio AS (" + DEVELOPER_PORTFOLIO_SQL + r""")
+SELECT p.country, count(*) AS accounts, count_if(a.verified) AS verified_accounts,
+       CAST(sum(p.apps) AS BIGINT) AS apps, CAST(sum(p.installs) AS BIGINT) AS installs
+FROM portfolio p JOIN developer_accounts a USING (developer_id)
+GROUP BY p.country
+"""
+
+GENRE_LOOKUP_SQL = r"""
+SELECT k, arg_min(genre_id, genre_id) AS genre_id, arg_min(genre, genre_id) AS genre,
+       arg_min(family, genre_id) AS family
+FROM (SELECT lower(trim(n)) AS k, genre_id, genre, family
+      FROM (SELECT genre_id, genre, family, unnest(list_prepend(genre, aliases)) AS n FROM genre_catalog))
+GROUP BY k
+"""
+
+GENRE_NORMALIZATION_SQL = "WITH lookup AS (" + GENRE_LOOKUP_SQL + r""")
+SELECT r.raw_genre, l.genre_id, l.genre, l.family, r.listings
+FROM (SELECT genre AS raw_genre, count(*) AS listings FROM app_listings WHERE genre IS NOT NULL GROUP BY 1) r
+LEFT JOIN lookup l ON lower(trim(r.raw_genre)) = l.k
+"""
+
+FAMILY_INSTALL_SHARE_SQL = (
+    "WITH prepared AS (" + PREPARED_CATALOG_SQL + "), lookup AS (" + GENRE_LOOKUP_SQL + r""")
+SELECT family, apps, installs, CASE WHEN sum(installs) OVER () <> 0 THEN installs / sum(installs) OVER () END AS share
+FROM (SELECT l.family, count(*) AS apps, CAST(sum(p.minInstalls) AS BIGINT) AS installs
+      FROM prepared p LEFT JOIN lookup l ON lower(trim(p.genre)) = l.k GROUP BY l.family)
+""")
+
+SCORE_RANK_IN_GENRE_SQL = _over_latest(r"""
+SELECT appId, genre, score, CAST(rank() OVER (PARTITION BY genre ORDER BY score DESC) AS INTEGER) AS score_rank,
+       percent_rank() OVER (PARTITION BY genre ORDER BY score) AS percentile,
+       count(*) OVER (PARTITION BY genre) AS genre_apps
+FROM (SELECT appId, genre,
+        CASE WHEN regexp_matches(score, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+             THEN TRY_CAST(regexp_replace(score, '^\s+|\s+$', '', 'g') AS FLOAT)
+             WHEN lower(trim(score)) = 'nan' THEN CAST('NaN' AS FLOAT) END AS score
+      FROM latest)
+WHERE score IS NOT NULL AND NOT isnan(score) AND genre IS NOT NULL
+""")
+
+DEVELOPER_RELEASE_GAPS_SQL = _over_latest(r"""
+SELECT appId, developerId, released,
+       CAST(row_number() OVER w AS INTEGER) AS release_no,
+       lag(appId) OVER w AS prev_appId, lag(released) OVER w AS prev_released,
+       CAST(released - lag(released) OVER w AS INTEGER) AS gap_days
+FROM (SELECT appId, developerId, """ + _released("ParseReleasedDayYear") + r""" AS released FROM latest)
+WHERE released IS NOT NULL
+WINDOW w AS (PARTITION BY developerId ORDER BY released, appId)
+""")
+
+# ---- change feed ------------------------------------------------------------
+
+_UNIQUE_EVENTS = "(SELECT DISTINCT * FROM listing_updates)"
+_OP = ("CASE WHEN upper(trim(op)) IN ('I', 'INSERT') THEN 'I' WHEN upper(trim(op)) IN ('U', 'UPDATE') THEN 'U' "
+       "WHEN upper(trim(op)) IN ('D', 'DELETE') THEN 'D' END")
+_DELAY = "(epoch_us(received_at) - epoch_us(changed_at)) / 1000000.0"
+
+APP_CHANGE_ACTIVITY_SQL = (
+    "SELECT appId, count(*) AS changes, count_if(upper(trim(op)) IN ('D', 'DELETE')) AS deletes, "
+    "min(changed_at) AS first_changed_at, max(changed_at) AS last_changed_at FROM " + _UNIQUE_EVENTS + " GROUP BY appId")
+
+LATE_ARRIVALS_SQL = (
+    "SELECT CAST(changed_at AS DATE) AS day, count(*) AS changes, count_if(" + _DELAY + " > 3600) AS late_changes, "
+    "max(" + _DELAY + ") AS max_delay_seconds FROM " + _UNIQUE_EVENTS + " GROUP BY 1")
+
+BUSIEST_APPS_PER_DAY_SQL = (
+    "SELECT day, CAST(day_rank AS INTEGER) AS day_rank, appId, changes FROM ("
+    "SELECT CAST(changed_at AS DATE) AS day, appId, count(*) AS changes, row_number() OVER "
+    "(PARTITION BY CAST(changed_at AS DATE) ORDER BY count(*) DESC, appId) AS day_rank FROM " + _UNIQUE_EVENTS
+    + " GROUP BY 1, 2) WHERE day_rank <= 3")
+
+REJECTED_UPDATES_SQL = (
+    "SELECT change_id, appId, op, changed_at, received_at, CASE "
+    "WHEN " + _OP + " IS NULL THEN 'bad_op' "
+    "WHEN appId IS NULL OR regexp_replace(appId, '\\s', '', 'g') = '' THEN 'blank_app' "
+    "WHEN received_at < changed_at THEN 'arrived_early' "
+    "WHEN " + _OP + " IN ('I', 'U') AND minInstalls IS NULL AND score IS NULL AND price IS NULL AND free IS NULL "
+    "AND adSupported IS NULL AND genre IS NULL AND title IS NULL THEN 'empty_change' END AS reason "
+    "FROM " + _UNIQUE_EVENTS + " WHERE reason IS NOT NULL")
+
+CHANGE_SESSIONS_SQL = (
+    "SELECT appId, min(changed_at) AS session_start, max(changed_at) AS session_last, count(*) AS changes FROM ("
+    "SELECT *, sum(new) OVER (PARTITION BY appId ORDER BY changed_at, change_id) AS s FROM ("
+    "SELECT appId, change_id, changed_at, CASE WHEN lag(changed_at) OVER (PARTITION BY appId ORDER BY changed_at, change_id) "
+    "IS NULL OR changed_at - lag(changed_at) OVER (PARTITION BY appId ORDER BY changed_at, change_id) >= INTERVAL 30 MINUTE "
+    "THEN 1 ELSE 0 END AS new FROM " + _UNIQUE_EVENTS + ")) GROUP BY appId, s")
+
+# ---- profiles ---------------------------------------------------------------
+
+NUMERIC_PROFILE_SQL = _over_prepared(" UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST(max({c}) AS DOUBLE) AS max, CAST(min({c}) AS DOUBLE) AS min, "
+    f"round(avg(CAST({c} AS DOUBLE)), 2) AS mean FROM prepared"
+    for c in ("inAppProductPrice", "minInstalls", "ratings", "score", "price", "maxprice", "minprice", "year")))
+
+MEAN_STDDEV_SQL = _over_prepared(
+    "SELECT round(avg(minInstalls), 2) AS mean_num_of_installs, stddev_samp(minInstalls) AS "
+    "standard_deviation_num_of_installs, round(avg(inAppProductPrice), 2) AS mean_inAppProductPrice, "
+    "stddev_samp(inAppProductPrice) AS standard_deviation_inAppProductPrice FROM prepared")
+
+MAX_REVIEWS_SQL = _over_prepared(
+    r"SELECT max(TRY_CAST(regexp_extract(reviews, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS BIGINT)) AS max_reviews "
+    "FROM prepared")
+
+GENRE_INSTALL_PIVOT_SQL = _over_prepared(
+    "SELECT genre, "
+    + ", ".join(f"count_if(minInstalls_bin = '{b}') AS apps_{b.replace('-', '_').replace('.', '_')}"
+                for b in ("0-10000", "10001-100000", "100001-1000000", "1000001-10000000", "4.0", "5.0"))
+    + ", count(*) AS total FROM prepared GROUP BY genre")
+
+INSTALL_BAND_ROLLUP_SQL = _over_prepared(
+    "SELECT free, minInstalls_bin, count(*) AS apps FROM prepared GROUP BY ROLLUP (free, minInstalls_bin)")
+
+GENRE_FLAG_CUBE_SQL = _over_prepared(
+    "SELECT genre, free, adSupported, CAST(grouping(genre) * 4 + grouping(free) * 2 + grouping(adSupported) AS INTEGER) "
+    "AS rollup, count(*) AS apps, CAST(sum(minInstalls) AS BIGINT) AS installs FROM prepared "
+    "GROUP BY CUBE (genre, free, adSupported)")
+
+GENRE_YEARLY_GROWTH_SQL = _over_prepared(
+    "SELECT c.genre, c.year, c.apps, COALESCE(p.apps, 0) AS prev_apps, c.apps - COALESCE(p.apps, 0) AS change "
+    "FROM (SELECT genre, year, count(*) AS apps FROM prepared GROUP BY ALL) c "
+    "LEFT JOIN (SELECT genre, year, count(*) AS apps FROM prepared GROUP BY ALL) p "
+    "ON c.genre IS NOT DISTINCT FROM p.genre AND c.year - 1 = p.year")
+
+CLOSED_RANGE_BINS_SQL = _over_prepared(
+    "SELECT appId, inAppProductPrice, CASE "
+    + " ".join(f"WHEN inAppProductPrice BETWEEN {lo} AND {hi} THEN '{lo}-{hi}'"
+               for lo, hi in ((0, 1), (2, 10), (11, 50), (51, 200), (201, 1000)))
+    + " END AS inAppProductPrice_closed_bin, minInstalls, CASE "
+    + " ".join(f"WHEN minInstalls BETWEEN {lo} AND {hi} THEN '{lo}-{hi}'"
+               for lo, hi in ((0, 10000), (10001, 100000), (100001, 1000000), (1000001, 10000000)))
+    + " END AS minInstalls_closed_bin, ratings, CASE "
+    + " ".join(f"WHEN ratings BETWEEN {lo} AND {hi} THEN '{lo}-{hi}'"
+               for lo, hi in ((0, 100), (101, 10000), (10001, 100000), (100001, 10000000)))
+    + " END AS ratings_closed_bin, year, CASE "
+    + " ".join(f"WHEN year BETWEEN {lo} AND {hi} THEN '{lo}-{hi}'"
+               for lo, hi in ((1900, 1999), (2000, 2005), (2006, 2010), (2011, 2015), (2016, 2020), (2021, 2025)))
+    + " END AS year_closed_bin FROM prepared")
+
+_TYPED_NAMES = ("appId", "developer", "developerWebsite", "free", "genre", "inAppProductPrice", "minInstalls",
+                "ratings", "adSupported", "containsAds", "reviews", "score", "summary", "title", "releasedDayYear",
+                "dateUpdated", "price", "maxprice", "minprice", "newParseReleasedDayYear", "year")
+REJECTED_LISTINGS_SQL = (
+    "SELECT appId, CASE "
+    + " ".join(
+        f"WHEN {c} IS NULL{' OR isnan(' + c + ')' if c in ('inAppProductPrice', 'score') else ''} THEN '{c}'"
+        for c in _TYPED_NAMES)
+    + " END AS reason FROM (" + TYPED_CATALOG_SQL + ") WHERE reason IS NOT NULL")
+
+REPORT_SQL.update({
+    "latest_listing_per_app": LATEST_LISTING_SQL,
+    "rescrape_drift": RESCRAPE_DRIFT_SQL,
+    "developer_portfolio": DEVELOPER_PORTFOLIO_SQL,
+    "orphan_listings": ORPHAN_LISTINGS_SQL,
+    "country_developer_summary": COUNTRY_DEVELOPER_SUMMARY_SQL,
+    "genre_normalization": GENRE_NORMALIZATION_SQL,
+    "family_install_share": FAMILY_INSTALL_SHARE_SQL,
+    "score_rank_in_genre": SCORE_RANK_IN_GENRE_SQL,
+    "developer_release_gaps": DEVELOPER_RELEASE_GAPS_SQL,
+    "app_change_activity": APP_CHANGE_ACTIVITY_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "busiest_apps_per_day": BUSIEST_APPS_PER_DAY_SQL,
+    "rejected_updates": REJECTED_UPDATES_SQL,
+    "change_sessions": CHANGE_SESSIONS_SQL,
+    "numeric_profile": NUMERIC_PROFILE_SQL,
+    "mean_stddev": MEAN_STDDEV_SQL,
+    "max_reviews": MAX_REVIEWS_SQL,
+    "genre_install_pivot": GENRE_INSTALL_PIVOT_SQL,
+    "install_band_rollup": INSTALL_BAND_ROLLUP_SQL,
+    "genre_flag_cube": GENRE_FLAG_CUBE_SQL,
+    "genre_yearly_growth": GENRE_YEARLY_GROWTH_SQL,
+    "closed_range_bins": CLOSED_RANGE_BINS_SQL,
+    "rejected_listings": REJECTED_LISTINGS_SQL,
+})
