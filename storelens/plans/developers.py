@@ -36,13 +36,17 @@ def developer_portfolio(latest: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def orphan_listings(raw: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Distinct (appId, developerId) pairs naming no known account."""
-    pairs = raw.select("appId", "developerId").distinct()
-    keys = _account_key(accounts).select("__key")
-    return (
-        pairs.join(keys, F.trim(F.col("developerId")) == F.col("__key"), "left_anti")
-        .select("appId", "developerId")
-    )
+    """Distinct (appId, developerId) pairs naming no known account.
+
+    The anti-join runs on distinct publisher keys (one row per publisher id,
+    not per listing), so a publisher owning a large share of the listings
+    never forms a hot join partition; the few orphan keys then select their
+    listing pairs with a semi-join that AQE can broadcast.
+    """
+    keyed = raw.select("appId", "developerId", F.trim(F.col("developerId")).alias("__key"))
+    known = _account_key(accounts).select("__key")
+    orphan_keys = keyed.select("__key").distinct().join(known, "__key", "left_anti")
+    return keyed.join(orphan_keys, "__key", "left_semi").select("appId", "developerId").distinct()
 
 
 def country_developer_summary(portfolio: DataFrame, accounts: DataFrame) -> DataFrame:

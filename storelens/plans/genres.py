@@ -81,6 +81,8 @@ def genre_top_words(latest: DataFrame, genres: DataFrame, n: int = 10, min_lengt
         "appId",
         F.explode(F.array_distinct(letter_words(F.col("summary"), min_length))).alias("word"),
     )
-    counts = words.groupBy("genre", "word").agg(F.count_distinct("appId").alias("apps"))
+    # The snapshot has one row per app and each row's words are distinct, so
+    # counting rows counts distinct apps without a distinct-aggregate shuffle.
+    counts = words.groupBy("genre", "word").agg(F.count(F.lit(1)).alias("apps"))
     ranked = top_n_per_group(counts, ["genre"], [F.desc("apps"), F.asc("word")], n, "word_rank")
     return ranked.select("genre", F.col("word_rank").cast("int"), "word", "apps")

@@ -392,3 +392,45 @@ REPORT_SQL.update({
     "closed_range_bins": CLOSED_RANGE_BINS_SQL,
     "rejected_listings": REJECTED_LISTINGS_SQL,
 })
+
+# ---- text views -------------------------------------------------------------
+
+# Unicode white space, as a character class (the engine's \s covers ASCII only).
+_WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _normalized(c: str) -> str:
+    return ("lower(regexp_replace(regexp_replace(" + c + ", '^" + _WS + "+|" + _WS + "+$', '', 'g'), '"
+            + _WS + "+', ' ', 'g'))")
+
+
+COPYCAT_SUMMARIES_SQL = _over_latest(
+    "SELECT " + _normalized("summary") + " AS summary_key, count(DISTINCT appId) AS apps, "
+    "count(DISTINCT developerId) AS publishers FROM latest WHERE summary IS NOT NULL GROUP BY 1 "
+    "HAVING count(DISTINCT developerId) >= 2")
+
+DEVELOPER_NAME_VARIANTS_SQL = (
+    "SELECT developerId, count(DISTINCT developer) AS raw_variants, count(DISTINCT " + _normalized("developer")
+    + ") AS normalized_variants FROM app_listings GROUP BY developerId")
+
+GENRE_TOP_WORDS_SQL = (
+    "WITH latest AS (" + LATEST_LISTING_SQL + "), lookup AS (" + GENRE_LOOKUP_SQL + r"""),
+words AS (
+  SELECT l.genre AS genre, x.appId AS appId,
+         unnest(list_distinct(list_filter(list_transform(regexp_extract_all(x.summary, '\p{L}+'), lambda w: lower(w)),
+                                          lambda w: length(w) >= 4))) AS word
+  FROM latest x JOIN lookup l ON lower(trim(x.genre)) = l.k
+  WHERE x.summary IS NOT NULL
+)
+SELECT genre, CAST(word_rank AS INTEGER) AS word_rank, word, apps FROM (
+  SELECT genre, word, count(DISTINCT appId) AS apps,
+         row_number() OVER (PARTITION BY genre ORDER BY count(DISTINCT appId) DESC, word) AS word_rank
+  FROM words GROUP BY genre, word
+) WHERE word_rank <= 10
+""")
+
+REPORT_SQL.update({
+    "copycat_summaries": COPYCAT_SUMMARIES_SQL,
+    "developer_name_variants": DEVELOPER_NAME_VARIANTS_SQL,
+    "genre_top_words": GENRE_TOP_WORDS_SQL,
+})
