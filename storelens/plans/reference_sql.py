@@ -434,3 +434,57 @@ REPORT_SQL.update({
     "developer_name_variants": DEVELOPER_NAME_VARIANTS_SQL,
     "genre_top_words": GENRE_TOP_WORDS_SQL,
 })
+
+_INT_RULE = r"TRY_CAST(regexp_extract({c}, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER)"
+
+IMPLAUSIBLE_LISTINGS_SQL = _over_latest(r"""
+SELECT appId, problem FROM (
+  SELECT appId, unnest([
+    CASE WHEN r > i AND i > 0 THEN 'ratings_over_installs' END,
+    CASE WHEN v > r THEN 'reviews_over_ratings' END,
+    CASE WHEN r = 0 AND s > 0 THEN 'unrated_scored' END,
+    CASE WHEN r > 0 AND s = 0 THEN 'rated_unscored' END,
+    CASE WHEN f AND p > 0 THEN 'free_with_price' END,
+    CASE WHEN r < 0 OR v < 0 THEN 'negative_count' END
+  ]) AS problem
+  FROM (
+    SELECT appId,
+      TRY_CAST(COALESCE(regexp_extract(minInstalls, '[0-9]+', 0), '0') AS INTEGER) AS i,
+      """ + _INT_RULE.format(c="ratings") + r""" AS r,
+      """ + _INT_RULE.format(c="reviews") + r""" AS v,
+      CASE WHEN regexp_matches(score, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+           THEN TRY_CAST(regexp_replace(score, '^\s+|\s+$', '', 'g') AS FLOAT) END AS s0,
+      CASE WHEN NOT isnan(s0) THEN s0 END AS s,
+      TRY_CAST(round(TRY_CAST(price AS DOUBLE)) AS INTEGER) AS p,
+      lower(trim(free)) IN ('1', 'true') AS f
+    FROM latest
+  )
+) WHERE problem IS NOT NULL
+""")
+
+_AMOUNT = r"[0-9](?:[0-9,.]*[0-9])?"
+IAP_PRICE_RANGE_SQL = _over_latest(r"""
+SELECT appId,
+  CASE WHEN has THEN list_min(nums) END AS iap_low,
+  CASE WHEN has THEN list_max(nums) END AS iap_high,
+  CASE WHEN has AND length(prefix) > 0 AND NOT regexp_matches(right(prefix, 1), '[\p{L}\p{Nd}]|""" + _WS + r"""')
+       THEN right(prefix, 1) END AS iap_symbol
+FROM (
+  SELECT appId, nums, len(list_filter(nums, lambda x: x IS NOT NULL)) > 0 AS has,
+         regexp_extract(inAppProductPrice, '^(.*?)""" + _AMOUNT + r"""', 1) AS prefix
+  FROM (
+    SELECT appId, inAppProductPrice, list_transform(regexp_extract_all(inAppProductPrice, '""" + _AMOUNT + r"""'),
+      lambda a: CASE
+        WHEN contains(a, '.') THEN TRY_CAST(replace(a, ',', '') AS DOUBLE)
+        WHEN regexp_matches(a, ',[0-9]{2}$')
+          THEN TRY_CAST(replace(replace(regexp_replace(a, ',([0-9]{2})$', '#\1'), ',', ''), '#', '.') AS DOUBLE)
+        ELSE TRY_CAST(replace(a, ',', '') AS DOUBLE) END) AS nums
+    FROM latest
+  )
+)
+""")
+
+REPORT_SQL.update({
+    "implausible_listings": IMPLAUSIBLE_LISTINGS_SQL,
+    "iap_price_range": IAP_PRICE_RANGE_SQL,
+})
