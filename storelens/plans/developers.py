@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parse import first_digits
 from storelens.functions.text import mail_domain, normalize_ws_lower, url_host
+from storelens.sources.tables import materialize
 
 
 def _account_key(accounts: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def linked_developer_groups(accounts: DataFrame, max_rounds: int = 100) -> DataF
     pairs of accounts are ever materialized, so a key shared by a huge number
     of accounts costs one row per account. Each round sends the smallest
     account id from accounts to keys and back (two partial aggregates); it
-    stops when no label changes. Every round is checkpointed to cut lineage.
+    stops when no label changes. Every round is written to the shared folder to
+    cut lineage.
     """
     links = accounts.select(
         "developer_id",
@@ -85,8 +87,8 @@ def linked_developer_groups(accounts: DataFrame, max_rounds: int = 100) -> DataF
             F.concat(F.lit("m:"), mail_domain(F.col("email"))),
         )).alias("link"),
     ).where(F.col("link").isNotNull()).distinct()
-    links = links.checkpoint()
-    labels = accounts.select("developer_id", F.col("developer_id").alias("label")).checkpoint()
+    links = materialize(links, "account_links")
+    labels = materialize(accounts.select("developer_id", F.col("developer_id").alias("label")), "account_labels")
     for _ in range(max_rounds):
         key_label = links.join(labels, "developer_id").groupBy("link").agg(F.min("label").alias("kl"))
         offered = links.join(key_label, "link").groupBy("developer_id").agg(F.min("kl").alias("offer"))
@@ -94,7 +96,8 @@ def linked_developer_groups(accounts: DataFrame, max_rounds: int = 100) -> DataF
             "developer_id",
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint()
+        )
+        updated = materialize(updated, "account_labels")
         labels = updated.select("developer_id", "label")
         if updated.where("changed").limit(1).count() == 0:
             break

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parse import first_digits, flag_is_true, lenient_float, lenient_int, round_to_int
 from storelens.functions.text import alnum_words, word_shingles
+from storelens.sources.tables import materialize
 
 # ---- k-means segments -----------------------------------------------------
 
@@ -59,19 +60,19 @@ def app_segments(latest: DataFrame, k: int = 8, seed: int = 7, max_rounds: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    feats = segment_features(latest).checkpoint()
+    feats = materialize(segment_features(latest), "segment_features")
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="features").fit(vec)
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    assigned = feats.withColumn("segment", _nearest(centers).cast("int")).checkpoint()
+    assigned = materialize(feats.withColumn("segment", _nearest(centers).cast("int")), "segments")
     for _ in range(max_rounds):
         means = assigned.groupBy("segment").agg(F.avg("x"), F.avg("y"), F.avg("z")).collect()
         new_centers = list(centers)
         for row in means:
             new_centers[row[0]] = (row[1], row[2], row[3])
-        nxt = assigned.withColumn("__prev", F.col("segment")).withColumn(
+        nxt = materialize(assigned.withColumn("__prev", F.col("segment")).withColumn(
             "segment", _nearest(new_centers).cast("int")
-        ).checkpoint()
+        ), "segments")
         centers = new_centers
         moved = nxt.where(F.col("segment") != F.col("__prev")).limit(1).count()
         assigned = nxt.drop("__prev")
@@ -120,7 +121,7 @@ def score_model(latest: DataFrame, model_path: str | None = None) -> tuple[DataF
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    data = score_features(latest).checkpoint()
+    data = materialize(score_features(latest), "score_features")
     train = data.where(~F.col("in_holdout"))
     numeric = ["f_installs", "f_ratings", "f_reviews", "f_ratings_missing", "f_price", "f_free",
                "f_ads", "f_contains_ads", "f_year", "f_summary_len"]
@@ -175,7 +176,7 @@ def similar_summaries_approx(
         "appId", alnum_words(F.col("summary")).alias("words")
     )
     docs = words.select("appId", F.array_sort(word_shingles(F.col("words"))).alias("sh")).where(F.size("sh") > 0)
-    docs = docs.withColumn("set_id", F.xxhash64("sh")).checkpoint()
+    docs = materialize(docs.withColumn("set_id", F.xxhash64("sh")), "summary_shingles")
     sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
     n_hash = bands * rows_per_band
     mins = [F.array_min(F.transform("sh", lambda s, i=i: F.xxhash64(F.lit(i), s))) for i in range(n_hash)]

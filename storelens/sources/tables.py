@@ -60,3 +60,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    Used where a plan reuses an intermediate result or iterates: the result is
+    computed a single time, later stages start from files every executor can
+    read, and a lost executor costs a re-read instead of a recomputation.
+    """
+    path = run_dir(df.sparkSession, name)
+    return write_table(df, path)
