@@ -1,7 +1,7 @@
 """Genre views: mapping raw spellings to the genre catalog, family shares,
 top words per genre.
 
-The genre catalog is a fixed reference list (tens of rows whatever the
+The genre catalog is a fixed lookup list (tens of rows whatever the
 catalog size), so its lookup is the one side broadcast to every task.
 """
 

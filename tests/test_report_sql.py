@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from storelens import jobs
-from storelens.plans.reference_sql import REPORT_SQL
+from storelens.plans.report_sql import REPORT_SQL
 from tests.compare import assert_same_rows
 
 TABLES = ("app_listings", "listing_updates", "developer_accounts", "genre_catalog")
