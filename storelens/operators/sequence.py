@@ -34,10 +34,14 @@ def sequence_within_groups(
     ``order`` (which must make rows unique within a group).
     """
     pid = "__slice"
+    # The group as one struct key: never NULL itself, and equal when all its
+    # fields are equal (NULLs included), so slices join back with a plain
+    # equi-join that reuses the window's hash partitioning.
+    gkey = "__group"
     ranged = df.repartitionByRange(*[F.col(c) for c in list(group) + list(order)]).withColumn(
         pid, F.spark_partition_id()
-    )
-    slice_keys = [pid, *group]
+    ).withColumn(gkey, F.struct(*[F.col(c) for c in group]))
+    slice_keys = [pid, gkey]
     w = Window.partitionBy(*slice_keys).orderBy(*order)
     local = ranged.withColumn("__pos", F.row_number().over(w))
     for c in prev:
@@ -64,7 +68,7 @@ def sequence_within_groups(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"__lastnn_{c}")
           for c in fill_forward],
     )
-    sw = Window.partitionBy(*group).orderBy(pid)
+    sw = Window.partitionBy(gkey).orderBy(pid)
     before = sw.rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(
         *slice_keys,
@@ -75,11 +79,8 @@ def sequence_within_groups(
         *[F.coalesce(F.sum(f"__tot_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in running_sums],
         *[F.last(f"__lastnn_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in fill_forward],
     )
-    cond = F.lit(True)
-    for k in slice_keys:
-        cond = cond & local[k].eqNullSafe(offsets[k])
-    joined = local.join(offsets, cond, "left")
-    out_cols: list[Column] = [local[c] for c in df.columns]
+    joined = local.join(offsets, slice_keys, "left")
+    out_cols: list[Column] = [F.col(c) for c in df.columns]
     out_cols.append((F.col("__pos") + F.col("__off_n")).alias(position_col))
     for c in prev:
         out_cols.append(
