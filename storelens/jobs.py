@@ -481,3 +481,18 @@ def report_suite(spark, tables_dir):
     names = run_report_suite(raw_listings(spark, tables_dir), out)
     parts = [read_lines(spark, os.path.join(out, n)).select(F.lit(n).alias("report"), "line") for n in names]
     return reduce(DataFrame.unionByName, parts)
+
+
+
+# ---- further catalog monitors ---------------------------------------------
+
+def stale_listings(spark, tables_dir):
+    from storelens.plans.listings import stale_listings as stale
+
+    return stale(latest(spark, tables_dir, ["dateUpdated", "scrapedAt"]))
+
+
+def paid_price_by_genre(spark, tables_dir):
+    from storelens.plans.genres import paid_price_by_genre as paid
+
+    return paid(prepared(spark, tables_dir), read_table(spark, tables_dir, GENRES))

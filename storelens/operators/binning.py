@@ -31,6 +31,18 @@ class BandSpec:
         return f"{self.column}_bin"
 
 
+def band_index(c: Column, spec: BandSpec) -> Column:
+    """Index of the half-open band ``[end_(i-1), end_i)`` holding the value.
+
+    The splits are -inf, each range's end, +inf (range starts are ignored), so
+    n ranges give n + 1 bands; NULL and NaN give NULL.
+    """
+    expr = F.when(c.isNull() | F.isnan(c), F.lit(None).cast("int"))
+    for i, (_, end) in enumerate(spec.ranges):
+        expr = expr.when(c < F.lit(end), F.lit(i))
+    return expr.otherwise(F.lit(len(spec.ranges)))
+
+
 def half_open_band(c: Column, spec: BandSpec) -> Column:
     """Label of the first range whose end the value is below.
 

@@ -86,3 +86,25 @@ def genre_top_words(latest: DataFrame, genres: DataFrame, n: int = 10, min_lengt
     counts = words.groupBy("genre", "word").agg(F.count(F.lit(1)).alias("apps"))
     ranked = top_n_per_group(counts, ["genre"], [F.desc("apps"), F.asc("word")], n, "word_rank")
     return ranked.select("genre", F.col("word_rank").cast("int"), "word", "apps")
+
+
+def paid_price_by_genre(prepared: DataFrame, genres: DataFrame) -> DataFrame:
+    """Price profile of paid apps (typed price above 0) per canonical genre.
+
+    Genres are mapped through the genre catalog so spelling variants add up;
+    unmatched spellings form the NULL genre.
+    """
+    paid = prepared.where(F.col("price") > 0).groupBy("genre").agg(
+        F.count(F.lit(1)).alias("apps"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum(F.col("price").cast("bigint")).alias("price_total"),
+    )
+    mapped = with_canonical_genre(paid, genres)
+    per_genre = mapped.groupBy(F.col("canon_genre").alias("genre")).agg(
+        F.sum("apps").cast("bigint").alias("paid_apps"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        (F.sum("price_total") / F.sum("apps")).alias("avg_price"),
+    )
+    return per_genre

@@ -488,3 +488,26 @@ REPORT_SQL.update({
     "implausible_listings": IMPLAUSIBLE_LISTINGS_SQL,
     "iap_price_range": IAP_PRICE_RANGE_SQL,
 })
+
+
+STALE_LISTINGS_SQL = _over_latest(r"""
+SELECT appId, date_updated, scraped_on, CAST(scraped_on - date_updated AS INTEGER) AS days_stale FROM (
+  SELECT appId, """ + _released("dateUpdated") + r""" AS date_updated,
+         CAST(TRY_CAST(scrapedAt AS TIMESTAMP) AS DATE) AS scraped_on
+  FROM latest)
+WHERE scraped_on - date_updated > 365
+""")
+
+PAID_PRICE_BY_GENRE_SQL = (
+    "WITH prepared AS (" + PREPARED_CATALOG_SQL + "), lookup AS (" + GENRE_LOOKUP_SQL + r""")
+SELECT l.genre, count(*) AS paid_apps, min(p.price) AS min_price, max(p.price) AS max_price,
+       sum(p.price) / count(*) AS avg_price
+FROM prepared p LEFT JOIN lookup l ON lower(trim(p.genre)) = l.k
+WHERE p.price > 0
+GROUP BY l.genre
+""")
+
+REPORT_SQL.update({
+    "stale_listings": STALE_LISTINGS_SQL,
+    "paid_price_by_genre": PAID_PRICE_BY_GENRE_SQL,
+})

@@ -15,6 +15,7 @@ from storelens.operators.binning import (
     INSTALL_BANDS,
     YEAR_BANDS,
     IAP_PRICE_BANDS,
+    band_index,
     closed_band,
     half_open_band,
 )
@@ -94,8 +95,9 @@ def test_half_open_band_matches_bucketizer_edges(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     idx = Bucketizer(splits=splits, inputCol="v", outputCol="i").transform(df)
     labels = list(INSTALL_BANDS.labels) + ["4.0", "5.0"]
-    rows = idx.select("i", half_open_band(F.col("v"), INSTALL_BANDS).alias("b")).collect()
-    assert all(labels[int(r.i)] == r.b for r in rows)
+    rows = idx.select("i", half_open_band(F.col("v"), INSTALL_BANDS).alias("b"),
+                      band_index(F.col("v"), INSTALL_BANDS).alias("j")).collect()
+    assert all(labels[int(r.i)] == r.b and int(r.i) == r.j for r in rows)
 
 
 @pytest.mark.parametrize(
