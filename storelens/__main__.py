@@ -15,7 +15,8 @@ import inspect
 
 from storelens import jobs
 
-_HELPERS = {"raw_listings", "prepared", "latest", "updates", "read_table", "run_dir", "write_table"}
+_HELPERS = {"raw_listings", "prepared", "latest", "updates", "start_snapshot", "read_table", "run_dir",
+            "write_table", "shared_dir", "read_lines", "write_key_value", "grouped", "reduce"}
 
 
 def job_names() -> list[str]:

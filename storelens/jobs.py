@@ -9,15 +9,20 @@ is meant to produce (prepared catalog, snapshots, quarantines).
 
 from __future__ import annotations
 
+import json
+import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators.aggregate import group_aggregate as grouped
+from storelens.plans import approx, changes, developers, genres, listings, mining, stats, suite
 from storelens.plans import catalog as cat
 from storelens.plans import reports as rep
-from storelens.plans import stats
-from storelens.sources.tables import read_table, run_dir, write_table
+from storelens.sources.keyvalue import read_lines, write_key_value
+from storelens.sources.tables import read_table, run_dir, shared_dir, write_table
 
 LISTINGS = "app_listings"
 UPDATES = "listing_updates"
@@ -193,8 +198,6 @@ def top_apps_per_genre(spark, tables_dir):
 def group_aggregate(spark, tables_dir):
     """Example ad-hoc grouping: rows, mean score and total installs per genre
     and free flag, each measure named after its input column."""
-    from storelens.operators.aggregate import group_aggregate as grouped
-
     return grouped(
         prepared(spark, tables_dir),
         ["genre", "free"],
@@ -235,88 +238,61 @@ def flag_counts(spark, tables_dir):
 # ---- publishers and genres ------------------------------------------------
 
 def developer_portfolio(spark, tables_dir):
-    from storelens.plans.developers import developer_portfolio as portfolio
-
-    return portfolio(latest(spark, tables_dir, ["developerId", "minInstalls"]), read_table(spark, tables_dir, ACCOUNTS))
+    return developers.developer_portfolio(latest(spark, tables_dir, ["developerId", "minInstalls"]), read_table(spark, tables_dir, ACCOUNTS))
 
 
 def orphan_listings(spark, tables_dir):
     """Listings naming no known account, written to a quarantine table."""
-    from storelens.plans.developers import orphan_listings as orphans
-
-    out = orphans(raw_listings(spark, tables_dir), read_table(spark, tables_dir, ACCOUNTS))
+    out = developers.orphan_listings(raw_listings(spark, tables_dir), read_table(spark, tables_dir, ACCOUNTS))
     return write_table(out, os.path.join(run_dir(spark, "orphan_listings"), "orphan_listings"))
 
 
 def country_developer_summary(spark, tables_dir):
-    from storelens.plans.developers import country_developer_summary as summary
-
     accounts = read_table(spark, tables_dir, ACCOUNTS)
-    return summary(developer_portfolio(spark, tables_dir), accounts)
+    return developers.country_developer_summary(developer_portfolio(spark, tables_dir), accounts)
 
 
 def developer_name_variants(spark, tables_dir):
-    from storelens.plans.developers import developer_name_variants as variants
-
-    return variants(raw_listings(spark, tables_dir))
+    return developers.developer_name_variants(raw_listings(spark, tables_dir))
 
 
 def linked_developer_groups(spark, tables_dir):
-    from storelens.plans.developers import linked_developer_groups as groups
-    from storelens.sources.tables import shared_dir
-
     shared_dir(spark)  # the rounds checkpoint into the shared folder
-    return groups(read_table(spark, tables_dir, ACCOUNTS))
+    return developers.linked_developer_groups(read_table(spark, tables_dir, ACCOUNTS))
 
 
 def genre_normalization(spark, tables_dir):
-    from storelens.plans.genres import genre_normalization as normalization
-
-    return normalization(raw_listings(spark, tables_dir), read_table(spark, tables_dir, GENRES))
+    return genres.genre_normalization(raw_listings(spark, tables_dir), read_table(spark, tables_dir, GENRES))
 
 
 def family_install_share(spark, tables_dir):
-    from storelens.plans.genres import family_install_share as share
-
-    return share(prepared(spark, tables_dir), read_table(spark, tables_dir, GENRES))
+    return genres.family_install_share(prepared(spark, tables_dir), read_table(spark, tables_dir, GENRES))
 
 
 def genre_top_words(spark, tables_dir):
-    from storelens.plans.genres import genre_top_words as top_words
-
-    return top_words(latest(spark, tables_dir, ["genre", "summary"]), read_table(spark, tables_dir, GENRES))
+    return genres.genre_top_words(latest(spark, tables_dir, ["genre", "summary"]), read_table(spark, tables_dir, GENRES))
 
 
 # ---- current snapshot views -----------------------------------------------
 
 def iap_price_range(spark, tables_dir):
-    from storelens.plans.listings import iap_price_range as price_range
-
-    return price_range(latest(spark, tables_dir, ["inAppProductPrice"]))
+    return listings.iap_price_range(latest(spark, tables_dir, ["inAppProductPrice"]))
 
 
 def implausible_listings(spark, tables_dir):
-    from storelens.plans.listings import implausible_listings as implausible
-
-    return implausible(latest(spark, tables_dir, ["minInstalls", "ratings", "reviews", "score", "price", "free"]))
+    return listings.implausible_listings(latest(spark, tables_dir, ["minInstalls", "ratings", "reviews", "score", "price", "free"]))
 
 
 def score_rank_in_genre(spark, tables_dir):
-    from storelens.plans.listings import score_rank_in_genre as rank
-
-    return rank(latest(spark, tables_dir, ["genre", "score"]))
+    return listings.score_rank_in_genre(latest(spark, tables_dir, ["genre", "score"]))
 
 
 def copycat_summaries(spark, tables_dir):
-    from storelens.plans.listings import copycat_summaries as copycats
-
-    return copycats(latest(spark, tables_dir, ["summary", "developerId"]))
+    return listings.copycat_summaries(latest(spark, tables_dir, ["summary", "developerId"]))
 
 
 def developer_release_gaps(spark, tables_dir):
-    from storelens.plans.listings import developer_release_gaps as gaps
-
-    return gaps(latest(spark, tables_dir, ["developerId", "ParseReleasedDayYear"]))
+    return listings.developer_release_gaps(latest(spark, tables_dir, ["developerId", "ParseReleasedDayYear"]))
 
 
 # ---- change feed ----------------------------------------------------------
@@ -325,146 +301,107 @@ def updates(spark, tables_dir):
     return read_table(spark, tables_dir, UPDATES)
 
 
+def start_snapshot(spark, tables_dir):
+    """The change feed's start state: each app's latest scrape, state columns only."""
+    return start_snapshot(spark, tables_dir)
+
+
 def apply_listing_updates(spark, tables_dir):
     """Merge the whole feed into the current snapshot, written as the catalog table."""
-    from storelens.plans.changes import merge_state, start_state
-
-    merged = merge_state(start_state(latest(spark, tables_dir, STATE)), updates(spark, tables_dir))
+    merged = changes.merge_state(start_snapshot(spark, tables_dir), updates(spark, tables_dir))
     return write_table(merged, os.path.join(run_dir(spark, "listing_catalog"), "catalog"))
 
 
 def listing_snapshot_as_of(spark, tables_dir, as_of: str = "2024-04-01 00:00:00"):
-    from storelens.plans.changes import snapshot_as_of, start_state
-
-    return snapshot_as_of(start_state(latest(spark, tables_dir, STATE)), updates(spark, tables_dir), as_of)
+    return changes.snapshot_as_of(start_snapshot(spark, tables_dir), updates(spark, tables_dir), as_of)
 
 
 def listing_history(spark, tables_dir):
-    from storelens.plans.changes import listing_history as history
-    from storelens.plans.changes import start_state
-
-    out = history(start_state(latest(spark, tables_dir, STATE)), updates(spark, tables_dir))
+    out = changes.listing_history(start_snapshot(spark, tables_dir), updates(spark, tables_dir))
     return write_table(out, os.path.join(run_dir(spark, "listing_history"), "history"))
 
 
 def current_apps_per_genre(spark, tables_dir):
-    from storelens.plans.changes import current_apps_per_genre as per_genre
-    from storelens.plans.changes import merge_state, start_state
-
-    return per_genre(merge_state(start_state(latest(spark, tables_dir, STATE)), updates(spark, tables_dir)))
+    merged = changes.merge_state(start_snapshot(spark, tables_dir), updates(spark, tables_dir))
+    return changes.current_apps_per_genre(merged)
 
 
 def rejected_updates(spark, tables_dir):
     """Events that cannot be applied, written to a quarantine table."""
-    from storelens.plans.changes import rejected_updates as rejected
-
-    out = rejected(updates(spark, tables_dir))
+    out = changes.rejected_updates(updates(spark, tables_dir))
     return write_table(out, os.path.join(run_dir(spark, "rejected_updates"), "rejected_updates"))
 
 
 def app_change_activity(spark, tables_dir):
-    from storelens.plans.changes import app_change_activity as activity
-
-    return activity(updates(spark, tables_dir))
+    return changes.app_change_activity(updates(spark, tables_dir))
 
 
 def change_sessions(spark, tables_dir):
-    from storelens.plans.changes import change_sessions as sessions
-
-    return sessions(updates(spark, tables_dir))
+    return changes.change_sessions(updates(spark, tables_dir))
 
 
 def late_arrivals(spark, tables_dir):
-    from storelens.plans.changes import late_arrivals as late
-
-    return late(updates(spark, tables_dir))
+    return changes.late_arrivals(updates(spark, tables_dir))
 
 
 def busiest_apps_per_day(spark, tables_dir):
-    from storelens.plans.changes import busiest_apps_per_day as busiest
-
-    return busiest(updates(spark, tables_dir))
+    return changes.busiest_apps_per_day(updates(spark, tables_dir))
 
 
 def update_delay_quantiles_approx(spark, tables_dir):
-    from storelens.plans.changes import update_delay_quantiles_approx as quantiles
-
-    return quantiles(updates(spark, tables_dir))
+    return changes.update_delay_quantiles_approx(updates(spark, tables_dir))
 
 
 # ---- approximate aggregates -----------------------------------------------
 
 def distinct_apps_approx(spark, tables_dir):
-    from storelens.plans.approx import distinct_apps_approx as approx
-
-    return approx(prepared(spark, tables_dir))
+    return approx.distinct_apps_approx(prepared(spark, tables_dir))
 
 
 def distinct_developers_per_genre_approx(spark, tables_dir):
-    from storelens.plans.approx import distinct_developers_per_genre_approx as approx
-
-    return approx(prepared(spark, tables_dir))
+    return approx.distinct_developers_per_genre_approx(prepared(spark, tables_dir))
 
 
 def genre_score_median_approx(spark, tables_dir):
-    from storelens.plans.approx import genre_score_median_approx as approx
-
-    return approx(prepared(spark, tables_dir))
+    return approx.genre_score_median_approx(prepared(spark, tables_dir))
 
 
 def install_quantiles_approx(spark, tables_dir):
-    from storelens.plans.approx import install_quantiles_approx as approx
-
-    return approx(prepared(spark, tables_dir))
+    return approx.install_quantiles_approx(prepared(spark, tables_dir))
 
 
 def top_developers_approx(spark, tables_dir):
-    from storelens.plans.approx import top_developers_approx as approx
-
-    return approx(raw_listings(spark, tables_dir))
+    return approx.top_developers_approx(raw_listings(spark, tables_dir))
 
 
 # ---- mining ---------------------------------------------------------------
 
 def app_segments(spark, tables_dir):
-    from storelens.plans.mining import app_segments as segments
-    from storelens.sources.tables import shared_dir
-
     shared_dir(spark)
-    return segments(latest(spark, tables_dir, ["minInstalls", "ratings", "score"]))
+    return mining.app_segments(latest(spark, tables_dir, ["minInstalls", "ratings", "score"]))
 
 
 def score_model(spark, tables_dir):
     """Train, save the model under the shared folder, log holdout and baseline
     error next to it, and return the scored listings."""
-    import json
-    import logging
-
-    from storelens.plans.mining import score_model as train
-
     out = run_dir(spark, "score_model")
     cols = ["genre", "contentRating", "minInstalls", "ratings", "reviews", "price", "free", "adSupported",
             "containsAds", "ParseReleasedDayYear", "summary", "score"]
-    scored, metrics = train(latest(spark, tables_dir, cols), os.path.join(out, "model"))
+    scored, metrics = mining.score_model(latest(spark, tables_dir, cols), os.path.join(out, "model"))
     logging.getLogger("storelens").info("score model holdout metrics: %s", json.dumps(metrics))
     spark.createDataFrame([metrics]).write.mode("overwrite").json(os.path.join(out, "metrics"))
     return scored
 
 
 def similar_summaries_approx(spark, tables_dir):
-    from storelens.plans.mining import similar_summaries_approx as similar
-    from storelens.sources.tables import shared_dir
-
     shared_dir(spark)
-    return similar(latest(spark, tables_dir, ["summary"]))
+    return mining.similar_summaries_approx(latest(spark, tables_dir, ["summary"]))
 
 
 # ---- text reports ---------------------------------------------------------
 
 def sink_key_value(spark, tables_dir):
     """Write the apps-per-genre report as key=value text and read it back."""
-    from storelens.sources.keyvalue import read_lines, write_key_value
-
     path = os.path.join(run_dir(spark, "sink_key_value"), "number_of_apps_in_each_genre")
     write_key_value(apps_per_genre(spark, tables_dir), path)
     return read_lines(spark, path)
@@ -472,27 +409,17 @@ def sink_key_value(spark, tables_dir):
 
 def report_suite(spark, tables_dir):
     """Run the batch report job and return every written line with its report."""
-    from functools import reduce
-
-    from storelens.plans.suite import run_report_suite
-    from storelens.sources.keyvalue import read_lines
-
     out = run_dir(spark, "report_suite")
-    names = run_report_suite(raw_listings(spark, tables_dir), out)
+    names = suite.run_report_suite(raw_listings(spark, tables_dir), out)
     parts = [read_lines(spark, os.path.join(out, n)).select(F.lit(n).alias("report"), "line") for n in names]
     return reduce(DataFrame.unionByName, parts)
 
 
-
 # ---- further catalog monitors ---------------------------------------------
 
 def stale_listings(spark, tables_dir):
-    from storelens.plans.listings import stale_listings as stale
-
-    return stale(latest(spark, tables_dir, ["dateUpdated", "scrapedAt"]))
+    return listings.stale_listings(latest(spark, tables_dir, ["dateUpdated", "scrapedAt"]))
 
 
 def paid_price_by_genre(spark, tables_dir):
-    from storelens.plans.genres import paid_price_by_genre as paid
-
-    return paid(prepared(spark, tables_dir), read_table(spark, tables_dir, GENRES))
+    return genres.paid_price_by_genre(prepared(spark, tables_dir), read_table(spark, tables_dir, GENRES))
