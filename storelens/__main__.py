@@ -2,6 +2,7 @@
 
     python -m storelens report-suite --tables /data/catalog --out /reports/2024-07-01
     python -m storelens run apps_per_genre --tables /data/catalog --out /tables/apps_per_genre
+    python -m storelens stream clean-events --source /landing/listing_updates --out /tables/clean_events
     python -m storelens list
 
 ``run`` writes the job's result as Parquet to ``--out`` (or shows the first
@@ -27,6 +28,27 @@ def job_names() -> list[str]:
     )
 
 
+STREAMS = {"clean-events", "hourly-changes", "sliding-activity", "catalog-upserts", "genre-counts"}
+
+
+def run_stream(spark, args):
+    from storelens.streaming import catalog as catalog_stream
+    from storelens.streaming import feed
+
+    n = args.files_per_batch
+    if args.job == "clean-events":
+        return feed.land_clean_events(spark, args.source, args.out, n)
+    if args.job == "hourly-changes":
+        return feed.hourly_change_counts(spark, args.source, args.out, n)
+    if args.job == "sliding-activity":
+        return feed.sliding_change_activity(spark, args.source, args.out, n)
+    if args.job == "genre-counts":
+        return catalog_stream.stream_genre_counts(spark, args.source, args.out, n)
+    if not args.tables:
+        raise SystemExit("catalog-upserts needs --tables for the start snapshot")
+    return feed.stream_listing_upserts(spark, jobs.start_snapshot(spark, args.tables), args.source, args.out, n)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="storelens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -38,6 +60,12 @@ def main(argv=None) -> None:
     run.add_argument("--tables", required=True)
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=0)
+    stream = sub.add_parser("stream", help="run a streaming job until the landed files are processed")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("--source", required=True, help="folder where Parquet files land")
+    stream.add_argument("--out", required=True, help="output, state and checkpoint folder")
+    stream.add_argument("--tables", help="tables folder for the start snapshot (catalog-upserts)")
+    stream.add_argument("--files-per-batch", type=int, default=None)
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -48,6 +76,10 @@ def main(argv=None) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"storelens-{args.command}").getOrCreate()
+    if args.command == "stream":
+        result = run_stream(spark, args)
+        result.show(20, truncate=False)
+        return
     if args.command == "report-suite":
         from storelens.plans.suite import run_report_suite
 
