@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parse import first_digits
 from storelens.functions.text import mail_domain, normalize_ws_lower, url_host
-from storelens.sources.tables import materialize
+from storelens.sources.tables import materialize, materialize_round
 
 
 def _account_key(accounts: DataFrame) -> DataFrame:
@@ -88,7 +88,9 @@ def linked_developer_groups(accounts: DataFrame, max_rounds: int = 100) -> DataF
         )).alias("link"),
     ).where(F.col("link").isNotNull()).distinct()
     links = materialize(links, "account_links")
-    labels = materialize(accounts.select("developer_id", F.col("developer_id").alias("label")), "account_labels")
+    labels, labels_path = materialize_round(
+        accounts.select("developer_id", F.col("developer_id").alias("label")), "account_labels"
+    )
     for _ in range(max_rounds):
         key_label = links.join(labels, "developer_id").groupBy("link").agg(F.min("label").alias("kl"))
         offered = links.join(key_label, "link").groupBy("developer_id").agg(F.min("kl").alias("offer"))
@@ -97,7 +99,7 @@ def linked_developer_groups(accounts: DataFrame, max_rounds: int = 100) -> DataF
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
         )
-        updated = materialize(updated, "account_labels")
+        updated, labels_path = materialize_round(updated, "account_labels", labels_path)
         labels = updated.select("developer_id", "label")
         if updated.where("changed").limit(1).count() == 0:
             break

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parse import first_digits, flag_is_true, lenient_float, lenient_int, round_to_int
 from storelens.functions.text import alnum_words, word_shingles
-from storelens.sources.tables import materialize
+from storelens.sources.tables import materialize, materialize_round
 
 # ---- k-means segments -----------------------------------------------------
 
@@ -64,15 +64,15 @@ def app_segments(latest: DataFrame, k: int = 8, seed: int = 7, max_rounds: int =
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="features").fit(vec)
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    assigned = materialize(feats.withColumn("segment", _nearest(centers).cast("int")), "segments")
+    assigned, assigned_path = materialize_round(feats.withColumn("segment", _nearest(centers).cast("int")), "segments")
     for _ in range(max_rounds):
         means = assigned.groupBy("segment").agg(F.avg("x"), F.avg("y"), F.avg("z")).collect()
         new_centers = list(centers)
         for row in means:
             new_centers[row[0]] = (row[1], row[2], row[3])
-        nxt = materialize(assigned.withColumn("__prev", F.col("segment")).withColumn(
+        nxt, assigned_path = materialize_round(assigned.withColumn("__prev", F.col("segment")).withColumn(
             "segment", _nearest(new_centers).cast("int")
-        ), "segments")
+        ), "segments", assigned_path)
         centers = new_centers
         moved = nxt.where(F.col("segment") != F.col("__prev")).limit(1).count()
         assigned = nxt.drop("__prev")

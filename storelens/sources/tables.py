@@ -71,3 +71,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     return write_table(df, path)
+
+
+def materialize_round(df: DataFrame, name: str, previous: str | None = None) -> tuple[DataFrame, str]:
+    """One round of an iterative job: write ``df`` to a new folder, then
+    remove the previous round's folder (made by this job in this run and no
+    longer read by the new table). Returns the new table and its folder."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    table = write_table(df, path)
+    if previous is not None:
+        jvm = spark.sparkContext._jvm
+        old = jvm.org.apache.hadoop.fs.Path(previous)
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    return table, path
