@@ -36,15 +36,18 @@ def having_all_above(df: DataFrame, thresholds: Mapping[str, float]) -> DataFram
 def above_share_of_total(df: DataFrame, measures: Sequence[str], share: float = 0.02) -> DataFrame:
     """Keep groups whose every measure is strictly above ``share`` of its total.
 
-    The totals are a single-row global aggregate; a one-row side has a proven
-    size bound, so it is broadcast to every task of the grouped side.
+    The totals are one global aggregate (partial sums per task, one row at
+    the end); its scalars come back to the driver and enter the filter as
+    literals, so the grouped side is filtered in place with no join.
     """
-    totals = df.agg(*[F.sum(m).alias(f"__total_{m}") for m in measures])
-    joined = df.crossJoin(F.broadcast(totals))
+    totals = df.agg(*[F.sum(m).alias(m) for m in measures]).first()
     cond = F.lit(True)
     for m in measures:
-        cond = cond & (F.col(m) > F.lit(share) * F.col(f"__total_{m}"))
-    return joined.where(cond).drop(*[f"__total_{m}" for m in measures])
+        total = totals[m]
+        if total is None:
+            return df.where(F.lit(False))
+        cond = cond & (F.col(m) > F.lit(share) * F.lit(total))
+    return df.where(cond)
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:

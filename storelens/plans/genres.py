@@ -1,8 +1,9 @@
 """Genre views: mapping raw spellings to the genre catalog, family shares,
 top words per genre.
 
-The genre catalog is a fixed lookup list (tens of rows whatever the
-catalog size), so its lookup is the one side broadcast to every task.
+The genre catalog is a lookup list (tens of rows whatever the catalog size);
+its spelling lookup is broadcast to every task after a row-count check, and
+joined by shuffle should it ever outgrow the bound.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.text import letter_words, strip_ws
 from storelens.operators.aggregate import top_n_per_group
+from storelens.operators.joins import broadcast_if_small
 
 
 def genre_lookup(genres: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def with_canonical_genre(df: DataFrame, genres: DataFrame, raw_col: str = "genre
         F.col("family").alias("canon_family"),
     )
     keyed = df.withColumn("__gkey", F.lower(strip_ws(F.col(raw_col))))
-    return keyed.join(F.broadcast(lookup), "__gkey", "left").drop("__gkey")
+    return keyed.join(broadcast_if_small(lookup), "__gkey", "left").drop("__gkey")
 
 
 def genre_normalization(raw: DataFrame, genres: DataFrame) -> DataFrame:

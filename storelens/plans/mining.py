@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parse import first_digits, flag_is_true, lenient_float, lenient_int, round_to_int
 from storelens.functions.text import alnum_words, word_shingles
+from storelens.operators.pairs import DEFAULT_BLOCK, pairs_across_groups, pairs_within_groups
 from storelens.sources.tables import materialize, materialize_round
 
 # ---- k-means segments -----------------------------------------------------
@@ -144,8 +145,8 @@ def score_model(latest: DataFrame, model_path: str | None = None) -> tuple[DataF
         "in_holdout", "label", "genre_text",
     )
     genre_mean = train.groupBy("genre_text").agg(F.avg("label").alias("__gm"))
-    overall = train.agg(F.avg("label").alias("__om"))
-    hold = scored.where("in_holdout").join(genre_mean, "genre_text", "left").crossJoin(F.broadcast(overall))
+    overall = train.agg(F.avg("label")).first()[0]
+    hold = scored.where("in_holdout").join(genre_mean, "genre_text", "left").withColumn("__om", F.lit(overall))
     metrics_row = hold.agg(
         F.sqrt(F.avg((F.col("predicted_score") - F.col("label")) ** 2)).alias("model_rmse"),
         F.sqrt(F.avg((F.coalesce(F.col("__gm"), F.col("__om")) - F.col("label")) ** 2)).alias("baseline_rmse"),
@@ -158,8 +159,15 @@ def score_model(latest: DataFrame, model_path: str | None = None) -> tuple[DataF
 # ---- near-duplicate descriptions -------------------------------------------
 
 
+def _seeded_hash(seed: int):
+    """One-argument element hash for ``transform``: a two-argument lambda
+    would receive the element position as its second argument."""
+    return lambda s: F.xxhash64(F.lit(seed), s)
+
+
 def similar_summaries_approx(
-    latest: DataFrame, threshold: float = 0.7, bands: int = 12, rows_per_band: int = 4
+    latest: DataFrame, threshold: float = 0.7, bands: int = 12, rows_per_band: int = 4,
+    block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Pairs of apps whose description shingle sets have Jaccard >= ``threshold``.
 
@@ -168,7 +176,9 @@ def similar_summaries_approx(
     become candidates through an equi-join on (band, band hash); the exact
     Jaccard index is then computed for candidates only. A pair at Jaccard 0.9
     is missed with probability (1 - 0.9**4)**12, about 3e-6. Apps sharing an
-    identical set pair with each other at similarity 1.
+    identical set pair with each other at similarity 1. Every pair expansion
+    goes through the blocked pair operators, so no task builds the pairs of a
+    whole hot group.
     """
     # Words become a column first, so the shingle lambda reads an array
     # instead of re-running the word extraction for every position.
@@ -179,29 +189,32 @@ def similar_summaries_approx(
     docs = materialize(docs.withColumn("set_id", F.xxhash64("sh")), "summary_shingles")
     sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
     n_hash = bands * rows_per_band
-    mins = [F.array_min(F.transform("sh", lambda s, i=i: F.xxhash64(F.lit(i), s))) for i in range(n_hash)]
+    mins = [F.array_min(F.transform("sh", _seeded_hash(i))) for i in range(n_hash)]
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"), F.xxhash64(*mins[b * rows_per_band:(b + 1) * rows_per_band]).alias("key"))
         for b in range(bands)
     ])
     keyed = sets.select("set_id", F.inline(band_keys))
-    a = keyed.alias("a")
-    b = keyed.alias("b")
-    cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                  & (F.col("a.set_id") < F.col("b.set_id"))).select(
-        F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb")
+    # Candidate pairs of sets sharing a band bucket; a bucket holding many sets
+    # (one template text with small edits) is cut into blocks of pairs.
+    cand = pairs_within_groups(keyed, ["band", "key"], "set_id", block).select(
+        F.col("member_a").alias("sa"), F.col("member_b").alias("sb")
     ).distinct()
     sa = sets.select(F.col("set_id").alias("sa"), F.col("sh").alias("sh_a"))
     sb = sets.select(F.col("set_id").alias("sb"), F.col("sh").alias("sh_b"))
     scored = cand.join(sa, "sa").join(sb, "sb").select(
-        "sa", "sb",
+        F.col("sa").alias("group_a"), F.col("sb").alias("group_b"),
         (F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b"))).alias("similarity"),
     ).where(F.col("similarity") >= threshold)
-    da = docs.select(F.col("appId").alias("app_a"), F.col("set_id").alias("sa"))
-    db = docs.select(F.col("appId").alias("app_b"), F.col("set_id").alias("sb"))
-    cross_set = scored.join(da, "sa").join(db, "sb").select("app_a", "app_b", "similarity")
-    same_set = da.join(db, F.col("sa") == F.col("sb")).where(F.col("app_a") < F.col("app_b")).select(
-        "app_a", "app_b", F.lit(1.0).alias("similarity")
+    # Apps of two similar sets pair across them; apps sharing one set pair
+    # with each other. Both expansions are blocked, so a set reused by a huge
+    # number of apps spreads its pairs over many tasks.
+    members = docs.select("set_id", "appId")
+    cross_set = pairs_across_groups(scored, members, "set_id", "appId", block).select(
+        F.col("member_a").alias("app_a"), F.col("member_b").alias("app_b"), "similarity"
+    )
+    same_set = pairs_within_groups(members, ["set_id"], "appId", block).select(
+        F.col("member_a").alias("app_a"), F.col("member_b").alias("app_b"), F.lit(1.0).alias("similarity")
     )
     pairs = cross_set.unionByName(same_set)
     return pairs.select(
