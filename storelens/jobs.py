@@ -303,7 +303,7 @@ def updates(spark, tables_dir):
 
 def start_snapshot(spark, tables_dir):
     """The change feed's start state: each app's latest scrape, state columns only."""
-    return start_snapshot(spark, tables_dir)
+    return changes.start_state(latest(spark, tables_dir, STATE))
 
 
 def apply_listing_updates(spark, tables_dir):
