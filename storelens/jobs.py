@@ -326,6 +326,13 @@ def current_apps_per_genre(spark, tables_dir):
     return changes.current_apps_per_genre(merged)
 
 
+def developer_churn(spark, tables_dir):
+    """Publishers that lost live apps over the whole change feed."""
+    start = latest(spark, tables_dir, [*STATE, "developerId"])
+    merged = changes.merge_state(changes.start_state(start), updates(spark, tables_dir))
+    return changes.developer_churn(start.select("appId", "developerId"), merged)
+
+
 def rejected_updates(spark, tables_dir):
     """Events that cannot be applied, written to a quarantine table."""
     out = changes.rejected_updates(updates(spark, tables_dir))

@@ -208,3 +208,28 @@ def update_delay_quantiles_approx(updates: DataFrame, accuracy: int = 10000) ->
 
 def current_apps_per_genre(current: DataFrame) -> DataFrame:
     return current.groupBy("genre").agg(F.count(F.lit(1)).alias("apps"))
+
+
+def developer_churn(owners: DataFrame, current: DataFrame) -> DataFrame:
+    """Publishers whose live app count fell between the start snapshot and
+    the merged catalog.
+
+    ``owners`` holds ``appId`` and ``developerId`` of every app in the start
+    snapshot; ``current`` is the merged catalog. The feed carries no
+    publisher, so apps it inserts are not counted for anyone, and an app
+    deleted and inserted again is live. Both sides are keyed by ``appId``, so
+    the left join lines up on that key; the per-publisher counts combine in
+    each task before the shuffle, so a publisher owning a large share of the
+    catalog stays one partial row per task.
+    """
+    live = current.select("appId", F.lit(True).alias("__live"))
+    counts = (
+        owners.where(F.col("developerId").isNotNull())
+        .join(live, "appId", "left")
+        .groupBy("developerId")
+        .agg(F.count(F.lit(1)).alias("apps_before"), F.count("__live").alias("apps_after"))
+    )
+    return counts.where(F.col("apps_after") < F.col("apps_before")).select(
+        "developerId", "apps_before", "apps_after",
+        (F.col("apps_before") - F.col("apps_after")).alias("apps_dropped"),
+    )

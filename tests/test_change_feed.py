@@ -223,3 +223,37 @@ def test_late_arrivals(spark):
     ]
     r = changes.late_arrivals(spark.createDataFrame(rows, EVENT_SCHEMA)).first()
     assert (r.changes, r.late_changes, r.max_delay_seconds) == (2, 1, 7200.0)
+
+
+def churn_by_replay(owners, start, events):
+    """Per-publisher (before, after) live app counts from the replayed feed."""
+    live = {r[0] for r in replay(start, events)}
+    counts = {}
+    for app, dev in owners:
+        if dev is None:
+            continue
+        before, after = counts.get(dev, (0, 0))
+        counts[dev] = (before + 1, after + (app in live))
+    return [(d, b, a, b - a) for d, (b, a) in counts.items() if a < b]
+
+
+def test_developer_churn_hand_built(spark):
+    # Made-up publishers for the test: "p1" loses "b", "p2" keeps "c" (deleted
+    # early, then updated), "p3" loses "g" (deleted twice), and an app with no
+    # publisher is not counted.
+    start = HAND_START + [start_row("g", title="G"), start_row("x", title="X")]
+    events = HAND_EVENTS + [ev(12, "b", "D", T(8)), ev(13, "g", "D", T(8)), ev(14, "g", "DELETE", T(9))]
+    owners = [("a", "p1"), ("b", "p1"), ("c", "p2"), ("g", "p3"), ("x", None)]
+    merged = changes.merge_state(spark.createDataFrame(start, START_SCHEMA), spark.createDataFrame(events, EVENT_SCHEMA))
+    got = changes.developer_churn(spark.createDataFrame(owners, "appId string, developerId string"), merged)
+    assert sorted(tuple(r) for r in got.collect()) == [("p1", 2, 1, 1), ("p3", 1, 0, 1)]
+    assert sorted(churn_by_replay(owners, start, events)) == [("p1", 2, 1, 1), ("p3", 1, 0, 1)]
+
+
+def test_developer_churn_on_tables(spark, sf0001):
+    got = jobs.developer_churn(spark, sf0001).collect()
+    latest = jobs.latest(spark, sf0001, [*STATE_COLUMNS, "developerId"])
+    start = [tuple(r) for r in changes.start_state(latest).collect()]
+    owners = [tuple(r) for r in latest.select("appId", "developerId").collect()]
+    events = [tuple(r) for r in jobs.updates(spark, sf0001).collect()]
+    assert_same_rows(got, churn_by_replay(owners, start, events))
