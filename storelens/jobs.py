@@ -428,5 +428,9 @@ def stale_listings(spark, tables_dir):
     return listings.stale_listings(latest(spark, tables_dir, ["dateUpdated", "scrapedAt"]))
 
 
+def rating_inflation(spark, tables_dir):
+    return listings.rating_inflation(raw_listings(spark, tables_dir))
+
+
 def paid_price_by_genre(spark, tables_dir):
     return genres.paid_price_by_genre(prepared(spark, tables_dir), read_table(spark, tables_dir, GENRES))
