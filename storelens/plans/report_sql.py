@@ -511,3 +511,27 @@ REPORT_SQL.update({
     "stale_listings": STALE_LISTINGS_SQL,
     "paid_price_by_genre": PAID_PRICE_BY_GENRE_SQL,
 })
+
+
+# Successive readable scrapes of each app, paired in time order; the change
+# is filed under the later scrape's genre.
+RATING_INFLATION_SQL = r"""
+WITH scrapes AS (
+  SELECT appId, scrapedAt, max(t) AS t, max(genre) AS genre, max(s) AS s FROM (
+    SELECT appId, scrapedAt, TRY_CAST(scrapedAt AS TIMESTAMP) AS t, genre,
+           CASE WHEN regexp_matches(score, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+                THEN TRY_CAST(regexp_replace(score, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS s
+    FROM app_listings)
+  WHERE t IS NOT NULL AND s IS NOT NULL AND NOT isnan(s)
+  GROUP BY appId, scrapedAt
+), pairs AS (
+  SELECT genre, s - lag(s) OVER (PARTITION BY appId ORDER BY t, scrapedAt) AS change FROM scrapes
+)
+SELECT genre, count(*) AS pairs, avg(change) AS mean_score_change,
+       count(*) FILTER (WHERE change > 0) AS rising_pairs,
+       count(*) FILTER (WHERE change < 0) AS falling_pairs
+FROM pairs WHERE change IS NOT NULL
+GROUP BY genre HAVING avg(change) > 0
+"""
+
+REPORT_SQL["rating_inflation"] = RATING_INFLATION_SQL
