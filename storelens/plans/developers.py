@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parse import first_digits
 from storelens.functions.text import mail_domain, normalize_ws_lower, url_host
-from storelens.sources.tables import materialize, materialize_round
+from storelens.operators.graph import connected_components
+from storelens.sources.tables import materialize
 
 
 def _account_key(accounts: DataFrame) -> DataFrame:
@@ -70,39 +71,31 @@ def developer_name_variants(raw: DataFrame) -> DataFrame:
     )
 
 
-def linked_developer_groups(accounts: DataFrame, max_rounds: int = 100) -> DataFrame:
+def linked_developer_groups(accounts: DataFrame) -> DataFrame:
     """Connected components of accounts linked by website host or mail domain.
 
-    Accounts and link keys (hosts, mail domains) form a bipartite graph; no
-    pairs of accounts are ever materialized, so a key shared by a huge number
-    of accounts costs one row per account. Each round sends the smallest
-    account id from accounts to keys and back (two partial aggregates); it
-    stops when no label changes. Every round is written to the shared folder to
-    cut lineage.
+    Accounts sharing a link key (host or mail domain) are joined as a star
+    around the key's smallest account, one edge per (account, key), so a
+    key shared by a huge number of accounts costs one row per account and no
+    pairs of accounts are ever built. ``connected_components`` then needs a
+    number of rounds that grows with the logarithm of the group size, not
+    with the length of the longest chain of links, and runs until the
+    groups stop changing.
     """
     links = accounts.select(
-        "developer_id",
+        F.col("developer_id").cast("bigint").alias("developer_id"),
         F.explode(F.array(
             F.concat(F.lit("h:"), url_host(F.col("website"))),
             F.concat(F.lit("m:"), mail_domain(F.col("email"))),
         )).alias("link"),
-    ).where(F.col("link").isNotNull()).distinct()
+    ).where(F.col("link").isNotNull() & F.col("developer_id").isNotNull()).distinct()
     links = materialize(links, "account_links")
-    labels, labels_path = materialize_round(
-        accounts.select("developer_id", F.col("developer_id").alias("label")), "account_labels"
-    )
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "developer_id").groupBy("link").agg(F.min("label").alias("kl"))
-        offered = links.join(key_label, "link").groupBy("developer_id").agg(F.min("kl").alias("offer"))
-        updated = labels.join(offered, "developer_id", "left").select(
-            "developer_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated, labels_path = materialize_round(updated, "account_labels", labels_path)
-        labels = updated.select("developer_id", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
+    hub = links.groupBy("link").agg(F.min("developer_id").alias("hub"))
+    star = links.join(hub, "link").select("developer_id", "hub")
+    groups = connected_components(star, "developer_id", "hub", "account_groups")
+    labels = accounts.select(F.col("developer_id").cast("bigint").alias("developer_id")).join(
+        groups.select(F.col("node").alias("developer_id"), "component"), "developer_id", "left"
+    ).select("developer_id", F.coalesce("component", "developer_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         "developer_id", F.col("label").alias("group_id"), "group_size"

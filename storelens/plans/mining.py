@@ -50,13 +50,15 @@ def _nearest(centers: list[tuple[float, float, float]]):
     return pick
 
 
-def app_segments(latest: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def app_segments(latest: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """k-means segments at a fixed point of Lloyd's iteration.
 
     Spark ML's k-means (k-means|| start) gives the first centers; Lloyd rounds
     then continue with the assignment as a JVM expression and the new centers
-    as one small aggregate (k rows), until no app changes segment. Only the k
-    centers ever reach the driver.
+    as one small aggregate (k rows), until no app changes segment. An app
+    only moves to a strictly nearer center, so every round lowers the total
+    squared distance and the rounds end. Only the k centers ever reach the
+    driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -66,7 +68,7 @@ def app_segments(latest: DataFrame, k: int = 8, seed: int = 7, max_rounds: int =
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="features").fit(vec)
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     assigned, assigned_path = materialize_round(feats.withColumn("segment", _nearest(centers).cast("int")), "segments")
-    for _ in range(max_rounds):
+    while True:
         means = assigned.groupBy("segment").agg(F.avg("x"), F.avg("y"), F.avg("z")).collect()
         new_centers = list(centers)
         for row in means:

@@ -81,7 +81,13 @@ def materialize_round(df: DataFrame, name: str, previous: str | None = None) ->
     path = run_dir(spark, name)
     table = write_table(df, path)
     if previous is not None:
-        jvm = spark.sparkContext._jvm
-        old = jvm.org.apache.hadoop.fs.Path(previous)
-        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        remove_own_folder(spark, previous)
     return table, path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote earlier in the same run (a finished
+    round of an iterative job); never called on input or caller paths."""
+    jvm = spark.sparkContext._jvm
+    old = jvm.org.apache.hadoop.fs.Path(path)
+    old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
