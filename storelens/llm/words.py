@@ -133,3 +133,15 @@ def window_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         few = h[bounds[text] : bounds[text + 1]]
         out[out_bounds[text]] = (few * _PLACE[: len(few)]).sum(dtype=np.uint64) + np.uint64(len(few))
     return mix(out), out_bounds
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``size`` of them, one range after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each run ``values[bounds[i]:bounds[i + 1]]``, which may be empty."""
+    running = np.zeros(len(values) + 1, values.dtype)
+    np.cumsum(values, out=running[1:])
+    return running[bounds[1:]] - running[bounds[:-1]]
