@@ -59,15 +59,25 @@ def _powers(base: int, n: int) -> np.ndarray:
 _up, _down = _powers(_BASE, 1), _powers(_BASE_INVERSE, 1)
 
 
+class SpanHashes:
+    """64-bit hashes of any spans of a sequence, from one running sum."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        """``codes``: one random-looking 64-bit value for each element."""
+        global _up, _down
+        if len(_up) < len(codes) + 1:
+            size = max(len(codes) + 1, PIECE_BYTES)
+            _up, _down = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
+        self._sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * _up[: len(codes)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * _down[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``data[start:end]``, from one running sum."""
-    global _up, _down
-    if len(_up) < len(data) + 1:
-        size = max(len(data) + 1, PIECE_BYTES)
-        _up, _down = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * _up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _down[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of each ``data[start:end]`` of bytes."""
+    return SpanHashes(_BYTE_CODE[data])(starts, ends)
 
 
 def text_pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
