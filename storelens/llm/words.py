@@ -9,7 +9,9 @@ longer text), never that of a partition.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -152,6 +154,35 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each run ``values[bounds[i]:bounds[i + 1]]``, which may be empty."""
-    running = np.zeros(len(values) + 1, values.dtype)
-    np.cumsum(values, out=running[1:])
+    running = np.zeros((len(values) + 1, *values.shape[1:]), values.dtype)
+    np.cumsum(values, axis=0, out=running[1:])
     return running[bounds[1:]] - running[bounds[:-1]]
+
+
+@cache
+def _letters() -> np.ndarray:
+    """For each code point, its lower-case letter; 0 for what is no letter."""
+    table = np.zeros(sys.maxunicode + 1, np.uint32)
+    for point in range(sys.maxunicode + 1):
+        character = chr(point)
+        if character.isalpha():
+            lower = character.lower()
+            table[point] = ord(lower) if len(lower) == 1 else point
+    return table
+
+
+def letter_words(data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of letters in any script: the lower-cased code points of the
+    texts, where each run starts and ends, and each text's bounds in the runs."""
+    points = _letters()[np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)]
+    places = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[text_bounds]
+    inside = np.zeros(len(points) + 1, bool)
+    inside[:-1] = points > 0
+    begins, stops = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    stops[:-1] &= ~inside[1:]
+    edges = places[(places > 0) & (places < len(points))]
+    begins[edges] = inside[edges]
+    stops[edges - 1] = inside[edges - 1]
+    starts = np.flatnonzero(begins)
+    return points, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, places)
