@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import find_contamination
+from storelens.llm.language import identify_languages, train_language_model
+from storelens.llm.language_model import score_against_target
 from storelens.llm.mixing import mix_sources
+from storelens.llm.near_duplicates import near_duplicates as group_near_duplicates
+from storelens.llm.repetition import measure_repetition
+from storelens.llm.samples import fold, sample_per_label
+from storelens.llm.secrets import find_secrets, train_secret_model
+from storelens.llm.token_counts import count_section_tokens, lines
+from storelens.llm.toxicity import score_toxicity, train_toxicity
 from storelens.llm.url_filter import RULES, filter_urls
 from storelens.sources.tables import read_table
 
+# Most texts of good quality that the target language model learns from.
+MOST_TARGETS = 50_000
+# One fold of documents is kept from training, to measure a classifier on.
+TOXICITY_FOLDS, TOXICITY_HELD_OUT = 3, 1
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
+
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a training mix of the sources takes from each document."""
@@ -18,6 +34,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learnt from the labels outside the held-out fold."""
+    docs = read_table(spark, tables_dir, "documents")
+    part = fold("doc_id", TOXICITY_FOLDS)
+    model = train_toxicity(docs.where(part != TOXICITY_HELD_OUT), read_table(spark, tables_dir, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id", (part == TOXICITY_HELD_OUT).alias("held_out"), "score", "predicted"
+    )
+
+
+def likeness_to_good_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more each document resembles texts of good quality than the whole corpus."""
+    labels = read_table(spark, tables_dir, "labels")
+    good = sample_per_label(labels.where("quality = 1"), "doc_id", "quality", MOST_TARGETS)
+    return score_against_target(read_table(spark, tables_dir, "documents"), good)
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that repeat benchmark passages, and whose."""
     found = find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
@@ -27,6 +60,53 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learnt outside the held-out fold."""
+    docs = read_table(spark, tables_dir, "documents")
+    part = fold("doc_id", LANGUAGE_FOLDS)
+    model = train_language_model(docs.where(part != LANGUAGE_HELD_OUT))
+    return identify_languages(docs, model).select(
+        "doc_id", (part == LANGUAGE_HELD_OUT).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in each document, with a digest of those that patterns find."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = find_secrets(docs, train_secret_model(docs))
+    counts = {
+        f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long")
+        for kind in ("assign", "access", "hex")
+    }
+    base = F.filter("spans", lambda s: s["kind"] != "learned")
+    return found.select(
+        "doc_id", *(count.alias(name) for name, count in counts.items()),
+        F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def line_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of each line of each document. ``tokenizers`` is the folder of
+    the rank file, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    return count_section_tokens(read_table(spark, tables_dir, "documents"), lines(F.col("text")), ranks)
+
+
+def repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document repeats itself, and whether it is kept."""
+    return measure_repetition(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of each document, and the one kept of it."""
+    return group_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, under the standing rules."""
     rules = spark.createDataFrame(RULES, "verdict string, host string, path string")

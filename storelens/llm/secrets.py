@@ -32,7 +32,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-ASSIGNED_CHARACTERS = 12
+# Assigned and learned secrets have at least so many characters.
+LEAST_CHARACTERS = 12
 
 MOST_TEXTS = 4_000
 # Tokens of a training sequence, and such sequences without a secret for each text.
@@ -41,7 +42,7 @@ PLAIN_SEQUENCES = 1
 WORD_BUCKETS = 512
 OUTSIDE, BEGIN, INSIDE = range(3)
 # Added to the scores of both secret tags: a missed secret costs more than a false one.
-LEANING = 3.0
+LEANING = 2.5
 MASK = "[secret]"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -66,7 +67,7 @@ class SecretModel(NamedTuple):
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """Finds of the patterns as start, place in ``KINDS`` and end."""
-    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= ASSIGNED_CHARACTERS]
+    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= LEAST_CHARACTERS]
     spans += [(m.start(), kind, m.end()) for kind, pattern in ((1, ACCESS), (2, HEX)) for m in pattern.finditer(text)]
     return sorted(spans)
 
@@ -122,7 +123,7 @@ def _training_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 own = data[bounds[row] : bounds[row + 1]]
                 low, high = words.bounds[row], words.bounds[row + 1]
                 text = own.tobytes().decode()
-                values = [m.span(2) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= ASSIGNED_CHARACTERS]
+                values = [m.span(2) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= LEAST_CHARACTERS]
                 values += [(start, end) for start, kind, end in base_spans(text) if kind]
                 if values:
                     places = _character_places(own)
@@ -258,7 +259,7 @@ def find_spans(data: np.ndarray, bounds: np.ndarray, model: SecretModel | None)
             while last + 1 < words.bounds[text + 1] and tags[last + 1] == INSIDE:
                 last += 1
             start, end = (int(places[place - bounds[text]]) for place in (words.starts[first], words.ends[last]))
-            if all(end <= a or start >= b for a, _, b in known):
+            if end - start >= LEAST_CHARACTERS and all(end <= a or start >= b for a, _, b in known):
                 learned.append((start, 3, end))
         spans[text] = sorted(known + learned)
     return spans
