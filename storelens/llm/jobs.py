@@ -74,17 +74,16 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in each document, with a digest of those that patterns find."""
     docs = read_table(spark, tables_dir, "documents")
-    found = find_secrets(docs, train_secret_model(docs))
-    counts = {
-        f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long")
-        for kind in ("assign", "access", "hex")
-    }
     base = F.filter("spans", lambda s: s["kind"] != "learned")
-    return found.select(
-        "doc_id", *(count.alias(name) for name, count in counts.items()),
+    return find_secrets(docs, train_secret_model(docs)).select(
+        "doc_id", _count_of("assign"), _count_of("access"), _count_of("hex"),
         F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
     )
 
