@@ -54,13 +54,15 @@ def lenient_float(c: Column | str, to: str = "float") -> Column:
 
 def round_to_int(c: Column | str, to: str = "int") -> Column:
     """Number text rounded half away from zero; junk or overflow gives NULL."""
-    return F.round(_col(c).try_cast("double")).try_cast(to)
+    c = _col(c)
+    return F.when(c.rlike(_DECIMAL_TEXT), F.round(c.try_cast("double")).try_cast(to))
 
 
 def lenient_date(c: Column | str) -> Column:
     """``yyyy``, ``yyyy-m[m]`` or ``yyyy-m[m]-d[d]``, optionally followed by a
     space or ``T`` and more; missing parts are 1 and impossible dates NULL."""
-    return _col(c).try_cast("date")
+    c = _col(c)
+    return F.when(c.rlike(r"^\s*[0-9]{4}(-|\s*$)"), c.try_cast("date"))
 
 
 def flag_is_true(c: Column | str) -> Column:

@@ -36,17 +36,12 @@ def having_all_above(df: DataFrame, thresholds: Mapping[str, float]) -> DataFram
 def above_share_of_total(df: DataFrame, measures: Sequence[str], share: float = 0.02) -> DataFrame:
     """Keep groups whose every measure is strictly above ``share`` of its total.
 
-    The totals are one global aggregate (partial sums per task, one row at
-    the end); its scalars come back to the driver and enter the filter as
-    literals, so the grouped side is filtered in place with no join.
+    Each total is a scalar subquery over the same groups, whose shuffle Spark
+    reuses, so the groups are computed once and filtered without a join.
     """
-    totals = df.agg(*[F.sum(m).alias(m) for m in measures]).first()
     cond = F.lit(True)
     for m in measures:
-        total = totals[m]
-        if total is None:
-            return df.where(F.lit(False))
-        cond = cond & (F.col(m) > F.lit(share) * F.lit(total))
+        cond = cond & (F.col(m) > F.lit(share) * df.agg(F.sum(m)).scalar())
     return df.where(cond)
 
 

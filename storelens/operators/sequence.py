@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.sources.tables import materialize
+
 
 def sequence_within_groups(
     df: DataFrame,
@@ -38,9 +40,12 @@ def sequence_within_groups(
     # fields are equal (NULLs included), so slices join back with a plain
     # equi-join that reuses the window's hash partitioning.
     gkey = "__group"
+    # Written once: a range shuffle run again may draw other boundaries, and
+    # the rows and their summary must agree on the slices.
     ranged = df.repartitionByRange(*[F.col(c) for c in list(group) + list(order)]).withColumn(
         pid, F.spark_partition_id()
     ).withColumn(gkey, F.struct(*[F.col(c) for c in group]))
+    ranged = materialize(ranged, "ordered-slices")
     slice_keys = [pid, gkey]
     w = Window.partitionBy(*slice_keys).orderBy(*order)
     local = ranged.withColumn("__pos", F.row_number().over(w))

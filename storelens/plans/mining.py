@@ -31,18 +31,35 @@ def segment_features(latest: DataFrame) -> DataFrame:
     )
     return t.where(ok).select(
         "appId",
-        F.log10(F.col("i") + 1).alias("x"),
-        F.log10(F.col("r") + 1).alias("y"),
+        F.log10(F.col("i").cast("double") + 1).alias("x"),
+        F.log10(F.col("r").cast("double") + 1).alias("y"),
         F.col("s").alias("z"),
     )
 
 
-def _nearest(centers: list[tuple[float, float, float]]):
-    """Index of the nearest center, ties to the lower index (a JVM expression)."""
-    dists = [
+def _distances(centers: list[tuple[float, float, float]]):
+    return [
         (F.col("x") - cx) ** 2 + (F.col("y") - cy) ** 2 + (F.col("z") - cz) ** 2
         for cx, cy, cz in centers
     ]
+
+
+def _refill(assigned: DataFrame, centers: list, empty: list[int]) -> None:
+    """Move the centers of ``empty`` segments to the apps farthest from any
+    other. Fewer distinct apps than segments leave
+    some empty."""
+    kept = [c for i, c in enumerate(centers) if i not in empty]
+    away = F.least(*_distances(kept)) if len(kept) > 1 else _distances(kept)[0]
+    far = assigned.select("x", "y", "z", away.alias("away")).distinct().where("away > 0").orderBy(
+        F.desc("away"), "x", "y", "z"
+    ).limit(len(empty)).collect()
+    for i, row in zip(empty, far):
+        centers[i] = (row["x"], row["y"], row["z"])
+
+
+def _nearest(centers: list[tuple[float, float, float]]):
+    """Index of the nearest center, ties to the lower index (a JVM expression)."""
+    dists = _distances(centers)
     closest = F.least(*dists) if len(dists) > 1 else dists[0]
     pick = None
     for i, d in enumerate(dists):
@@ -73,6 +90,9 @@ def app_segments(latest: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
         new_centers = list(centers)
         for row in means:
             new_centers[row[0]] = (row[1], row[2], row[3])
+        empty = sorted(set(range(len(centers))) - {row[0] for row in means})
+        if empty and means:
+            _refill(assigned, new_centers, empty)
         nxt, assigned_path = materialize_round(assigned.withColumn("__prev", F.col("segment")).withColumn(
             "segment", _nearest(new_centers).cast("int")
         ), "segments", assigned_path)

@@ -9,7 +9,7 @@ one partial + final aggregate; top-k variants plan as bounded top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.parse import flag_is_true
@@ -180,20 +180,14 @@ def genre_install_pivot(prepared: DataFrame) -> DataFrame:
 def genre_yearly_growth(prepared: DataFrame) -> DataFrame:
     """Apps per genre and year next to the count of the year before.
 
-    The previous year is found by an equi-join on ``(genre, year - 1)`` of the
-    small per-(genre, year) counts, not by a window, so a year gap gives 0.
+    The previous row of the small per-(genre, year) counts is used only if it
+    is of the year before, so a year gap gives 0.
     """
     counts = prepared.groupBy("genre", "year").agg(F.count(F.lit(1)).alias("apps"))
-    prev = counts.select(
-        F.col("genre").alias("p_genre"), (F.col("year") + 1).alias("p_year"), F.col("apps").alias("prev")
-    )
-    joined = counts.join(
-        prev,
-        F.col("genre").eqNullSafe(F.col("p_genre")) & (F.col("year") == F.col("p_year")),
-        "left",
-    )
-    prev_apps = F.coalesce(F.col("prev"), F.lit(0)).cast("bigint")
-    return joined.select(
+    by_year = Window.partitionBy("genre").orderBy("year")
+    adjacent = F.lag("year").over(by_year) == F.col("year") - 1
+    prev_apps = F.when(adjacent, F.lag("apps").over(by_year)).otherwise(F.lit(0)).cast("bigint")
+    return counts.select(
         "genre", "year", "apps", prev_apps.alias("prev_apps"), (F.col("apps") - prev_apps).alias("change")
     )
 

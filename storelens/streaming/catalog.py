@@ -35,7 +35,9 @@ def stream_genre_counts(spark: SparkSession, source_dir: str, out_dir: str,
     deltas = os.path.join(out_dir, "deltas")
     report_table = os.path.join(out_dir, "report")
     rows = drop_incomplete(typed_catalog(read_export_stream(spark, source_dir, files_per_batch)))
-    distinct_rows = rows.dropDuplicates(list(TYPED_COLUMNS))
+    # The state keeps a digest of each row, not the row.
+    whole = F.to_json(F.struct(*TYPED_COLUMNS), {"ignoreNullFields": "false"})
+    distinct_rows = rows.select("genre", F.sha2(whole, 256).alias("digest")).dropDuplicates(["digest"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("genre").agg(F.count(F.lit(1)).alias("n"))

@@ -29,11 +29,6 @@ from storelens.functions.parse import instant_of, micros, normalized_op, wall_cl
 from storelens.plans.changes import STATE_COLUMNS
 from storelens.sources.tables import path_exists
 
-# Events up to 72 hours late must count; the margin covers the few events
-# stamped minutes after they arrive.
-LATENESS = "74 hours"
-
-
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The change feed as an unbounded stream of Parquet files under ``source_dir``."""
     schema = spark.read.parquet(source_dir).schema
@@ -71,14 +66,16 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def _window_deltas(spark, source_dir, out_dir, files_per_batch, to_delta):
-    """Run a watermarked de-duplicated stream whose micro-batches each write
-    a delta table produced by ``to_delta``; return the deltas folder."""
+    """Run a de-duplicated stream whose micro-batches each write a delta table
+    produced by ``to_delta``; return the deltas folder.
+
+    Without a watermark no event is too late to count; the state store holds
+    one key for each event id."""
     deltas = os.path.join(out_dir, "deltas")
     stream = (
         read_feed_stream(spark, source_dir, files_per_batch)
         .withColumn("event_time", instant_of("changed_at"))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates(["change_id", "event_time"])
+        .dropDuplicates(["change_id"])
     )
     _run(
         stream.writeStream.outputMode("append")
@@ -166,7 +163,8 @@ def stream_listing_upserts(spark: SparkSession, start: DataFrame, source_dir: st
     written to ``out_dir/catalog``.
     """
     start_path = os.path.join(out_dir, "start")
-    if not path_exists(spark, start_path):
+    # The marker is written last, so a snapshot that broke off is written anew.
+    if not path_exists(spark, os.path.join(start_path, "_SUCCESS")):
         start.select("appId", *STATE_COLUMNS).write.mode("overwrite").parquet(start_path)
     log = os.path.join(out_dir, "upserts")
     feed = read_feed_stream(spark, source_dir, files_per_batch)
