@@ -95,20 +95,19 @@ def train_language_model(
         F.sum("count").alias("total"), F.collect_list(F.struct("lang", "count")).alias("counts")
     )
     # Entries seen once say little; the most frequent ones fill the table.
-    rows = counts.where("total > 1").orderBy(F.desc("total"), "n", "hash").limit(most_entries).collect()
-    languages = sorted({c["lang"] for row in rows for c in row["counts"]})
-    column = {language: k for k, language in enumerate(languages)}
-    table = np.zeros((len(rows), len(languages)))
-    for at, row in enumerate(rows):
-        for c in row["counts"]:
-            table[at, column[c["lang"]]] += c["count"]
-    kinds = np.array([row["n"] for row in rows], int)
+    top = counts.where("total > 1").orderBy(F.desc("total"), "n", "hash").limit(most_entries)
+    rows = top.select("n", "hash", F.inline("counts")).toArrow()
+    seen = rows["lang"].combine_chunks().dictionary_encode()
+    languages = sorted(seen.dictionary.to_pylist())
+    column = np.array([languages.index(name) for name in seen.dictionary.to_pylist()], int)[seen.indices.to_numpy()]
+    entries, first, entry = np.unique(rows["hash"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
+    table = np.zeros((len(entries), len(languages)))
+    np.add.at(table, (entry, column), rows["count"].to_numpy())
+    kinds = rows["n"].to_numpy()[first]
     for n in np.unique(kinds):
         totals = table[kinds == n].sum(axis=0) + 0.5 * (kinds == n).sum()
         table[kinds == n] = np.log((table[kinds == n] + 0.5) / totals)
-    hashes = np.array([row["hash"] for row in rows], np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return LanguageModel(languages, hashes[order], table[order].astype(np.float32))
+    return LanguageModel(languages, entries, table.astype(np.float32))
 
 
 def word_scores(model: LanguageModel, spelling: _Spelling, words: np.ndarray) -> np.ndarray:
