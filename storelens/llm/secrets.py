@@ -285,19 +285,26 @@ def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     return docs.select("doc_id", docs["text"].cast("string")).mapInArrow(partial(_find, model=model), f"doc_id {kind}, spans {SPANS}")
 
 
+def _united(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of the spans in order, those that overlap joined into one."""
+    out: list[tuple[int, int]] = []
+    for start, _, end in spans:
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], end)
+        else:
+            out.append((start, end))
+    return out
+
+
 def _mask(batches: Iterator[pa.RecordBatch], model: SecretModel | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = batch.schema.get_field_index("text")
         texts = batch.column(at).to_pylist()
         for first, _, data, bounds in text_pieces(batch.column(at)):
             for row, spans in enumerate(find_spans(data, bounds, model), first):
-                stop = len(texts[row] or "")
                 # From the end, so that places before stay right.
-                for start, _, end in reversed(spans):
-                    low, high = min(start, stop), min(end, stop)
-                    if low < high:
-                        texts[row] = texts[row][:low] + MASK + texts[row][high:]
-                        stop = low
+                for start, end in reversed(_united(spans)):
+                    texts[row] = texts[row][:start] + MASK + texts[row][end:]
         yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
 

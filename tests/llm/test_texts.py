@@ -124,6 +124,14 @@ def test_secrets_and_their_masks(spark):
     assert fit_field(np.zeros((2, 3, 1), int), np.zeros((2, 3), int), steps=2).moves.shape == (3, 3)
 
 
+def test_masks_cover_secrets_inside_secrets(spark):
+    # Invented credentials.
+    run, key = "0123456789abcdef" * 2, "AKIA" + "Q" * 16
+    texts = [f"a token={run}XYZ-9 b", f"a token=xyz-{run}-{key}/Z b", f"password={run} secret={key}.z", f"{run}{key}"]
+    masked = {r.doc_id: r.text for r in mask_secrets(table(spark, texts), None).collect()}
+    assert masked == {0: "a [secret] b", 1: "a [secret] b", 2: "[secret] [secret]", 3: "[secret][secret]"}
+
+
 def test_section_tokens_add_up(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
