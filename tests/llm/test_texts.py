@@ -90,6 +90,24 @@ def test_insults_are_found_with_inserted_characters(spark):
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_insults_in_any_script_and_form_are_found(spark):
+    # Made-up insults: a fixed word, one in many forms, and one in Cyrillic letters.
+    rng = np.random.default_rng(7)
+    plain = ["table", "window", "garden", "river", "книга", "дорога", "вечер", "молоко", "письмо", "bread", "météo", "αυτός"]
+    ends = ["a", "ung", "isch", "elte", "orum", "ib", "antz", "ywo", "ule", "ek"]
+    rows = []
+    for i in range(900):
+        words = list(rng.choice(plain, 40))
+        if i % 3 == 0:
+            for at in (7, 21, 30):
+                words[at] = ["blorfhead", "grömpf" + rng.choice(ends), "жмурдяк"][i // 3 % 3]
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(docs.where("doc_id % 4 != 1"), docs)
+    scored = {r.doc_id: r.predicted for r in score_toxicity(docs, model).collect()}
+    assert all(scored[i] == toxic for i, _, toxic in rows if i % 4 == 1)
+
+
 def test_pruned_decoding_finds_the_best_path():
     rng = np.random.default_rng(8)
     moves = np.array([[0.5, -0.4, -1e6], [-0.3, -0.5, 0.4], [-0.5, -0.5, 0.2]])
