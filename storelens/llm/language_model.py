@@ -1,99 +1,88 @@
 """Scoring texts by the difference of two language models' losses.
 
 A target model learns from chosen texts, a background model from all. Both
-are bigram models with the same vocabulary and the same smoothing, so their
-losses on a token can be compared. The mean difference tells how much more a
-text resembles the target than the corpus at large (Moore and Lewis, 2010).
-
-The vocabulary is the ``VOCABULARY`` most frequent words of the corpus; other
-words share one entry. The models are thus two tables of bounded size, which
-travel with the tasks, while counts come from every text. A task adds up its
-own counts before it sends them.
+are bigram models with the same words and the same smoothing, so their losses
+on a token can be compared. The mean difference tells how much more a text
+resembles the target than the corpus at large (Moore and Lewis, 2010).
+
+Every word of the corpus counts. The models are tables of word pairs that grow
+with it, so they stay distributed and are joined to the pairs of each text. A
+text's own pairs are taken off the counts first: it would otherwise be judged
+by what the models learnt from itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.words import NOT_LETTER, Words, sums, word_pieces
+from storelens.llm.words import NOT_LETTER, Words, mix, word_pieces
 from storelens.operators.joins import broadcast_if_small
+from storelens.sources.tables import materialize
 
-VOCABULARY = 1_500
 # Weight of the single-word frequencies in a bigram's, in words.
 SMOOTHING = 50.0
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, words in word_pieces(batch.column(0), lower=True, gaps=NOT_LETTER):
-            found = np.sort(words.hashes)
-            begins = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
-            counts = np.diff(np.append(begins, len(found)))
-            yield pa.RecordBatch.from_arrays([pa.array(found[begins].view(np.int64)), pa.array(counts, pa.int64())], ["word", "count"])
-
-
-def most_frequent_words(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, sorted."""
-    counts = docs.select("text").mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    top = counts.orderBy(F.desc("count"), "word").limit(size).collect()
-    return np.sort(np.array([row["word"] for row in top], np.int64).view(np.uint64))
-
-
-def _pairs(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """The table cell of each word and the one before; 0 stands for unknown
-    words and for the start of a text."""
-    ids = np.zeros(len(words.hashes), np.int64)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
-        ids = np.where(vocabulary[at] == words.hashes, at + 1, 0)
-    before = np.concatenate([[0], ids[:-1]])[: len(ids)]
+def _before(words: Words) -> np.ndarray:
+    """The word before each one; 0 at the start of a text."""
+    before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]])[: len(words.hashes)]
     starts = words.bounds[:-1]
-    before[starts[starts < len(ids)]] = 0
-    return before * (len(vocabulary) + 1) + ids
+    before[starts[starts < len(before)]] = 0
+    return before
+
 
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word and the one before, and the words before."""
+    before = _before(words)
+    return mix(before + np.uint64(1)) * np.uint64(3) + words.hashes, before
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    cells = (len(vocabulary) + 1) ** 2
-    counts = np.zeros((2, cells), np.int64)
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair occurs in all texts and in chosen ones."""
     for batch in batches:
         target = batch.column(1).to_numpy(zero_copy_only=False)
         for first, end, words in word_pieces(batch.column(0), lower=True, gaps=NOT_LETTER):
-            pairs = _pairs(words, vocabulary)
+            pairs, before = _pairs(words)
+            found, place, which = np.unique(pairs, return_index=True, return_inverse=True)
             chosen = np.repeat(target[first:end], np.diff(words.bounds))
-            counts[0] += np.bincount(pairs, minlength=cells)
-            counts[1] += np.bincount(pairs[chosen], minlength=cells)
-    for first in range(0, cells, 1 << 18):
-        part = first + np.flatnonzero(counts[0, first : first + (1 << 18)])
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[0, part]), pa.array(counts[1, part])], ["cell", "everything", "target"])
-
+            columns = [found.view(np.int64), before[place].view(np.int64), words.hashes[place].view(np.int64)]
+            counts = [np.bincount(which, minlength=len(found)), np.bincount(which[chosen], minlength=len(found))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns + counts], ["pair", "before", "word", "everything", "target"])
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """The loss of each word after each other one, from their counts."""
-    words = counts.sum(axis=0) + 0.5
-    expected = SMOOTHING * words / words.sum()
-    return -np.log((counts + expected) / (counts.sum(axis=1, keepdims=True) + SMOOTHING))
 
-
-def _score(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, target: np.ndarray, background: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each row's text; a text without any has one NULL."""
     for batch in batches:
         for first, end, words in word_pieces(batch.column(1), lower=True, gaps=NOT_LETTER):
-            pairs, counts = _pairs(words, vocabulary), np.diff(words.bounds)
-            means = [
-                pa.array(sums(table[pairs].astype(np.float64), words.bounds) / np.maximum(counts, 1), mask=counts == 0)
-                for table in (target, background)
-            ]
+            pairs, _ = _pairs(words)
+            text = np.repeat(np.arange(end - first), np.diff(words.bounds))
+            order = np.lexsort((pairs, text))
+            pairs, text = pairs[order], text[order]
+            new = np.ones(len(pairs), bool)
+            new[1:] = (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])
+            begins = np.flatnonzero(new)
+            empty = np.flatnonzero(np.diff(words.bounds) == 0)
+            rows = first + np.concatenate([text[begins], empty])
+            counts = np.concatenate([np.diff(np.append(begins, len(pairs))), np.zeros(len(empty), np.int64)])
+            found = np.concatenate([pairs[begins].view(np.int64), np.zeros(len(empty), np.int64)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[first:end], pa.array(counts, pa.int64()), *means], ["doc_id", "n_tokens", "target_loss", "background_loss"]
+                [batch.column(0).take(pa.array(rows)), batch.column(2).take(pa.array(rows)), pa.array(found, mask=counts == 0), pa.array(counts)],
+                ["row", "chosen", "pair", "n"],
             )
 
 
-def score_against_target(docs: DataFrame, targets: DataFrame, vocabulary_size: int = VOCABULARY) -> DataFrame:
+def _loss(model: str, own: Column, words: int, total: int) -> Column:
+    """The loss of a pair's second word after its first, without ``own`` occurrences."""
+    single = (F.col(f"{model}_word") - own + 0.5) / (total + 0.5 * words)
+    return -F.log((F.col(model) - own + SMOOTHING * single) / (F.col(f"{model}_before") - own + SMOOTHING))
+
+
+def score_against_target(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Score every text by its likeness to the texts whose ids ``targets`` has.
 
     Returns, for every row: ``doc_id``, ``n_tokens``, ``target_loss`` and
@@ -104,22 +93,27 @@ def score_against_target(docs: DataFrame, targets: DataFrame, vocabulary_size: i
     target text, the target model gives all words the same chance. Repeated
     rows count as often as they occur.
     """
-    vocabulary = most_frequent_words(docs, vocabulary_size)
     chosen = targets.select(F.col("doc_id").alias("__target")).where("__target IS NOT NULL").distinct()
     marked = docs.join(broadcast_if_small(chosen), F.col("doc_id") == F.col("__target"), "left").select(
-        docs["text"], F.col("__target").isNotNull().alias("chosen")
+        "doc_id", docs["text"].cast("string").alias("text"), F.col("__target").isNotNull().alias("chosen")
     )
-    counts = marked.mapInArrow(partial(_count_pairs, vocabulary=vocabulary), "cell long, everything long, target long")
-    table = counts.groupBy("cell").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target")).toArrow()
-    side = len(vocabulary) + 1
-    models = []
-    for name in ("target", "everything"):
-        cells = np.zeros(side * side)
-        cells[table["cell"].to_numpy()] = table[name].to_numpy()
-        models.append(losses(cells.reshape(side, side)).astype(np.float32).ravel())
+    sums = [F.sum(name).alias(name) for name in ("everything", "target")]
+    counted = marked.select("text", "chosen").mapInArrow(_count_pairs, "pair long, before long, word long, everything long, target long")
+    pairs = materialize(counted.groupBy("pair", "before", "word").agg(*sums), "word-pairs")
+    sides = {
+        side: pairs.groupBy(side).agg(*(F.sum(name).alias(f"{name}_{side}") for name in ("everything", "target"))) for side in ("before", "word")
+    }
+    size = sides["word"].agg(F.count("*").alias("words"), F.sum("everything_word").alias("everything"), F.sum("target_word").alias("target")).first()
+    model = pairs.join(sides["word"], "word").join(sides["before"], "before").drop("word", "before")
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", docs["text"].cast("string")).mapInArrow(
-        partial(_score, vocabulary=vocabulary, target=models[0], background=models[1]),
-        f"doc_id {kind}, n_tokens long, target_loss double, background_loss double",
+    rows = marked.select(F.struct(F.monotonically_increasing_id().alias("place"), "doc_id").alias("row"), "text", "chosen")
+    found = rows.mapInArrow(_text_pairs, f"row struct<place:long,doc_id:{kind}>, chosen boolean, pair long, n long").join(model, "pair", "left")
+    losses = {
+        "target_loss": _loss("target", F.when(F.col("chosen"), F.col("n")).otherwise(0), size["words"], size["target"] or 0),
+        "background_loss": _loss("everything", F.col("n"), size["words"], size["everything"] or 0),
+    }
+    scored = found.groupBy("row").agg(
+        F.sum("n").alias("n_tokens"), *((F.sum(F.col("n") * loss) / F.nullif(F.sum("n"), F.lit(0))).alias(name) for name, loss in losses.items())
     )
-    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    return scored.select("row.doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference"))

@@ -175,6 +175,16 @@ def test_texts_like_the_target_score_lower(spark):
     assert score_against_target(docs.limit(0), docs.select("doc_id")).count() == 0
 
 
+def test_rare_words_tell_topics_apart(spark):
+    # 3,000 common words in all texts, and one rare word of either topic.
+    rng = np.random.default_rng(11)
+    names = ["".join(rng.choice(list("abcdefghij"), 9)) for _ in range(3_000)]
+    texts = [" ".join([*names, ["zebra", "quark"][i % 2]]) for i in range(20)]
+    docs = table(spark, texts)
+    got = {r.doc_id: r for r in score_against_target(docs, docs.where("doc_id % 2 = 0 AND doc_id < 16").select("doc_id")).collect()}
+    assert got[18].difference < got[19].difference and got[19].n_tokens == 3_001
+
+
 @pytest.mark.parametrize("operator", [measure_repetition, lambda d: find_secrets(d, None), lambda d: score_toxicity(d, None)])
 def test_repeated_rows_get_equal_results(spark, operator):
     once = table(spark, ODD)
