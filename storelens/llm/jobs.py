@@ -13,15 +13,13 @@ from storelens.llm.language_model import score_against_target
 from storelens.llm.mixing import mix_sources
 from storelens.llm.near_duplicates import near_duplicates as group_near_duplicates
 from storelens.llm.repetition import measure_repetition
-from storelens.llm.samples import fold, sample_per_label
+from storelens.llm.samples import fold
 from storelens.llm.secrets import find_secrets, train_secret_model
 from storelens.llm.token_counts import count_section_tokens, lines
 from storelens.llm.toxicity import score_toxicity, train_toxicity
 from storelens.llm.url_filter import RULES, filter_urls
 from storelens.sources.tables import read_table
 
-# Most texts of good quality that the target language model learns from.
-MOST_TARGETS = 50_000
 # One fold of documents is kept from training, to measure a classifier on.
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 3, 1
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
@@ -46,8 +44,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def likeness_to_good_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document resembles texts of good quality than the whole corpus."""
-    labels = read_table(spark, tables_dir, "labels")
-    good = sample_per_label(labels.where("quality = 1"), "doc_id", "quality", MOST_TARGETS)
+    good = read_table(spark, tables_dir, "labels").where("quality = 1")
     return score_against_target(read_table(spark, tables_dir, "documents"), good)
 
 
