@@ -5,12 +5,15 @@ reachable under other addresses too, so addresses joined by a canonical link,
 an instant redirect of the page, or a redirect that web servers make by habit
 (scheme, ``www.`` and ``m.`` hosts, trailing slash, tracking parameters) form
 one group, found by distributed connected components. An address without a
-rule of its own takes its group's decision.
+rule of its own takes its group's decision. The rules also judge link targets that are no
+pages themselves.
 """
 
 from __future__ import annotations
 
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +65,14 @@ def usual_address(url: Column) -> Column:
     return F.concat(F.lit("https://"), host, path, F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(F.lit("")))
 
 
+def _resolve(url: str, link: str) -> str | None:
+    """The address that ``link`` means on the page ``url``; NULL if it is malformed."""
+    try:
+        return urljoin(url, unescape(link))
+    except ValueError:
+        return None
+
+
 def _ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest rule that fits each url: ``url, rule, verdict``."""
     labels = F.split("host", r"\.")
@@ -80,7 +91,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     Returns ``page_id``, ``host``, ``path``, ``rule`` (NULL if none fits) and
     ``verdict``: the longest fitting rule's; else ``allow`` if a rule allows
     an alias of the page, ``block`` if one blocks an alias, and ``allow``
-    otherwise. Of two equal rules that disagree, the one that allows counts.
+    otherwise. Relative links count from the page's url. Of two equal rules that disagree, the one that allows counts.
 
     A NULL url, or one without ``://``, has an empty host and path, no
     aliases, and is allowed. Repeated rows each get the same verdict.
@@ -91,13 +102,16 @@ def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
     addressed = pages.where(F.contains("url", F.lit("://")))
     links = F.array(*[F.regexp_extract("html", p, 1) for p in _CANONICAL])
-    linked = addressed.select("url", F.explode_outer(F.filter(links, lambda u: F.contains(u, F.lit("://")))).alias("to"))
-    edges = linked.select("url", usual_address(F.col("url")).alias("to")).unionByName(
-        linked.where(F.col("to").isNotNull()).select("url", usual_address(F.col("to")).alias("to"))
+    found = addressed.select("url", F.explode(F.filter(links, lambda u: u != "")).alias("link")).distinct()
+    resolved = found.select("url", F.udf(_resolve, "string", useArrow=False)("url", "link").alias("to"))
+    linked = materialize(resolved.where(F.contains("to", F.lit("://"))), "url-links")
+    nodes = addressed.select("url").unionByName(linked.select(F.col("to").alias("url"))).distinct()
+    edges = nodes.select("url", usual_address(F.col("url")).alias("to")).unionByName(
+        linked.select("url", usual_address(F.col("to")).alias("to"))
     )
     groups = materialize(connected_components(edges.distinct(), "url", "to", "url-aliases"), "url-aliases")
 
-    urls = addressed.select("url").distinct().withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    urls = nodes.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     ruled = materialize(urls.join(_ruled(urls, rules), "url", "left"), "url-rules")
     grouped = ruled.join(groups.withColumnRenamed("node", "url"), "url", "left")
     decided = grouped.where(F.col("verdict").isNotNull() & F.col("component").isNotNull()).groupBy("component").agg(

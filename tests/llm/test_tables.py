@@ -103,6 +103,18 @@ def test_verdicts_follow_rules_and_links(spark):
     }
 
 
+def test_verdicts_follow_links_to_addresses_that_are_no_pages(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [
+        (1, "http://other.org/1", link("http://a.example.net/es/9")), (2, "http://other.org/2", link("//b.example.net/fr/9?a=1&amp;b=2")),
+        (3, "http://other.org/a/3", link("../moved")), (4, "https://www.other.org/moved/", link("http://c.example.net/es/1")),
+        (5, "http://other.org/5", link("/elsewhere")), (6, "http://other.org/6", link("http://[broken/es/")), (7, "http://other.org/7", link("mailto:a@b.net")),
+    ]
+    rules = spark.createDataFrame(RULES, "verdict string, host string, path string")
+    found = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert sorted((r.page_id, r.verdict) for r in found) == [(i, "block" if i < 5 else "allow") for i in range(1, 8)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     rows = docs.count()
