@@ -192,7 +192,8 @@ def train_secret_model(docs: DataFrame, most_texts: int = MOST_TEXTS) -> SecretM
     any find there is no model."""
     rows = docs.where("text IS NOT NULL").count()
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = docs.where(F.col("text").isNotNull() & (place < most_texts / max(rows, 1))).select("text")
+    # All copies of a text have the same place, so one stands for them.
+    sample = docs.where(F.col("text").isNotNull() & (place < most_texts / max(rows, 1))).select("text").distinct()
     found = sample.mapInArrow(_training_sequences, "features array<long>, tags array<long>").toArrow()
     tags = np.array(found["tags"].to_pylist(), np.int64).reshape(-1, SEQUENCE)
     if not tags.any():

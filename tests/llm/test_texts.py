@@ -150,6 +150,16 @@ def test_masks_cover_secrets_inside_secrets(spark):
     assert masked == {0: "a [secret] b", 1: "a [secret] b", 2: "[secret] [secret]", 3: "[secret][secret]"}
 
 
+def test_copies_of_a_text_teach_once(spark, monkeypatch):
+    # Invented credentials.
+    sizes = []
+    monkeypatch.setattr("storelens.llm.secrets.fit_field", lambda features, tags: sizes.append(len(tags)))
+    text = "the value of token = 0123456789abcdef0123 was used by the worker again and again in this long line of plain words"
+    train_secret_model(table(spark, [text]))
+    train_secret_model(table(spark, [text] * 500))
+    assert sizes[0] == sizes[1] > 0
+
+
 def test_section_tokens_add_up(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
