@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.clustering import cluster_vectors
 from storelens.llm.decontamination import find_contamination
+from storelens.llm.exact_duplicates import find_exact_duplicates
 from storelens.llm.language import identify_languages, train_language_model
 from storelens.llm.language_model import score_against_target
 from storelens.llm.mixing import mix_sources
@@ -18,7 +20,7 @@ from storelens.llm.secrets import find_secrets, train_secret_model
 from storelens.llm.token_counts import count_section_tokens, lines
 from storelens.llm.toxicity import score_toxicity, train_toxicity
 from storelens.llm.url_filter import RULES, filter_urls
-from storelens.sources.tables import read_table
+from storelens.sources.tables import read_table, run_dir
 
 # One fold of documents is kept from training, to measure a classifier on.
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 3, 1
@@ -107,3 +109,22 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, under the standing rules."""
     rules = spark.createDataFrame(RULES, "verdict string, host string, path string")
     return filter_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts of each document, and the one kept of it."""
+    documents = os.path.join(tables_dir, "documents.parquet")
+    return find_exact_duplicates(spark, documents, run_dir(spark, "exact-duplicates")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids for each embedding. A hash of the ids picks
+    the starting vectors, so reruns agree."""
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"), order).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(components.cast("binary"), 256).alias("centroid_sha256"),
+    )
