@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from storelens.operators.joins import broadcast_if_small
 from storelens.sources.tables import materialize
 
-DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Save what a batch changed, not whole stores, and reserve no disk ahead.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+# A store's entries take about a tenth of a kilobyte each.
+ENTRIES_PER_STORE = 2_000_000
+LEAST_STORES = 8
 
 
 def normalized_text(text: Column) -> Column:
@@ -45,7 +54,7 @@ def _read_rows(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame
 
 def remember_texts(
     spark: SparkSession, documents: str, out_dir: str,
-    files_per_batch: int | None = None, digest: Callable[[Column], Column] = sha256,
+    files_per_batch: int | None = None, digest: Callable[[Column], Column] = sha256, stores: int | None = None,
 ) -> DataFrame:
     """Read what is new among the Parquet files at ``documents`` and return all
     texts known so far: ``digest``, ``place`` of the copy that stays, ``copies``.
@@ -53,11 +62,17 @@ def remember_texts(
     ``out_dir`` keeps the state and the progress, so a later run, or one after
     a stop, goes on where the last one ended. Each batch of files writes the
     entries it changed into a folder of its own, which a repeated batch replaces.
+    The entries are spread over ``stores`` state stores. Their number is fixed by
+    the first run, which takes it from the number of documents unless told; name
+    it where far more documents are still to come.
     """
     # The state store is chosen in a session of its own; the caller's is left alone.
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_BACKED_STATE)
-    files = session.readStream.schema(session.read.parquet(documents).schema)
+    present = session.read.parquet(documents)
+    stores = stores or max(LEAST_STORES, present.count() // ENTRIES_PER_STORE)
+    for name, value in (STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(stores)}).items():
+        session.conf.set(name, value)
+    files = session.readStream.schema(present.schema)
     if files_per_batch:
         files = files.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern, but not a file: this pattern fits
