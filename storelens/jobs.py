@@ -22,7 +22,7 @@ from storelens.plans import approx, changes, developers, genres, listings, minin
 from storelens.plans import catalog as cat
 from storelens.plans import reports as rep
 from storelens.sources.keyvalue import read_lines, write_key_value
-from storelens.sources.tables import read_table, run_dir, shared_dir, write_table
+from storelens.sources.tables import lasting_dir, read_table, run_dir, shared_dir, write_table
 
 LISTINGS = "app_listings"
 UPDATES = "listing_updates"
@@ -79,8 +79,7 @@ def closed_range_bins(spark, tables_dir):
 
 def latest_listing_per_app(spark, tables_dir):
     """Write the current snapshot as a table, replaced on each run."""
-    path = os.path.join(run_dir(spark, "latest_listing"), "latest_listing_per_app")
-    return write_table(latest(spark, tables_dir), path)
+    return write_table(latest(spark, tables_dir), lasting_dir(spark, tables_dir, "latest_listing_per_app"))
 
 
 def rescrape_drift(spark, tables_dir):
@@ -307,9 +306,10 @@ def start_snapshot(spark, tables_dir):
 
 
 def apply_listing_updates(spark, tables_dir):
-    """Merge the whole feed into the current snapshot, written as the catalog table."""
-    merged = changes.merge_state(start_snapshot(spark, tables_dir), updates(spark, tables_dir))
-    return write_table(merged, os.path.join(run_dir(spark, "listing_catalog"), "catalog"))
+    """Merge the feed into the lasting catalog, which starts from the current snapshot."""
+    return changes.update_catalog(
+        start_snapshot(spark, tables_dir), updates(spark, tables_dir), lasting_dir(spark, tables_dir, "listing_catalog")
+    )
 
 
 def listing_snapshot_as_of(spark, tables_dir, as_of: str = "2024-04-01 00:00:00"):
@@ -317,8 +317,10 @@ def listing_snapshot_as_of(spark, tables_dir, as_of: str = "2024-04-01 00:00:00"
 
 
 def listing_history(spark, tables_dir):
-    out = changes.listing_history(start_snapshot(spark, tables_dir), updates(spark, tables_dir))
-    return write_table(out, os.path.join(run_dir(spark, "listing_history"), "history"))
+    """Merge the feed into the lasting history of every listing."""
+    return changes.update_history(
+        start_snapshot(spark, tables_dir), updates(spark, tables_dir), lasting_dir(spark, tables_dir, "listing_history")
+    )
 
 
 def current_apps_per_genre(spark, tables_dir):

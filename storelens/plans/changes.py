@@ -18,12 +18,15 @@ separate de-duplication pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.parse import micros, normalized_op, seconds_between
 from storelens.operators.aggregate import top_n_per_group
 from storelens.operators.sequence import sequence_within_groups
+from storelens.sources.lasting import merge_into, read_lasting, table_exists
 
 VALUE_COLUMNS = ("minInstalls", "score", "price", "free", "adSupported", "genre", "title")
 STATE_COLUMNS = ("title", "genre", "minInstalls", "score", "price", "free", "adSupported")
@@ -81,6 +84,61 @@ def merge_state(start: DataFrame, events: DataFrame) -> DataFrame:
     return merged.where(F.col("__last_op") != "D").select("appId", *STATE_COLUMNS, "last_changed_at")
 
 
+def _app_states(rows: DataFrame) -> DataFrame:
+    """Per app, its last event and the last setting of each field, each with its
+    place in the order of events. Of two states of an app, the later of each
+    column is the state after both, so states merge in any order, any number of
+    times."""
+    is_delete = F.col("__op") == "D"
+    settings = [
+        F.max(F.when(
+            (F.col("__op") == "S") | is_delete | F.col(c).isNotNull(),
+            F.struct("__t", "__id", F.when(~is_delete, F.col(c)).alias("value")),
+        )).alias(c)
+        for c in STATE_COLUMNS
+    ]
+    last = F.struct("__t", "__id", F.col("__op").alias("op"), F.col("__changed_at").alias("changed_at"))
+    return rows.groupBy("appId").agg(F.max(last).alias("last"), *settings)
+
+
+def _later_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("appId").agg(*[F.max(c).alias(c) for c in ("last", *STATE_COLUMNS)])
+
+
+def _present_apps(states: DataFrame) -> DataFrame:
+    return states.where("last.op != 'D'").select(
+        "appId", *[F.col(f"{c}.value").alias(c) for c in STATE_COLUMNS],
+        F.col("last.changed_at").alias("last_changed_at"),
+    )
+
+
+def update_catalog(start: DataFrame, events: DataFrame, catalog_dir: str) -> DataFrame:
+    """Merge change events into the lasting catalog under ``catalog_dir`` and return it.
+
+    The first run creates the catalog from the ``start`` snapshot; later ones
+    need only events that are new, but events may repeat, overlap earlier runs
+    and arrive late. Each change counts once, in its place. Removed apps stay in
+    the stored table, as a late event may still refer to them. Events with an
+    unknown operation are set aside in a table of their own (``read_unknown_ops``).
+    """
+    spark = events.sparkSession
+    catalog = os.path.join(catalog_dir, "catalog")
+    unknown = events.where(normalized_op("op").isNull())
+    merge_into(unknown, os.path.join(catalog_dir, "unknown_ops"), "change_id", unique_events, parts=1)
+    rows = _as_rows(start.limit(0) if table_exists(spark, catalog) else start, events)
+    return _present_apps(merge_into(_app_states(rows), catalog, "appId", _later_states))
+
+
+def read_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The apps present in the lasting catalog."""
+    return _present_apps(read_lasting(spark, os.path.join(catalog_dir, "catalog")))
+
+
+def read_unknown_ops(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The events that ``update_catalog`` set aside; there must be some."""
+    return read_lasting(spark, os.path.join(catalog_dir, "unknown_ops"))
+
+
 def start_state(latest: DataFrame) -> DataFrame:
     """The merge's start snapshot: the state columns of each app's latest scrape."""
     return latest.select("appId", *STATE_COLUMNS)
@@ -91,32 +149,35 @@ def snapshot_as_of(start: DataFrame, events: DataFrame, as_of) -> DataFrame:
     return merge_state(start, events.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp")))
 
 
-def listing_history(start: DataFrame, events: DataFrame) -> DataFrame:
-    """Every state each listing held: one version per start row and per
-    applied insert or update; deletes close the previous version.
-
-    Field values after each event are running "last set value" scans per app
-    in which a delete resets every field; the version's end is the next
-    applied event. Both come from one ``sequence_within_groups`` pass, which
-    stays balanced when one app has a huge number of events.
-    """
-    rows = _as_rows(start, unique_events(events))
+def _touched_fields(start: DataFrame, events: DataFrame) -> DataFrame:
+    """Start rows and events in order, each field as (reset, value) where the row
+    touches it: a start row sets every field (NULLs included), a delete resets
+    all, an insert or update sets its non-NULL values."""
+    rows = _as_rows(start, events)
     is_delete = F.col("__op") == "D"
-    # Each field as (reset, value) where the row touches it: a start row sets
-    # every field (NULLs included), a delete resets all, an insert or update
-    # sets its non-NULL values. The last such pair so far gives the field.
-    touched = rows.select(
+    return rows.select(
         "appId", "__op", "__t", "__id", "__changed_at",
         *[F.when((F.col("__op") == "S") | is_delete | F.col(c).isNotNull(),
                  F.struct(is_delete.alias("reset"), F.col(c).alias("value"))).alias(c)
           for c in STATE_COLUMNS],
     )
-    seq = sequence_within_groups(
-        touched, ["appId"], ["__t", "__id"], fill_forward=list(STATE_COLUMNS),
-        next_=["__changed_at"], position_col="__pos",
+
+
+def _with_versions(touched: DataFrame) -> DataFrame:
+    """Add to each row the state it left each field in (``fill_<field>``, the last
+    setting so far) and the time of the app's next row. Both come from one
+    ``sequence_within_groups`` pass, which stays balanced when one app has a
+    huge number of events."""
+    once = touched.select("appId", "__op", "__t", "__id", "__changed_at", *STATE_COLUMNS).dropDuplicates(
+        ["appId", "__t", "__id"]
+    )
+    return sequence_within_groups(
+        once, ["appId"], ["__t", "__id"], fill_forward=list(STATE_COLUMNS), next_=["__changed_at"], position_col="__pos",
     )
-    versions = seq.where(F.col("__op") != "D")
-    return versions.select(
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("__op") != "D").select(
         "appId",
         F.when(F.col("__op") != "S", F.col("__id")).alias("change_id"),
         F.col("__changed_at").alias("valid_from"),
@@ -126,6 +187,22 @@ def listing_history(start: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def listing_history(start: DataFrame, events: DataFrame) -> DataFrame:
+    """Every state each listing held: one version per start row and per
+    applied insert or update; deletes close the previous version."""
+    return _versions(_with_versions(_touched_fields(start, events)))
+
+
+def update_history(start: DataFrame, events: DataFrame, history_dir: str) -> DataFrame:
+    """Merge change events into the lasting history at ``history_dir`` and return it.
+
+    Runs, repeats and late events work as in ``update_catalog``. New versions
+    close those they follow; a late event also corrects the versions after it.
+    """
+    start = start.limit(0) if table_exists(events.sparkSession, history_dir) else start
+    return _versions(merge_into(_touched_fields(start, events), history_dir, "appId", _with_versions))
+
+
 def rejected_updates(updates: DataFrame) -> DataFrame:
     """Events that cannot be applied, each with the first reason it fails."""
     ev = unique_events(updates)

@@ -9,6 +9,7 @@ sees them and lost executors can re-read them instead of recomputing.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -45,6 +46,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The place of a table that every run over ``tables_dir`` updates."""
+    origin = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "tables", origin, name)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the re-read table.
 
@@ -55,11 +62,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit ``pattern``, on any file system Spark can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

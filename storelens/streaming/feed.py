@@ -12,10 +12,8 @@ instead of adding to it.
 * ``hourly_change_counts`` / ``sliding_change_activity``: watermarked
   de-duplication in the state store, then per-batch window deltas; the
   report sums the deltas.
-* ``stream_listing_upserts``: a streaming per-app aggregation in update mode
-  keeps each field's latest setting (ordered by change time, then id) in
-  the state store; every micro-batch upserts the changed apps into a log,
-  and the catalog table resolves start snapshot + log.
+* ``stream_listing_upserts``: every micro-batch is merged into the lasting
+  catalog table.
 """
 
 from __future__ import annotations
@@ -25,9 +23,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.parse import instant_of, micros, normalized_op, wall_clock_of
-from storelens.plans.changes import STATE_COLUMNS
-from storelens.sources.tables import path_exists
+from storelens.functions.parse import instant_of, normalized_op, wall_clock_of
+from storelens.plans.changes import read_catalog, update_catalog
+
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The change feed as an unbounded stream of Parquet files under ``source_dir``."""
@@ -116,87 +114,18 @@ def sliding_change_activity(spark: SparkSession, source_dir: str, out_dir: str,
 # ---- catalog upserts --------------------------------------------------------
 
 
-def _field_winners(events: DataFrame) -> DataFrame:
-    """Per app: last applied op and time, and per field the latest setting
-    (``d`` true when it is a delete)."""
-    op = normalized_op(F.col("op"))
-    ev = events.select(
-        "appId", op.alias("__op"), micros("changed_at").alias("__t"), F.col("change_id").alias("__id"),
-        "changed_at", *STATE_COLUMNS,
-    ).where(F.col("__op").isNotNull())
-    order = F.struct(F.col("__t"), F.col("__id"))
-    is_delete = F.col("__op") == "D"
-    fields = [
-        F.max_by(F.struct(is_delete.alias("d"), F.col(c).alias("v")),
-                 F.when(is_delete | F.col(c).isNotNull(), order)).alias(c)
-        for c in STATE_COLUMNS
-    ]
-    return ev.groupBy("appId").agg(
-        F.max_by(F.col("__op"), order).alias("last_op"),
-        F.max("changed_at").alias("last_changed_at"),
-        *fields,
-    )
-
-
-def resolve_catalog(start: DataFrame, winners: DataFrame) -> DataFrame:
-    """The catalog from its start snapshot and per-app field winners."""
-    j = start.alias("s").join(winners.alias("w"), "appId", "full_outer")
-    has_events = F.col("w.last_op").isNotNull()
-    cols = []
-    for c in STATE_COLUMNS:
-        win = F.col(f"w.{c}")
-        cols.append(
-            F.when(win.isNotNull(), F.when(~win["d"], win["v"])).otherwise(F.col(f"s.{c}")).alias(c)
-        )
-    present = F.when(has_events, F.col("w.last_op") != "D").otherwise(F.col("s.appId_present").isNotNull())
-    return j.where(present).select("appId", *cols, F.col("w.last_changed_at").alias("last_changed_at"))
-
-
 def stream_listing_upserts(spark: SparkSession, start: DataFrame, source_dir: str, out_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Keep the catalog current from the feed read as a stream.
+    """Keep the lasting catalog under ``out_dir`` current from the feed read as a stream.
 
-    Writes three things under ``out_dir``: the start snapshot (once), the
-    upsert log (one folder per micro-batch with the apps it changed, with
-    their cumulative field winners from the state store) and the quarantine
-    of events with an unknown op. Returns the resolved catalog table, also
-    written to ``out_dir/catalog``.
+    Every micro-batch is merged into the catalog (``update_catalog``), which is
+    up to date as soon as the batch ends. Merging a batch again changes nothing,
+    so a batch repeated after a stop does no harm, and the stream itself needs no
+    state. Returns the catalog.
     """
-    start_path = os.path.join(out_dir, "start")
-    # The marker is written last, so a snapshot that broke off is written anew.
-    if not path_exists(spark, os.path.join(start_path, "_SUCCESS")):
-        start.select("appId", *STATE_COLUMNS).write.mode("overwrite").parquet(start_path)
-    log = os.path.join(out_dir, "upserts")
     feed = read_feed_stream(spark, source_dir, files_per_batch)
-
-    quarantine = feed.where(normalized_op(F.col("op")).isNull())
-    _run(
-        quarantine.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint_quarantine"))
-        .option("path", os.path.join(out_dir, "quarantine"))
-    )
     _run(
-        _field_winners(feed).writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint_upserts"))
-        .foreachBatch(lambda df, bid: _write_batch(df, log, bid))
+        feed.writeStream.option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+        .foreachBatch(lambda events, _: update_catalog(start, events, out_dir))
     )
-    catalog = read_catalog(spark, out_dir)
-    catalog.write.mode("overwrite").parquet(os.path.join(out_dir, "catalog"))
-    return spark.read.parquet(os.path.join(out_dir, "catalog"))
-
-
-def read_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Resolve the current catalog from the start snapshot and the upsert log."""
-    start = spark.read.parquet(os.path.join(out_dir, "start")).withColumn("appId_present", F.lit(True))
-    log_dir = os.path.join(out_dir, "upserts")
-    if not path_exists(spark, log_dir):
-        winners = _field_winners(spark.read.parquet(os.path.join(out_dir, "start")).limit(0)
-                                 .withColumn("op", F.lit(None).cast("string"))
-                                 .withColumn("change_id", F.lit(None).cast("bigint"))
-                                 .withColumn("changed_at", F.lit(None).cast("timestamp_ntz")))
-    else:
-        log = spark.read.parquet(log_dir)
-        latest = log.groupBy("appId").agg(F.max_by(F.struct(*[c for c in log.columns if c not in ("appId", "batch_id")]),
-                                                   F.col("batch_id")).alias("r"))
-        winners = latest.select("appId", "r.*")
-    return resolve_catalog(start, winners)
+    return read_catalog(spark, out_dir)
