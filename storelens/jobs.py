@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.aggregate import group_aggregate as grouped
-from storelens.plans import approx, changes, developers, genres, listings, mining, stats, suite
+from storelens.plans import approx, changes, developers, feed_reports, genres, listings, mining, stats, suite
 from storelens.plans import catalog as cat
 from storelens.plans import reports as rep
 from storelens.sources.keyvalue import read_lines, write_key_value
@@ -436,3 +436,21 @@ def rating_inflation(spark, tables_dir):
 
 def paid_price_by_genre(spark, tables_dir):
     return genres.paid_price_by_genre(prepared(spark, tables_dir), read_table(spark, tables_dir, GENRES))
+
+
+# ---- the feed against the catalog over time ---------------------------------
+
+def feed_scrape_audit(spark, tables_dir):
+    return feed_reports.feed_scrape_audit(raw_listings(spark, tables_dir), updates(spark, tables_dir))
+
+
+def daily_catalog_size(spark, tables_dir):
+    return feed_reports.daily_catalog_size(latest(spark, tables_dir, ["appId"]), updates(spark, tables_dir))
+
+
+def app_outages(spark, tables_dir):
+    return feed_reports.app_outages(latest(spark, tables_dir, ["appId"]), updates(spark, tables_dir))
+
+
+def catalog_diff(spark, tables_dir, since: str = "2024-04-01 00:00:00", until: str = "2024-05-01 00:00:00"):
+    return feed_reports.catalog_diff(start_snapshot(spark, tables_dir), updates(spark, tables_dir), since, until)
