@@ -2,11 +2,15 @@
 
     python -m storelens report-suite --tables /data/catalog --out /reports/2024-07-01
     python -m storelens run apps_per_genre --tables /data/catalog --out /tables/apps_per_genre
+    python -m storelens load --tables /data/2024-07 --catalog /tables/catalog
+    python -m storelens report apps_per_genre --catalog /tables/catalog --out /tables/apps_per_genre
     python -m storelens stream clean-events --source /landing/listing_updates --out /tables/clean_events
     python -m storelens list
 
-``run`` writes the job's result as Parquet to ``--out`` (or shows the first
-rows with ``--show N``); nothing is collected to the driver beyond that.
+``run`` and ``report`` write the result as Parquet to ``--out`` (or show the first
+rows with ``--show N``); nothing is collected to the driver beyond that. ``run``
+prepares the catalog from the raw tables each time; ``report`` reads the one that
+``load`` keeps.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ import argparse
 import inspect
 
 from storelens import jobs
+from storelens.plans import reports, stats
+from storelens.plans.loads import load_listings, read_prepared_catalog
 
 _HELPERS = {"raw_listings", "prepared", "latest", "updates", "start_snapshot", "read_table", "run_dir",
             "write_table", "shared_dir", "read_lines", "write_key_value", "grouped", "reduce"}
@@ -28,6 +34,14 @@ def job_names() -> list[str]:
     )
 
 
+def report_names() -> list[str]:
+    """Reports that read nothing but the prepared catalog."""
+    return sorted(
+        name for module in (reports, stats) for name, fn in vars(module).items()
+        if inspect.isfunction(fn) and fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters)[:1] == ["prepared"]
+    )
+
+
 STREAMS = {"clean-events", "hourly-changes", "sliding-activity", "catalog-upserts", "genre-counts"}
 
 
@@ -60,6 +74,14 @@ def main(argv=None) -> None:
     run.add_argument("--tables", required=True)
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=0)
+    load = sub.add_parser("load", help="add a raw export of whole months to the lasting prepared catalog")
+    load.add_argument("--tables", required=True)
+    load.add_argument("--catalog", required=True, help="folder of the lasting catalog")
+    report = sub.add_parser("report", help="run one report on the lasting prepared catalog")
+    report.add_argument("job", choices=report_names())
+    report.add_argument("--catalog", required=True)
+    report.add_argument("--out")
+    report.add_argument("--show", type=int, default=0)
     stream = sub.add_parser("stream", help="run a streaming job until the landed files are processed")
     stream.add_argument("job", choices=sorted(STREAMS))
     stream.add_argument("--source", required=True, help="folder where Parquet files land")
@@ -85,8 +107,14 @@ def main(argv=None) -> None:
 
         for name in run_report_suite(jobs.raw_listings(spark, args.tables), args.out):
             print(name)
+    elif args.command == "load":
+        load_listings(jobs.raw_listings(spark, args.tables), args.catalog).show(100, truncate=False)
     else:
-        df = getattr(jobs, args.job)(spark, args.tables)
+        if args.command == "report":
+            report = getattr(reports, args.job, None) or getattr(stats, args.job)
+            df = report(read_prepared_catalog(spark, args.catalog))
+        else:
+            df = getattr(jobs, args.job)(spark, args.tables)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         if args.show or not args.out:

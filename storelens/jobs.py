@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.aggregate import group_aggregate as grouped
-from storelens.plans import approx, changes, developers, feed_reports, genres, listings, mining, stats, suite
+from storelens.plans import approx, changes, developers, feed_reports, genres, listings, loads, mining, star_schema, stats, suite
 from storelens.plans import catalog as cat
 from storelens.plans import reports as rep
 from storelens.sources.keyvalue import read_lines, write_key_value
@@ -454,3 +454,45 @@ def app_outages(spark, tables_dir):
 
 def catalog_diff(spark, tables_dir, since: str = "2024-04-01 00:00:00", until: str = "2024-05-01 00:00:00"):
     return feed_reports.catalog_diff(start_snapshot(spark, tables_dir), updates(spark, tables_dir), since, until)
+
+
+# ---- publishers, genres and cohorts of the current snapshot -------------------
+
+def catalog_star_schema(spark, tables_dir):
+    """Load the star schema and return its fact table."""
+    columns = ["developerId", "genre", "ParseReleasedDayYear", "free", "adSupported", "minInstalls", "score"]
+    return star_schema.load_star_schema(
+        latest(spark, tables_dir, columns), read_table(spark, tables_dir, ACCOUNTS), read_table(spark, tables_dir, GENRES),
+        lasting_dir(spark, tables_dir, "star_schema"),
+    ).listings
+
+
+def repair_orphan_listings(spark, tables_dir):
+    """Match orphans to accounts and write the corrected snapshot as a table."""
+    snapshot = latest(spark, tables_dir)
+    repairs = write_table(
+        developers.repair_orphan_listings(snapshot, read_table(spark, tables_dir, ACCOUNTS)),
+        lasting_dir(spark, tables_dir, "orphan_repairs"),
+    )
+    write_table(developers.with_repaired_publishers(snapshot, repairs), lasting_dir(spark, tables_dir, "repaired_listings"))
+    return repairs
+
+
+def genre_concentration(spark, tables_dir):
+    columns = ["genre", "developerId", "minInstalls"]
+    return genres.genre_concentration(latest(spark, tables_dir, columns), read_table(spark, tables_dir, GENRES))
+
+
+def release_cohort_upkeep(spark, tables_dir):
+    return listings.release_cohort_upkeep(latest(spark, tables_dir, ["ParseReleasedDayYear", "dateUpdated"]))
+
+
+# ---- lasting prepared catalog ---------------------------------------------------
+
+def incremental_catalog_load(spark, tables_dir):
+    """Load what is new in the raw export into the lasting prepared catalog and
+    write all coded reports from it; return the log of monthly loads."""
+    place = lasting_dir(spark, tables_dir, "prepared_catalog")
+    log = loads.load_listings(raw_listings(spark, tables_dir), place)
+    suite.write_reports(loads.read_prepared_catalog(spark, place), os.path.join(place, "reports"))
+    return log

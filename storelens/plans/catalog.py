@@ -90,10 +90,11 @@ def typed_expressions() -> dict[str, Column]:
     }
 
 
-def typed_catalog(raw: DataFrame) -> DataFrame:
-    """Select the required raw columns by name and give them their types."""
+def typed_catalog(raw: DataFrame, *others: Column) -> DataFrame:
+    """Select the required raw columns by name and give them their types;
+    ``others`` are added to them."""
     require_columns(raw)
-    return raw.select(*[e.alias(n) for n, e in typed_expressions().items()])
+    return raw.select(*[e.alias(n) for n, e in typed_expressions().items()], *others)
 
 
 def _complete(df: DataFrame) -> Column:

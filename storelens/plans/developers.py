@@ -8,12 +8,13 @@ that owns a large share of the catalog never skews it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.parse import first_digits
 from storelens.functions.text import mail_domain, normalize_ws_lower, url_host
 from storelens.operators.graph import connected_components
+from storelens.operators.joins import broadcast_if_small
 from storelens.sources.tables import materialize
 
 
@@ -37,6 +38,12 @@ def developer_portfolio(latest: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def unknown_publishers(listings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The publisher ids, trimmed, that name no account (``publisher``)."""
+    known = _account_key(accounts).select(F.col("__key").alias("publisher"))
+    return listings.select(F.trim("developerId").alias("publisher")).distinct().join(known, "publisher", "left_anti")
+
+
 def orphan_listings(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct (appId, developerId) pairs naming no known account.
 
@@ -45,10 +52,47 @@ def orphan_listings(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     never forms a hot join partition; the few orphan keys then select their
     listing pairs with a semi-join that AQE can broadcast.
     """
-    keyed = raw.select("appId", "developerId", F.trim(F.col("developerId")).alias("__key"))
-    known = _account_key(accounts).select("__key")
-    orphan_keys = keyed.select("__key").distinct().join(known, "__key", "left_anti")
-    return keyed.join(orphan_keys, "__key", "left_semi").select("appId", "developerId").distinct()
+    keyed = raw.select("appId", "developerId", F.trim("developerId").alias("publisher"))
+    orphans = keyed.join(unknown_publishers(raw, accounts), "publisher", "left_semi")
+    return orphans.select("appId", "developerId").distinct()
+
+
+def _host_and_name(website: str, developer: str) -> list[Column]:
+    name = normalize_ws_lower(F.col(developer))
+    return [url_host(F.col(website)).alias("host"), F.when(name != "", name).alias("name")]
+
+
+def repair_orphan_listings(latest: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each orphan of the snapshot ``latest``, the account with the same
+    website host and publisher name.
+
+    ``candidates`` counts the accounts that match; ``developer_id`` is the
+    account if there is exactly one, else NULL.
+    """
+    orphans = latest.select("appId", "developerId", F.trim("developerId").alias("publisher"),
+                            *_host_and_name("developerWebsite", "developer"))
+    orphans = orphans.join(unknown_publishers(latest, accounts), "publisher", "left_semi")
+    matches = accounts.select("developer_id", *_host_and_name("website", "developer")).groupBy("host", "name").agg(
+        F.count(F.lit(1)).alias("candidates"), F.min("developer_id").alias("developer_id")
+    )
+    return orphans.join(matches, ["host", "name"], "left").select(
+        "appId", "developerId", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("developer_id")).cast("bigint").alias("developer_id"),
+    )
+
+
+def with_repaired_publishers(latest: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The snapshot with the publisher id of each repaired orphan corrected."""
+    found = repairs.where("developer_id IS NOT NULL").select("appId", F.col("developer_id").cast("string").alias("__found"))
+    corrected = latest.join(broadcast_if_small(found), "appId", "left")
+    return corrected.withColumn("developerId", F.coalesce("__found", "developerId")).select(*latest.columns)
+
+
+def app_publishers(latest: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each app's publisher id as written, with the account's name and country."""
+    known = _account_key(accounts).select("__key", "developer", "country")
+    listed = latest.select("appId", "developerId", F.trim("developerId").alias("__key"))
+    return listed.join(broadcast_if_small(known), "__key", "left").drop("__key")
 
 
 def country_developer_summary(portfolio: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.parse import first_digits
 from storelens.functions.text import letter_words, strip_ws
 from storelens.operators.aggregate import top_n_per_group
 from storelens.operators.joins import broadcast_if_small
@@ -110,3 +111,23 @@ def paid_price_by_genre(prepared: DataFrame, genres: DataFrame) -> DataFrame:
         (F.sum("price_total") / F.sum("apps")).alias("avg_price"),
     )
     return per_genre
+
+
+def genre_concentration(latest: DataFrame, genres: DataFrame) -> DataFrame:
+    """How few publishers hold a genre's installs: their number, the leader's
+    share and the Herfindahl index (the sum of squared shares).
+
+    Listings shrink to one row per genre and publisher before genres are
+    mapped. Genres outside the catalog are left out; a genre without installs
+    has no shares.
+    """
+    installs = F.coalesce(first_digits("minInstalls", "bigint"), F.lit(0))
+    held = latest.groupBy("genre", F.trim("developerId").alias("publisher")).agg(F.sum(installs).alias("held"))
+    mapped = with_canonical_genre(held, genres).where("canon_genre IS NOT NULL")
+    held = mapped.groupBy(F.col("canon_genre").alias("genre"), "publisher").agg(F.sum("held").alias("held"))
+    total = F.sum("held")
+    share = F.when(total > 0, total.cast("double"))
+    return held.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("publishers"), total.alias("installs"), (F.max("held") / share).alias("top_share"),
+        (F.sum(F.col("held").cast("double") * F.col("held")) / (share * share)).alias("herfindahl"),
+    )

@@ -535,3 +535,67 @@ GROUP BY genre HAVING avg(change) > 0
 """
 
 REPORT_SQL["rating_inflation"] = RATING_INFLATION_SQL
+
+# ---- star schema, orphans, concentration, upkeep ------------------------------
+
+
+def _flag(c: str) -> str:
+    return (f"CASE WHEN lower(trim({c})) IN ('t', 'true', 'y', 'yes', '1') THEN true "
+            f"WHEN lower(trim({c})) IN ('f', 'false', 'n', 'no', '0') THEN false END")
+
+
+CATALOG_STAR_SCHEMA_SQL = "WITH latest AS (" + LATEST_LISTING_SQL + "), lookup AS (" + GENRE_LOOKUP_SQL + r""")
+SELECT t.appId, COALESCE(a.developer_id, -1) AS developer_id, COALESCE(l.genre_id, -1) AS genre_id,
+       """ + _released("t.ParseReleasedDayYear") + " AS released, " + _flag("t.free") + " AS is_free, " + _flag("t.adSupported") + r""" AS ad_supported,
+       TRY_CAST(COALESCE(regexp_extract(t.minInstalls, '[0-9]+', 0), '0') AS BIGINT) AS installs,
+       CASE WHEN regexp_matches(t.score, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+            THEN TRY_CAST(regexp_replace(t.score, '^\s+|\s+$', '', 'g') AS FLOAT) END AS score
+FROM latest t
+LEFT JOIN developer_accounts a ON trim(t.developerId) = CAST(a.developer_id AS VARCHAR)
+LEFT JOIN lookup l ON lower(trim(t.genre)) = l.k
+"""
+
+
+def _host(c: str) -> str:
+    return f"NULLIF(lower(regexp_extract({c}, '://([^/:]*)', 1)), '')"
+
+
+REPAIR_ORPHAN_LISTINGS_SQL = _over_latest(r"""
+SELECT o.appId, o.developerId, count(a.developer_id) AS candidates,
+       CASE WHEN count(a.developer_id) = 1 THEN min(a.developer_id) END AS developer_id
+FROM (SELECT * FROM latest WHERE trim(developerId) NOT IN (SELECT CAST(developer_id AS VARCHAR) FROM developer_accounts)) o
+LEFT JOIN developer_accounts a ON """ + _host("o.developerWebsite") + " = " + _host("a.website")
+    + " AND NULLIF(" + _normalized("o.developer") + ", '') = " + _normalized("a.developer") + r"""
+GROUP BY o.appId, o.developerId
+""")
+
+GENRE_CONCENTRATION_SQL = "WITH latest AS (" + LATEST_LISTING_SQL + "), lookup AS (" + GENRE_LOOKUP_SQL + r"""),
+held AS (
+  SELECT l.genre, trim(t.developerId) AS publisher,
+         sum(COALESCE(TRY_CAST(regexp_extract(t.minInstalls, '[0-9]+', 0) AS BIGINT), 0)) AS held
+  FROM latest t JOIN lookup l ON lower(trim(t.genre)) = l.k GROUP BY ALL)
+SELECT h.genre, count(*) AS publishers, CAST(any_value(t.total) AS BIGINT) AS installs,
+       max(CASE WHEN t.total > 0 THEN h.held / t.total END) AS top_share,
+       sum(CASE WHEN t.total > 0 THEN (h.held / t.total) ** 2 END) AS herfindahl
+FROM held h JOIN (SELECT genre, sum(held) AS total FROM held GROUP BY genre) t USING (genre)
+GROUP BY h.genre
+"""
+
+RELEASE_COHORT_UPKEEP_SQL = _over_latest(r"""
+, apps AS (
+  SELECT CAST(year(released) AS INTEGER) AS cohort, CAST(year(updated) - year(released) AS INTEGER) AS years
+  FROM (SELECT """ + _released("ParseReleasedDayYear") + " AS released, " + _released("dateUpdated") + r""" AS updated FROM latest)
+  WHERE updated >= released)
+SELECT c.cohort, c.years_after, count(*) AS apps, count_if(a.years >= c.years_after) AS still_updated,
+       count_if(a.years >= c.years_after) / count(*) AS share
+FROM (SELECT cohort, CAST(unnest(range(max(years) + 1)) AS INTEGER) AS years_after FROM apps GROUP BY cohort) c
+JOIN apps a USING (cohort)
+GROUP BY c.cohort, c.years_after
+""")
+
+REPORT_SQL.update({
+    "catalog_star_schema": CATALOG_STAR_SCHEMA_SQL,
+    "repair_orphan_listings": REPAIR_ORPHAN_LISTINGS_SQL,
+    "genre_concentration": GENRE_CONCENTRATION_SQL,
+    "release_cohort_upkeep": RELEASE_COHORT_UPKEEP_SQL,
+})

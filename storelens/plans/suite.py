@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from storelens.plans.catalog import prepare_catalog
 from storelens.plans.reports import CODED_REPORTS
 from storelens.sources.keyvalue import write_key_value
+from storelens.sources.tables import write_table
 
 
 class ReportFailures(RuntimeError):
@@ -27,12 +28,14 @@ class ReportFailures(RuntimeError):
 
 
 def run_report_suite(raw: DataFrame, out_dir: str, parallelism: int = 4) -> list[str]:
-    """Write every coded report under ``out_dir``; return the report folder names."""
-    spark = raw.sparkSession
-    prepared_path = os.path.join(out_dir, "_prepared_catalog")
-    prepare_catalog(raw).write.mode("overwrite").parquet(prepared_path)
-    prepared = spark.read.parquet(prepared_path)
+    """Prepare the raw export and write every coded report; return the report folder names."""
+    prepared = write_table(prepare_catalog(raw), os.path.join(out_dir, "_prepared_catalog"))
+    return write_reports(prepared, out_dir, parallelism)
 
+
+def write_reports(prepared: DataFrame, out_dir: str, parallelism: int = 4) -> list[str]:
+    """Write every coded report on a saved catalog under ``out_dir``; return the
+    report folder names."""
     def write_one(item):
         name, report = item
         try:

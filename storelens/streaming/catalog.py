@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.plans.catalog import TYPED_COLUMNS, drop_incomplete, typed_catalog
+from storelens.plans.catalog import FLOAT_COLUMNS, TYPED_COLUMNS, drop_incomplete, typed_catalog
 from storelens.sources.keyvalue import write_key_value
 
 
@@ -35,8 +35,10 @@ def stream_genre_counts(spark: SparkSession, source_dir: str, out_dir: str,
     deltas = os.path.join(out_dir, "deltas")
     report_table = os.path.join(out_dir, "report")
     rows = drop_incomplete(typed_catalog(read_export_stream(spark, source_dir, files_per_batch)))
-    # The state keeps a digest of each row, not the row.
-    whole = F.to_json(F.struct(*TYPED_COLUMNS), {"ignoreNullFields": "false"})
+    # The state keeps a digest of each row, not the row. Adding 0 makes -0 and 0
+    # one value, as they are to ``distinct``.
+    plain = [(F.col(c) + F.lit(0).cast("float")).alias(c) if c in FLOAT_COLUMNS else F.col(c) for c in TYPED_COLUMNS]
+    whole = F.to_json(F.struct(*plain), {"ignoreNullFields": "false"})
     distinct_rows = rows.select("genre", F.sha2(whole, 256).alias("digest")).dropDuplicates(["digest"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -12,6 +12,7 @@ instead of adding to it.
 * ``hourly_change_counts`` / ``sliding_change_activity``: watermarked
   de-duplication in the state store, then per-batch window deltas; the
   report sums the deltas.
+* ``publisher_change_stream``: the same landing, with each app's publisher.
 * ``stream_listing_upserts``: every micro-batch is merged into the lasting
   catalog table.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.parse import instant_of, normalized_op, wall_clock_of
 from storelens.plans.changes import read_catalog, update_catalog
+from storelens.sources.tables import matching_paths
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -129,3 +131,30 @@ def stream_listing_upserts(spark: SparkSession, start: DataFrame, source_dir: st
         .foreachBatch(lambda events, _: update_catalog(start, events, out_dir))
     )
     return read_catalog(spark, out_dir)
+
+
+# ---- enrichment ---------------------------------------------------------------
+
+
+def publisher_change_stream(spark: SparkSession, publishers: DataFrame, source_dir: str, out_dir: str,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Append each distinct change event once, with its app's publisher, to a table.
+
+    ``publishers`` has one row per ``appId``. It is saved when the stream first
+    starts and read from there on, so a restarted run enriches as the stopped
+    one did. Events of apps it lacks keep NULLs. Repeats are recognized at any
+    distance in time; the file sink's log keeps a restart from adding rows twice.
+    """
+    saved = os.path.join(out_dir, "publishers")
+    if not matching_paths(spark, os.path.join(saved, "_SUCCESS")):
+        publishers.write.mode("overwrite").parquet(saved)
+    events = read_feed_stream(spark, source_dir, files_per_batch).dropDuplicates(["change_id"])
+    enriched = events.join(spark.read.parquet(saved), "appId", "left").select(
+        *events.columns, *[c for c in publishers.columns if c != "appId"]
+    )
+    _run(
+        enriched.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+        .option("path", os.path.join(out_dir, "events"))
+    )
+    return spark.read.parquet(os.path.join(out_dir, "events"))
