@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,15 +70,22 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or []]
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used where a plan reuses an intermediate result or iterates: the result is
     computed a single time, later stages start from files every executor can
     read, and a lost executor costs a re-read instead of a recomputation.
+    ``free_shuffles`` removes the shuffle files behind ``df`` as soon as the table
+    is written; ask for it where they are large and ``df`` isn't used again.
     """
-    path = run_dir(df.sparkSession, name)
-    return write_table(df, path)
+    spark = df.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+    try:
+        return write_table(df, run_dir(spark, name))
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
 def materialize_round(df: DataFrame, name: str, previous: str | None = None) -> tuple[DataFrame, str]:
