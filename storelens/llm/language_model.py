@@ -5,15 +5,22 @@ are bigram models with the same words and the same smoothing, so their losses
 on a token can be compared. The mean difference tells how much more a text
 resembles the target than the corpus at large (Moore and Lewis, 2010).
 
-Every word of the corpus counts. The models are tables of word pairs that grow
-with it, so they stay distributed and are joined to the pairs of each text. A
-text's own pairs are taken off the counts first: it would otherwise be judged
-by what the models learnt from itself.
+A text is always judged by models that never saw it: all its own counts are
+taken off first. The chance of word ``w`` after word ``b`` is then
+
+    (count(b, w) + S * p(w)) / (count(b) + S),    p(w) = (count(w) + 1/2) / (tokens + words / 2).
+
+Its loss splits into a part that needs only counts of single words and
+``-log(1 + count(b, w) / (S * p(w)))``, which is 0 for a pair that no other text
+has. Most pairs are like that, so only pairs found in several texts are kept.
+Every word and pair counts; the tables of both grow with the corpus, stay
+distributed and are joined to the words and pairs of each text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,60 +33,107 @@ from storelens.sources.tables import materialize
 
 # Weight of the single-word frequencies in a bigram's, in words.
 SMOOTHING = 50.0
+MODELS = ("target", "everything")
+
+
+class Counts(NamedTuple):
+    """Distinct keys of each text: the text's number, the key, how often it
+    occurs there, the place of its first token, and for each token its entry."""
+
+    text: np.ndarray
+    key: np.ndarray
+    n: np.ndarray
+    first: np.ndarray
+    entry: np.ndarray
 
 
-def _before(words: Words) -> np.ndarray:
-    """The word before each one; 0 at the start of a text."""
+def _count(keys: np.ndarray, text: np.ndarray) -> Counts:
+    order = np.lexsort((keys, text))
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[order][1:] != keys[order][:-1]) | (text[order][1:] != text[order][:-1])
+    begins = np.flatnonzero(new)
+    entry = np.empty(len(keys), np.int64)
+    entry[order] = np.cumsum(new) - 1
+    first = order[begins]
+    return Counts(text[first], keys[first], np.diff(np.append(begins, len(keys))), first, entry)
+
+
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the number of its text and the word before, 0 at a text's start."""
     before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]])[: len(words.hashes)]
     starts = words.bounds[:-1]
     before[starts[starts < len(before)]] = 0
-    return before
+    return np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)), before
 
 
-def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word and the one before, and the words before."""
-    before = _before(words)
-    return mix(before + np.uint64(1)) * np.uint64(3) + words.hashes, before
+def _pairs(words: Words, before: np.ndarray) -> np.ndarray:
+    return mix(before + np.uint64(1)) * np.uint64(3) + words.hashes
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each pair occurs in all texts and in chosen ones."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Words]]:
     for batch in batches:
-        target = batch.column(1).to_numpy(zero_copy_only=False)
-        for first, end, words in word_pieces(batch.column(0), lower=True, gaps=NOT_LETTER):
-            pairs, before = _pairs(words)
-            found, place, which = np.unique(pairs, return_index=True, return_inverse=True)
-            chosen = np.repeat(target[first:end], np.diff(words.bounds))
-            columns = [found.view(np.int64), before[place].view(np.int64), words.hashes[place].view(np.int64)]
-            counts = [np.bincount(which, minlength=len(found)), np.bincount(which[chosen], minlength=len(found))]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns + counts], ["pair", "before", "word", "everything", "target"])
+        rows, chosen = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "chosen"))
+        for first, end, words in word_pieces(batch.column("text"), lower=True, gaps=NOT_LETTER):
+            yield rows[first:end], chosen[first:end], words
+
+
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()]
+    return pa.RecordBatch.from_arrays(arrays, list(columns))
+
+
+def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each text, with how often they occur and precede another."""
+    for rows, chosen, words in _pieces(batches):
+        text, before = _tokens(words)
+        both = _count(np.concatenate([words.hashes, before]), np.concatenate([text, text]))
+        as_word = np.bincount(both.entry[: len(text)], minlength=len(both.key))
+        yield _batch(
+            row=rows[both.text], chosen=chosen[both.text], word=both.key, as_word=as_word, as_before=both.n - as_word,
+            length=np.diff(words.bounds)[both.text],
+        )
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs, and precedes another, in all texts and in chosen ones."""
+    for _, chosen, words in _pieces(batches):
+        text, before = _tokens(words)
+        found, which = np.unique(np.concatenate([words.hashes, before]), return_inverse=True)
+        as_word, as_before = which[: len(text)], which[len(text) :]
+        counts = [np.bincount(x, minlength=len(found)) for x in (as_word, as_before, as_word[chosen[text]], as_before[chosen[text]])]
+        yield _batch(word=found, **dict(zip(("everything_word", "everything_before", "target_word", "target_before"), counts)))
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair occurs in all texts and in chosen ones, and in how many texts."""
+    for _, chosen, words in _pieces(batches):
+        text, before = _tokens(words)
+        own = _count(_pairs(words, before), text)
+        found, first, which = np.unique(own.key, return_index=True, return_inverse=True)
+        everything = np.bincount(which, own.n, len(found)).astype(np.int64)
+        target = np.bincount(which, own.n * chosen[own.text], len(found)).astype(np.int64)
+        yield _batch(pair=found, word=words.hashes[own.first[first]], everything=everything, target=target,
+                     texts=np.bincount(which, minlength=len(found)))
 
 
 def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of each row's text; a text without any has one NULL."""
-    for batch in batches:
-        for first, end, words in word_pieces(batch.column(1), lower=True, gaps=NOT_LETTER):
-            pairs, _ = _pairs(words)
-            text = np.repeat(np.arange(end - first), np.diff(words.bounds))
-            order = np.lexsort((pairs, text))
-            pairs, text = pairs[order], text[order]
-            new = np.ones(len(pairs), bool)
-            new[1:] = (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])
-            begins = np.flatnonzero(new)
-            empty = np.flatnonzero(np.diff(words.bounds) == 0)
-            rows = first + np.concatenate([text[begins], empty])
-            counts = np.concatenate([np.diff(np.append(begins, len(pairs))), np.zeros(len(empty), np.int64)])
-            found = np.concatenate([pairs[begins].view(np.int64), np.zeros(len(empty), np.int64)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), batch.column(2).take(pa.array(rows)), pa.array(found, mask=counts == 0), pa.array(counts)],
-                ["row", "chosen", "pair", "n"],
-            )
-
-
-def _loss(model: str, own: Column, words: int, total: int) -> Column:
-    """The loss of a pair's second word after its first, without ``own`` occurrences."""
-    single = (F.col(f"{model}_word") - own + 0.5) / (total + 0.5 * words)
-    return -F.log((F.col(model) - own + SMOOTHING * single) / (F.col(f"{model}_before") - own + SMOOTHING))
+    """The distinct pairs of each text, with how often each and its second word occur."""
+    for rows, chosen, words in _pieces(batches):
+        text, before = _tokens(words)
+        own, single = _count(_pairs(words, before), text), _count(words.hashes, text)
+        yield _batch(row=rows[own.text], chosen=chosen[own.text], pair=own.key, n=own.n,
+                     as_word=single.n[single.entry[own.first]], length=np.diff(words.bounds)[own.text])
+
+
+def _own(model: str, count: str) -> Column:
+    """What the text itself gave to a model's count."""
+    return F.col(count) if model == "everything" else F.when(F.col("chosen"), F.col(count)).otherwise(0)
+
+
+def _single(model: str, words: int, tokens: int) -> Column:
+    """``S * p(w)`` without the text."""
+    share = (F.col(f"{model}_word") - _own(model, "as_word") + 0.5) / (tokens - _own(model, "length") + 0.5 * words)
+    return SMOOTHING * share
 
 
 def score_against_target(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -91,29 +145,48 @@ def score_against_target(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
     A NULL text, or one without a word, has no tokens and NULL losses. With no
     target text, the target model gives all words the same chance. Repeated
-    rows count as often as they occur.
+    rows are texts of their own and each other's neighbours. Other columns are
+    ignored, and an empty table gives no rows.
     """
     chosen = targets.select(F.col("doc_id").alias("__target")).where("__target IS NOT NULL").distinct()
     marked = docs.join(broadcast_if_small(chosen), F.col("doc_id") == F.col("__target"), "left").select(
-        "doc_id", docs["text"].cast("string").alias("text"), F.col("__target").isNotNull().alias("chosen")
+        F.monotonically_increasing_id().alias("row"), "doc_id", docs["text"].cast("string").alias("text"),
+        F.col("__target").isNotNull().alias("chosen"),
+    )
+    # Written once, so that every pass over the texts sees the same row numbers.
+    texts = materialize(marked, "marked-texts", free_shuffles=True)
+    inputs = texts.select("row", "chosen", "text")
+
+    word_counts = ("everything_word", "everything_before", "target_word", "target_before")
+    counted = inputs.mapInArrow(_word_counts, "word long, " + ", ".join(f"{c} long" for c in word_counts))
+    words = materialize(counted.groupBy("word").agg(*(F.sum(c).alias(c) for c in word_counts)), "word-counts", free_shuffles=True)
+    size = words.agg(F.count_if(F.col("everything_word") > 0), *(F.coalesce(F.sum(f"{m}_word"), F.lit(0)).alias(m) for m in MODELS)).first()
+
+    pairs = inputs.mapInArrow(_pair_counts, "pair long, word long, everything long, target long, texts long").groupBy("pair", "word").agg(
+        *(F.sum(c).alias(c) for c in (*MODELS, "texts"))
+    )
+    shared = pairs.where("texts > 1").drop("texts").join(words.select("word", "everything_word", "target_word"), "word").drop("word")
+    shared = materialize(shared, "shared-pairs", free_shuffles=True)
+
+    found = inputs.mapInArrow(_text_pairs, "row long, chosen boolean, pair long, n long, as_word long, length long").join(shared, "pair")
+    gains = materialize(
+        found.groupBy("row").agg(*(
+            F.sum(F.col("n") * F.log(1 + (F.col(m) - _own(m, "n")) / _single(m, size[0], size[m]))).alias(f"{m}_gain") for m in MODELS
+        )),
+        "losses-of-pairs", free_shuffles=True,
+    )
+    known = inputs.mapInArrow(_text_words, "row long, chosen boolean, word long, as_word long, as_before long, length long").join(words, "word")
+    losses = materialize(
+        known.groupBy("row").agg(F.sum("as_word").alias("n_tokens"), *(
+            F.sum(
+                F.col("as_before") * F.log(F.col(f"{m}_before") - _own(m, "as_before") + SMOOTHING)
+                - F.when(F.col("as_word") > 0, F.col("as_word") * F.log(_single(m, size[0], size[m]))).otherwise(0)
+            ).alias(f"{m}_loss") for m in MODELS
+        )),
+        "losses-of-words", free_shuffles=True,
     )
-    sums = [F.sum(name).alias(name) for name in ("everything", "target")]
-    counted = marked.select("text", "chosen").mapInArrow(_count_pairs, "pair long, before long, word long, everything long, target long")
-    pairs = materialize(counted.groupBy("pair", "before", "word").agg(*sums), "word-pairs")
-    sides = {
-        side: pairs.groupBy(side).agg(*(F.sum(name).alias(f"{name}_{side}") for name in ("everything", "target"))) for side in ("before", "word")
-    }
-    size = sides["word"].agg(F.count("*").alias("words"), F.sum("everything_word").alias("everything"), F.sum("target_word").alias("target")).first()
-    model = pairs.join(sides["word"], "word").join(sides["before"], "before").drop("word", "before")
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = marked.select(F.struct(F.monotonically_increasing_id().alias("place"), "doc_id").alias("row"), "text", "chosen")
-    found = rows.mapInArrow(_text_pairs, f"row struct<place:long,doc_id:{kind}>, chosen boolean, pair long, n long").join(model, "pair", "left")
-    losses = {
-        "target_loss": _loss("target", F.when(F.col("chosen"), F.col("n")).otherwise(0), size["words"], size["target"] or 0),
-        "background_loss": _loss("everything", F.col("n"), size["words"], size["everything"] or 0),
-    }
-    scored = found.groupBy("row").agg(
-        F.sum("n").alias("n_tokens"), *((F.sum(F.col("n") * loss) / F.nullif(F.sum("n"), F.lit(0))).alias(name) for name, loss in losses.items())
+    mean = {m: (F.col(f"{m}_loss") - F.coalesce(f"{m}_gain", F.lit(0.0))) / F.col("n_tokens") for m in MODELS}
+    return texts.select("row", "doc_id").join(losses, "row", "left").join(gains, "row", "left").select(
+        "doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), mean["target"].alias("target_loss"),
+        mean["everything"].alias("background_loss"), (mean["target"] - mean["everything"]).alias("difference"),
     )
-    return scored.select("row.doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference"))
