@@ -20,6 +20,7 @@ distributed and are joined to the words and pairs of each text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,9 @@ from storelens.sources.tables import materialize
 # Weight of the single-word frequencies in a bigram's, in words.
 SMOOTHING = 50.0
 MODELS = ("target", "everything")
+# Pairs are handled in so many shares, one after another: each needs another pass
+# over the texts, but only its share of the disk.
+SHARES = 3
 
 
 class Counts(NamedTuple):
@@ -66,8 +70,12 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)), before
 
 
-def _pairs(words: Words, before: np.ndarray) -> np.ndarray:
-    return mix(before + np.uint64(1)) * np.uint64(3) + words.hashes
+def _pairs(words: Words, share: int) -> tuple[np.ndarray, Counts]:
+    """The tokens whose pairs belong to a share of all pairs, and these pairs of each text."""
+    text, before = _tokens(words)
+    pairs = mix(before + np.uint64(1)) * np.uint64(3) + words.hashes
+    tokens = np.flatnonzero(mix(pairs) % np.uint64(SHARES) == share)
+    return tokens, _count(pairs[tokens], text[tokens])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Words]]:
@@ -104,25 +112,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(word=found, **dict(zip(("everything_word", "everything_before", "target_word", "target_before"), counts)))
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pair_counts(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
     """How often each pair occurs in all texts and in chosen ones, and in how many texts."""
     for _, chosen, words in _pieces(batches):
-        text, before = _tokens(words)
-        own = _count(_pairs(words, before), text)
+        tokens, own = _pairs(words, share)
         found, first, which = np.unique(own.key, return_index=True, return_inverse=True)
         everything = np.bincount(which, own.n, len(found)).astype(np.int64)
         target = np.bincount(which, own.n * chosen[own.text], len(found)).astype(np.int64)
-        yield _batch(pair=found, word=words.hashes[own.first[first]], everything=everything, target=target,
+        yield _batch(pair=found, word=words.hashes[tokens[own.first[first]]], everything=everything, target=target,
                      texts=np.bincount(which, minlength=len(found)))
 
 
-def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _text_pairs(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
     """The distinct pairs of each text, with how often each and its second word occur."""
     for rows, chosen, words in _pieces(batches):
-        text, before = _tokens(words)
-        own, single = _count(_pairs(words, before), text), _count(words.hashes, text)
+        tokens, own = _pairs(words, share)
+        single = _count(words.hashes, _tokens(words)[0])
         yield _batch(row=rows[own.text], chosen=chosen[own.text], pair=own.key, n=own.n,
-                     as_word=single.n[single.entry[own.first]], length=np.diff(words.bounds)[own.text])
+                     as_word=single.n[single.entry[tokens[own.first]]], length=np.diff(words.bounds)[own.text])
 
 
 def _own(model: str, count: str) -> Column:
@@ -162,19 +169,23 @@ def score_against_target(docs: DataFrame, targets: DataFrame) -> DataFrame:
     words = materialize(counted.groupBy("word").agg(*(F.sum(c).alias(c) for c in word_counts)), "word-counts", free_shuffles=True)
     size = words.agg(F.count_if(F.col("everything_word") > 0), *(F.coalesce(F.sum(f"{m}_word"), F.lit(0)).alias(m) for m in MODELS)).first()
 
-    pairs = inputs.mapInArrow(_pair_counts, "pair long, word long, everything long, target long, texts long").groupBy("pair", "word").agg(
-        *(F.sum(c).alias(c) for c in (*MODELS, "texts"))
-    )
-    shared = pairs.where("texts > 1").drop("texts").join(words.select("word", "everything_word", "target_word"), "word").drop("word")
-    shared = materialize(shared, "shared-pairs", free_shuffles=True)
-
-    found = inputs.mapInArrow(_text_pairs, "row long, chosen boolean, pair long, n long, as_word long, length long").join(shared, "pair")
-    gains = materialize(
-        found.groupBy("row").agg(*(
+    def gains_of(share: int) -> DataFrame:
+        """What pairs found in several texts take off each text's loss."""
+        pairs = inputs.mapInArrow(
+            partial(_pair_counts, share=share), "pair long, word long, everything long, target long, texts long"
+        ).groupBy("pair", "word").agg(*(F.sum(c).alias(c) for c in (*MODELS, "texts")))
+        shared = pairs.where("texts > 1").drop("texts").join(words.select("word", "everything_word", "target_word"), "word")
+        shared = materialize(shared.drop("word"), "shared-pairs", free_shuffles=True)
+        found = inputs.mapInArrow(
+            partial(_text_pairs, share=share), "row long, chosen boolean, pair long, n long, as_word long, length long"
+        ).join(shared, "pair")
+        gains = found.groupBy("row").agg(*(
             F.sum(F.col("n") * F.log(1 + (F.col(m) - _own(m, "n")) / _single(m, size[0], size[m]))).alias(f"{m}_gain") for m in MODELS
-        )),
-        "losses-of-pairs", free_shuffles=True,
-    )
+        ))
+        return materialize(gains, "losses-of-pairs", free_shuffles=True)
+
+    gains = reduce(DataFrame.unionByName, [gains_of(share) for share in range(SHARES)])
+    gains = gains.groupBy("row").agg(*(F.sum(f"{m}_gain").alias(f"{m}_gain") for m in MODELS))
     known = inputs.mapInArrow(_text_words, "row long, chosen boolean, word long, as_word long, as_before long, length long").join(words, "word")
     losses = materialize(
         known.groupBy("row").agg(F.sum("as_word").alias("n_tokens"), *(
