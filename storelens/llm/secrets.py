@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ WORD_BUCKETS = 512
 OUTSIDE, BEGIN, INSIDE = range(3)
 # Added to the scores of both secret tags: a missed secret costs more than a false one.
 LEANING = 2.5
+# Texts are masked in pieces of about this size.
+MASKED_BYTES = 500_000
 MASK = "[secret]"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -297,16 +300,27 @@ def _united(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _masked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    # From the end, so that places before stay right.
+    for start, end in reversed(_united(spans)):
+        text = text[:start] + MASK + text[end:]
+    return text
+
+
 def _mask(batches: Iterator[pa.RecordBatch], model: SecretModel | None) -> Iterator[pa.RecordBatch]:
+    """Each piece leaves as soon as it is masked; only texts with a secret become Python strings."""
     for batch in batches:
         at = batch.schema.get_field_index("text")
-        texts = batch.column(at).to_pylist()
-        for first, _, data, bounds in text_pieces(batch.column(at)):
-            for row, spans in enumerate(find_spans(data, bounds, model), first):
-                # From the end, so that places before stay right.
-                for start, end in reversed(_united(spans)):
-                    texts[row] = texts[row][:start] + MASK + texts[row][end:]
-        yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+        for first, end, data, bounds in text_pieces(batch.column(at), MASKED_BYTES):
+            piece = batch.slice(first, end - first)
+            texts = piece.column(at)
+            found = {row: spans for row, spans in enumerate(find_spans(data, bounds, model)) if spans}
+            if found:
+                changed = np.zeros(len(texts), bool)
+                changed[list(found)] = True
+                masked = pa.array([_masked(texts[row].as_py(), spans) for row, spans in found.items()], texts.type)
+                texts = pc.replace_with_mask(texts, pa.array(changed), masked)
+            yield piece.set_column(at, batch.schema.field(at), texts)
 
 
 def mask_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:

@@ -48,6 +48,8 @@ DECAY = 0.7
 # Added to the words of a text when shares are taken: short texts prove less.
 SHARE_WORDS = 32
 THRESHOLD = 0.7
+# Texts are scored in pieces of about this size: a word's triples take far more room than its letters.
+SCORED_BYTES = 500_000
 
 # No letter, a to z, and classes that the letters of other scripts fall into.
 SYMBOLS = 64
@@ -397,7 +399,7 @@ def _probability(machine: Machine, evidence: np.ndarray) -> np.ndarray:
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, end, data, bounds in text_pieces(batch.column(1)):
+        for first, end, data, bounds in text_pieces(batch.column(1), SCORED_BYTES):
             scores = np.zeros(end - first)
             if model is not None:
                 worst, whole = np.zeros((2, end - first))
