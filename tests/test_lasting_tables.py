@@ -68,7 +68,7 @@ def test_only_changed_parts_are_replaced(spark, start):
     assert len(before - set(files_of(catalog))) == 1
 
 
-@pytest.mark.parametrize("stop_at", [1, 2, 3, 4, 5])
+@pytest.mark.parametrize("stop_at", [1, 2, 3, 4])  # every write that the two runs make
 def test_a_stopped_run_is_made_good_by_the_next(spark, start, monkeypatch, stop_at):
     catalog = run_dir(spark, "catalog")
     first, second = (spark.createDataFrame(part, EVENT_SCHEMA) for part in (EVENTS[:40], EVENTS[40:]))
