@@ -10,11 +10,19 @@ taken off first. The chance of word ``w`` after word ``b`` is then
 
     (count(b, w) + S * p(w)) / (count(b) + S),    p(w) = (count(w) + 1/2) / (tokens + words / 2).
 
-Its loss splits into a part that needs only counts of single words and
-``-log(1 + count(b, w) / (S * p(w)))``, which is 0 for a pair that no other text
-has. Most pairs are like that, so only pairs found in several texts are kept.
-Every word and pair counts; the tables of both grow with the corpus, stay
-distributed and are joined to the words and pairs of each text.
+A text's start counts as a word before its first one. ``count(b)`` includes the
+times that a text ends after ``b``.
+
+Every word and pair counts, so the counts grow with the corpus and stay
+distributed. Texts are cut into pieces of a few megabytes. Each piece counts its
+own words and pairs and sends the counts, packed by ranges of hashed keys, to be
+totalled. It gets back only the totals of keys that other pieces have too: many
+pairs are found in one piece, which then knows their total already. A key that
+is everywhere costs one entry for each piece, however often it occurs there.
+
+The logarithm of a chance is a part for ``b`` less one for ``w`` and its pair. Words
+are therefore handled in a few shares, one after another, each with the pairs that
+end in them: this takes more passes over the texts and less disk.
 """
 
 from __future__ import annotations
@@ -25,125 +33,155 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.words import NOT_LETTER, Words, mix, word_pieces
+from storelens.llm.words import NOT_LETTER, PIECE_BYTES, Words, mix, split_words, text_pieces
 from storelens.operators.joins import broadcast_if_small
 from storelens.sources.tables import materialize
 
 # Weight of the single-word frequencies in a bigram's, in words.
 SMOOTHING = 50.0
-MODELS = ("target", "everything")
-# Pairs are handled in so many shares, one after another: each needs another pass
-# over the texts, but only its share of the disk.
 SHARES = 3
+# One share of the keys of so many pieces is totalled at a time, about a million.
+PIECES_PER_RANGE = 6
+# The last bits of a key tell what it counts.
+WORD, START, PAIR = range(3)
 
 
-class Counts(NamedTuple):
-    """Distinct keys of each text: the text's number, the key, how often it
-    occurs there, the place of its first token, and for each token its entry."""
-
-    text: np.ndarray
-    key: np.ndarray
-    n: np.ndarray
-    first: np.ndarray
-    entry: np.ndarray
-
-
-def _count(keys: np.ndarray, text: np.ndarray) -> Counts:
-    order = np.lexsort((keys, text))
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[order][1:] != keys[order][:-1]) | (text[order][1:] != text[order][:-1])
-    begins = np.flatnonzero(new)
-    entry = np.empty(len(keys), np.int64)
-    entry[order] = np.cumsum(new) - 1
-    first = order[begins]
-    return Counts(text[first], keys[first], np.diff(np.append(begins, len(keys))), first, entry)
-
-
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the number of its text and the word before, 0 at a text's start."""
-    before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]])[: len(words.hashes)]
-    starts = words.bounds[:-1]
-    before[starts[starts < len(before)]] = 0
-    return np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)), before
-
-
-def _pairs(words: Words, share: int) -> tuple[np.ndarray, Counts]:
-    """The tokens whose pairs belong to a share of all pairs, and these pairs of each text."""
-    text, before = _tokens(words)
-    pairs = mix(before + np.uint64(1)) * np.uint64(3) + words.hashes
-    tokens = np.flatnonzero(mix(pairs) % np.uint64(SHARES) == share)
-    return tokens, _count(pairs[tokens], text[tokens])
-
-
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Words]]:
+def _cut(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Name each text's piece by the number of the piece's first row."""
     for batch in batches:
-        rows, chosen = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "chosen"))
-        for first, end, words in word_pieces(batch.column("text"), lower=True, gaps=NOT_LETTER):
-            yield rows[first:end], chosen[first:end], words
-
-
-def _batch(**columns: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()]
-    return pa.RecordBatch.from_arrays(arrays, list(columns))
-
-
-def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each text, with how often they occur and precede another."""
-    for rows, chosen, words in _pieces(batches):
-        text, before = _tokens(words)
-        both = _count(np.concatenate([words.hashes, before]), np.concatenate([text, text]))
-        as_word = np.bincount(both.entry[: len(text)], minlength=len(both.key))
-        yield _batch(
-            row=rows[both.text], chosen=chosen[both.text], word=both.key, as_word=as_word, as_before=both.n - as_word,
-            length=np.diff(words.bounds)[both.text],
-        )
+        rows = batch.column("row").to_numpy()
+        for first, end, _, _ in text_pieces(batch.column("text"), piece_bytes):
+            piece = pa.array(np.full(end - first, rows[first]))
+            yield pa.RecordBatch.from_arrays([piece, *batch.slice(first, end - first).columns], ["piece", *batch.schema.names])
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs, and precedes another, in all texts and in chosen ones."""
-    for _, chosen, words in _pieces(batches):
-        text, before = _tokens(words)
-        found, which = np.unique(np.concatenate([words.hashes, before]), return_inverse=True)
-        as_word, as_before = which[: len(text)], which[len(text) :]
-        counts = [np.bincount(x, minlength=len(found)) for x in (as_word, as_before, as_word[chosen[text]], as_before[chosen[text]])]
-        yield _batch(word=found, **dict(zip(("everything_word", "everything_before", "target_word", "target_before"), counts)))
+def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    _, _, data, bounds = next(text_pieces(texts, texts.nbytes))
+    return split_words(data, bounds, lower=True, gaps=NOT_LETTER)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
-    """How often each pair occurs in all texts and in chosen ones, and in how many texts."""
-    for _, chosen, words in _pieces(batches):
-        tokens, own = _pairs(words, share)
-        found, first, which = np.unique(own.key, return_index=True, return_inverse=True)
-        everything = np.bincount(which, own.n, len(found)).astype(np.int64)
-        target = np.bincount(which, own.n * chosen[own.text], len(found)).astype(np.int64)
-        yield _batch(pair=found, word=words.hashes[tokens[own.first[first]]], everything=everything, target=target,
-                     texts=np.bincount(which, minlength=len(found)))
-
-
-def _text_pairs(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of each text, with how often each and its second word occur."""
-    for rows, chosen, words in _pieces(batches):
-        tokens, own = _pairs(words, share)
-        single = _count(words.hashes, _tokens(words)[0])
-        yield _batch(row=rows[own.text], chosen=chosen[own.text], pair=own.key, n=own.n,
-                     as_word=single.n[single.entry[tokens[own.first]]], length=np.diff(words.bounds)[own.text])
-
+class Counts(NamedTuple):
+    """What a piece counts: its distinct keys in order, and how often each occurs in
+    all its texts and in the chosen ones; then the text and the key of everything
+    counted, and the places there of words before others, of words, and of pairs."""
 
-def _own(model: str, count: str) -> Column:
-    """What the text itself gave to a model's count."""
-    return F.col(count) if model == "everything" else F.when(F.col("chosen"), F.col(count)).otherwise(0)
+    keys: np.ndarray
+    counts: np.ndarray
+    text: np.ndarray
+    key: np.ndarray
+    before: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+
+
+def _count(words: Words, chosen: np.ndarray, share: int | None) -> Counts:
+    """Count a share of the words, with the pairs that end in them; or, without a
+    share, all words and no pairs."""
+    text = np.repeat(np.arange(len(chosen)), np.diff(words.bounds))
+    starts = words.bounds[:-1][np.diff(words.bounds) > 0]
+    text = np.insert(text, starts, text[starts])
+    in_order = np.insert(words.hashes & ~np.uint64(3), starts, START)
+    is_word = in_order != START
+    mine = np.ones(len(in_order), bool) if share is None else mix(in_order) % np.uint64(SHARES) == share
+    place = np.cumsum(mine) - 1
+    before = np.flatnonzero(mine[:-1] & is_word[1:])
+    word = np.flatnonzero(mine & is_word & (share is not None))
+    pairs = mix(mix(in_order[word - 1]) * np.uint64(3) + in_order[word]) & ~np.uint64(3) | np.uint64(PAIR)
+    keys, key = np.unique(np.concatenate([in_order[mine], pairs]), return_inverse=True)
+    text = np.concatenate([text[mine], text[word]])
+    counts = np.stack([np.bincount(k, minlength=len(keys)) for k in (key, key[chosen[text]])], axis=1)
+    return Counts(keys, counts, text, key, place[before], place[word], mine.sum() + np.arange(len(word)))
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each run of rows. The first bytes of all its numbers
+    come first, then the second ones: the high bytes are mostly 0 and compress well."""
+    width = values.itemsize * (values.shape[1] if values.ndim > 1 else 1)
+    rows = np.frombuffer(values.tobytes(), np.uint8).reshape(-1, width)
+    return pa.array([rows[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type, numbers: int = 1) -> list[np.ndarray]:
+    width = np.dtype(dtype).itemsize * numbers
+    return [np.ascontiguousarray(np.frombuffer(v, np.uint8).reshape(width, -1).T).view(dtype) for v in column.to_pylist()]
+
+
+def _packed_keys(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of ascending keys, as steps from each to the next."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    first = bounds[:-1][np.diff(bounds) > 0]
+    steps[first] = keys[first]
+    return _packed(steps, bounds)
+
+
+def _unpacked_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.cumsum(steps, dtype=np.uint64) for steps in _unpacked(column, np.uint64)]
+
+
+def _send(batches: Iterator[pa.RecordBatch], ranges: int, share: int | None) -> Iterator[pa.RecordBatch]:
+    """The counts of each piece, one row for each range of keys."""
+    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    for batch in batches:
+        pieces = batch.column("piece").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(pieces)) + 1), len(pieces)]
+        for first, end in zip(edges[:-1], edges[1:]):
+            part = batch.slice(first, end - first)
+            keys, counts, *_ = _count(_words(part.column("text")), part.column("chosen").to_numpy(zero_copy_only=False), share)
+            bounds = np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
+            filled = np.flatnonzero(np.diff(bounds))
+            bounds = np.append(bounds[filled], len(keys))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(filled), pa.array(np.full(len(filled), pieces[first])),
+                    _packed_keys(keys, bounds), _packed(counts.astype(np.uint32), bounds),
+                ],
+                ["range", "piece", "keys", "counts"],
+            )
+
+
+def _total(sent: pa.Table) -> pa.Table:
+    """Total one range of keys. Each piece gets the totals of those keys that were
+    sent more than once; the first row also has the range's words and tokens."""
+    sent_keys = _unpacked_keys(sent["keys"])
+    keys, counts = np.concatenate(sent_keys), np.concatenate(_unpacked(sent["counts"], np.uint32, 2))
+    found, entry = np.unique(keys, return_inverse=True)
+    totals = np.stack([np.bincount(entry, c, len(found)).astype(np.int64) for c in counts.T], axis=1)
+    shared = np.bincount(entry)[entry] > 1
+    bounds = np.concatenate([[0], np.cumsum(shared)])[np.cumsum([0, *map(len, sent_keys)])]
+    words = found & np.uint64(3) == WORD
+    sums_of_range = np.zeros((len(sent), 3), np.int64)
+    sums_of_range[0] = words.sum(), *totals[words].sum(axis=0)
+    return pa.table(
+        {"piece": sent["piece"], "keys": _packed_keys(keys[shared], bounds), "counts": _packed(totals[entry[shared]], bounds)}
+        | dict(zip(("words", "tokens", "target_tokens"), sums_of_range.T.copy()))
+    )
 
 
-def _single(model: str, words: int, tokens: int) -> Column:
-    """``S * p(w)`` without the text."""
-    share = (F.col(f"{model}_word") - _own(model, "as_word") + 0.5) / (tokens - _own(model, "length") + 0.5 * words)
-    return SMOOTHING * share
+def _losses(texts: pa.Table, totals: pa.Table, share: int, words_known: int, tokens_known: np.ndarray) -> pa.Table:
+    """One share's part in the losses of a piece's texts, each by models without that text."""
+    words, chosen = _words(texts["text"]), texts["chosen"].to_numpy()
+    own = _count(words, chosen, share)
+    for keys, counts in zip(_unpacked_keys(totals["keys"]), _unpacked(totals["counts"], np.int64, 2)):
+        own.counts[np.searchsorted(own.keys, keys)] = counts
+
+    _, same, n = np.unique(own.text * len(own.keys) + own.key, return_inverse=True, return_counts=True)
+    seen_by = np.stack([np.ones(len(chosen), np.int64), chosen.astype(np.int64)], axis=1)
+    others = own.counts[own.key] - n[same][:, None] * seen_by[own.text]
+    length = np.diff(words.bounds)
+    tokens = (tokens_known - length[:, None] * seen_by)[own.text[own.word]]
+    chance = SMOOTHING * (others[own.word] + 0.5) / (tokens + 0.5 * words_known)
+    before, after = np.log(others[own.before] + SMOOTHING), np.log(others[own.pair] + chance)
+    background, target = (
+        (np.bincount(own.text[own.before], before[:, m], len(chosen)) - np.bincount(own.text[own.word], after[:, m], len(chosen))).astype(float)
+        for m in range(2)
+    )
+    return pa.table({"row": texts["row"], "doc_id": texts["doc_id"], "n_tokens": length, "target": target, "background": background})
 
 
-def score_against_target(docs: DataFrame, targets: DataFrame) -> DataFrame:
+def score_against_target(docs: DataFrame, targets: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Score every text by its likeness to the texts whose ids ``targets`` has.
 
     Returns, for every row: ``doc_id``, ``n_tokens``, ``target_loss`` and
@@ -153,51 +191,39 @@ def score_against_target(docs: DataFrame, targets: DataFrame) -> DataFrame:
     A NULL text, or one without a word, has no tokens and NULL losses. With no
     target text, the target model gives all words the same chance. Repeated
     rows are texts of their own and each other's neighbours. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. ``piece_bytes`` is the size of a
+    piece; it changes no result.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
     chosen = targets.select(F.col("doc_id").alias("__target")).where("__target IS NOT NULL").distinct()
     marked = docs.join(broadcast_if_small(chosen), F.col("doc_id") == F.col("__target"), "left").select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", docs["text"].cast("string").alias("text"),
-        F.col("__target").isNotNull().alias("chosen"),
-    )
-    # Written once, so that every pass over the texts sees the same row numbers.
-    texts = materialize(marked, "marked-texts", free_shuffles=True)
-    inputs = texts.select("row", "chosen", "text")
-
-    word_counts = ("everything_word", "everything_before", "target_word", "target_before")
-    counted = inputs.mapInArrow(_word_counts, "word long, " + ", ".join(f"{c} long" for c in word_counts))
-    words = materialize(counted.groupBy("word").agg(*(F.sum(c).alias(c) for c in word_counts)), "word-counts", free_shuffles=True)
-    size = words.agg(F.count_if(F.col("everything_word") > 0), *(F.coalesce(F.sum(f"{m}_word"), F.lit(0)).alias(m) for m in MODELS)).first()
-
-    def gains_of(share: int) -> DataFrame:
-        """What pairs found in several texts take off each text's loss."""
-        pairs = inputs.mapInArrow(
-            partial(_pair_counts, share=share), "pair long, word long, everything long, target long, texts long"
-        ).groupBy("pair", "word").agg(*(F.sum(c).alias(c) for c in (*MODELS, "texts")))
-        shared = pairs.where("texts > 1").drop("texts").join(words.select("word", "everything_word", "target_word"), "word")
-        shared = materialize(shared.drop("word"), "shared-pairs", free_shuffles=True)
-        found = inputs.mapInArrow(
-            partial(_text_pairs, share=share), "row long, chosen boolean, pair long, n long, as_word long, length long"
-        ).join(shared, "pair")
-        gains = found.groupBy("row").agg(*(
-            F.sum(F.col("n") * F.log(1 + (F.col(m) - _own(m, "n")) / _single(m, size[0], size[m]))).alias(f"{m}_gain") for m in MODELS
-        ))
-        return materialize(gains, "losses-of-pairs", free_shuffles=True)
-
-    gains = reduce(DataFrame.unionByName, [gains_of(share) for share in range(SHARES)])
-    gains = gains.groupBy("row").agg(*(F.sum(f"{m}_gain").alias(f"{m}_gain") for m in MODELS))
-    known = inputs.mapInArrow(_text_words, "row long, chosen boolean, word long, as_word long, as_before long, length long").join(words, "word")
-    losses = materialize(
-        known.groupBy("row").agg(F.sum("as_word").alias("n_tokens"), *(
-            F.sum(
-                F.col("as_before") * F.log(F.col(f"{m}_before") - _own(m, "as_before") + SMOOTHING)
-                - F.when(F.col("as_word") > 0, F.col("as_word") * F.log(_single(m, size[0], size[m]))).otherwise(0)
-            ).alias(f"{m}_loss") for m in MODELS
-        )),
-        "losses-of-words", free_shuffles=True,
-    )
-    mean = {m: (F.col(f"{m}_loss") - F.coalesce(f"{m}_gain", F.lit(0.0))) / F.col("n_tokens") for m in MODELS}
-    return texts.select("row", "doc_id").join(losses, "row", "left").join(gains, "row", "left").select(
-        "doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), mean["target"].alias("target_loss"),
-        mean["everything"].alias("background_loss"), (mean["target"] - mean["everything"]).alias("difference"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.col("__target").isNotNull().alias("chosen"),
+        docs["text"].cast("string").alias("text"),
     )
+    columns = f"piece long, row long, doc_id {kind}, chosen boolean, text string"
+    texts = materialize(marked.mapInArrow(partial(_cut, piece_bytes=piece_bytes), columns), "text-pieces", free_shuffles=True)
+    ranges = -(-texts.select("piece").distinct().count() // PIECES_PER_RANGE) or 1
+
+    def totals_of(share: int | None) -> DataFrame:
+        sent = texts.mapInArrow(partial(_send, ranges=ranges, share=share), "range long, piece long, keys binary, counts binary")
+        return sent.groupBy("range").applyInArrow(
+            _total, "piece long, keys binary, counts binary, words long, tokens long, target_tokens long"
+        )
+
+    size = totals_of(None).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens", "target_tokens"))).first()
+    known = np.array(size[1:], np.int64)
+
+    def losses_of(share: int) -> DataFrame:
+        def losses(piece: pa.Table, totals: pa.Table) -> pa.Table:
+            return _losses(piece, totals, share, size[0], known)
+
+        told = totals_of(share).select("piece", "keys", "counts").groupBy("piece")
+        parts = texts.groupBy("piece").cogroup(told).applyInArrow(
+            losses, f"row long, doc_id {kind}, n_tokens long, target double, background double"
+        )
+        return materialize(parts, "losses-of-a-share", free_shuffles=True)
+
+    parts = reduce(DataFrame.unionByName, [losses_of(share) for share in range(SHARES)])
+    means = (F.when(F.col("n_tokens") > 0, F.sum(c) / F.col("n_tokens")).alias(f"{c}_loss") for c in ("target", "background"))
+    scores = parts.groupBy("row", "doc_id", "n_tokens").agg(*means).drop("row")
+    return scores.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

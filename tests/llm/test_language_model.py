@@ -21,10 +21,9 @@ def plain_loss(text, others, vocabulary):
     """The mean loss of ``text`` under a model of ``others``."""
     pairs, before, single = Counter(), Counter(), Counter()
     for other in others:
-        for b, w in zip([None, *other], other):
-            pairs[b, w] += 1
-            before[b] += 1
-            single[w] += 1
+        pairs.update(zip([None, *other], other))
+        before.update([None, *other] if other else [])
+        single.update(other)
     size = sum(single.values()) + 0.5 * vocabulary
     chances = [
         (pairs[b, w] + SMOOTHING * (single[w] + 0.5) / size) / (before[b] + SMOOTHING) for b, w in zip([None, *text], text)
@@ -32,13 +31,15 @@ def plain_loss(text, others, vocabulary):
     return -sum(math.log(c) for c in chances) / len(text)
 
 
-def test_losses_match_models_without_the_text(spark):
+@pytest.mark.parametrize("piece_bytes", [100, 2_000_000])
+def test_losses_match_models_without_the_text(spark, piece_bytes):
     draw = random.Random(4)
     texts = [" ".join(draw.choice("one two three four fivé six-seven".split()) for _ in range(draw.randint(1, 40))) for _ in range(25)]
     texts += [texts[0], texts[0].upper(), "lonely", None, "", " 1 2 ", "word " * 20_000]
     docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, row int, word int").repartition(3)
     target = set(range(0, 32, 3))
-    got = {r.doc_id: r for r in score_against_target(docs, spark.createDataFrame([(i,) for i in [*target, 0, None, 999]], "doc_id long")).collect()}
+    targets = spark.createDataFrame([(i,) for i in [*target, 0, None, 999]], "doc_id long")
+    got = {r.doc_id: r for r in score_against_target(docs, targets, piece_bytes).collect()}
     split = [tokens(t) for t in texts]
     vocabulary = len({w for t in split for w in t})
     assert len(got) == len(texts)
