@@ -444,6 +444,12 @@ def feed_scrape_audit(spark, tables_dir):
     return feed_reports.feed_scrape_audit(raw_listings(spark, tables_dir), updates(spark, tables_dir))
 
 
+def reconciled_catalog(spark, tables_dir):
+    """Write the catalog merged from scrapes and feed as a table, replaced on each run."""
+    merged = feed_reports.reconciled_catalog(raw_listings(spark, tables_dir), updates(spark, tables_dir))
+    return write_table(merged, lasting_dir(spark, tables_dir, "reconciled_catalog"))
+
+
 def daily_catalog_size(spark, tables_dir):
     return feed_reports.daily_catalog_size(latest(spark, tables_dir, ["appId"]), updates(spark, tables_dir))
 
@@ -483,6 +489,14 @@ def genre_concentration(spark, tables_dir):
     return genres.genre_concentration(latest(spark, tables_dir, columns), read_table(spark, tables_dir, GENRES))
 
 
+def genre_affinity(spark, tables_dir):
+    return genres.genre_affinity(latest(spark, tables_dir, ["genre", "developerId"]), read_table(spark, tables_dir, GENRES))
+
+
+def ad_install_effect(spark, tables_dir):
+    return rep.ad_install_effect(prepared(spark, tables_dir))
+
+
 def release_cohort_upkeep(spark, tables_dir):
     return listings.release_cohort_upkeep(latest(spark, tables_dir, ["ParseReleasedDayYear", "dateUpdated"]))
 

@@ -149,3 +149,34 @@ def catalog_diff(start: DataFrame, events: DataFrame, since: str, until: str) ->
         for c in STATE_COLUMNS
     ]
     return states.select("appId", F.inline(F.filter(F.array(*found), lambda r: r.isNotNull())))
+
+
+def reconciled_catalog(raw: DataFrame, events: DataFrame) -> DataFrame:
+    """One current record per app, each field from the source that saw it last.
+
+    Scrapes and events are sightings of an app in one order of time, scrapes first
+    at the same instant. A field keeps its latest value that isn't NULL; a delete
+    clears all fields, and an app last seen deleted has no record. A scrape without
+    a readable time counts as the earliest. One aggregation does it all, so repeated
+    rows and busy apps need no care.
+    """
+    scrapes = raw.select(
+        "appId", F.col("scrapedAt").try_cast("timestamp_ntz").alias("at"), F.lit(0).alias("is_event"),
+        F.lit(0).cast("long").alias("id"), F.lit("S").alias("op"), *STATE_COLUMNS,
+    )
+    said = events.select(
+        "appId", F.col("changed_at").cast("timestamp_ntz").alias("at"), F.lit(1).alias("is_event"),
+        F.col("change_id").alias("id"), normalized_op("op").alias("op"), *STATE_COLUMNS,
+    ).where("op IS NOT NULL")
+    is_delete = F.col("op") == "D"
+    latest = [
+        F.max(F.when(
+            is_delete | F.col(c).isNotNull(), F.struct("at", "is_event", "id", F.when(~is_delete, F.col(c)).alias("value"))
+        )).alias(c)
+        for c in STATE_COLUMNS
+    ]
+    apps = scrapes.unionByName(said).groupBy("appId").agg(F.max(F.struct("at", "is_event", "id", "op")).alias("last"), *latest)
+    return apps.where("last.op != 'D'").select(
+        "appId", *[F.col(f"{c}.value").alias(c) for c in STATE_COLUMNS], F.col("last.at").alias("last_seen_at"),
+        F.when(F.col("last.is_event") == 1, "feed").otherwise("scrape").alias("last_source"),
+    )

@@ -131,3 +131,29 @@ def genre_concentration(latest: DataFrame, genres: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("publishers"), total.alias("installs"), (F.max("held") / share).alias("top_share"),
         (F.sum(F.col("held").cast("double") * F.col("held")) / (share * share)).alias("herfindahl"),
     )
+
+
+def genre_affinity(latest: DataFrame, genres: DataFrame) -> DataFrame:
+    """Pairs of genres in which the same publishers work, and how far their number
+    exceeds chance (``lift``; 1 is what chance would give).
+
+    Each publisher becomes its set of catalog genres, and equal sets are counted
+    before pairs are formed, so a pair is listed once for each distinct set.
+    Listings without a publisher, and genres outside the catalog, are left out.
+    """
+    works = latest.where("developerId IS NOT NULL").select("genre", F.trim("developerId").alias("publisher")).distinct()
+    mapped = with_canonical_genre(works, genres).where("canon_genre IS NOT NULL")
+    publishers = mapped.groupBy("publisher").agg(F.array_sort(F.collect_set("canon_genre")).alias("genres"))
+    sets = publishers.groupBy("genres").agg(F.count(F.lit(1)).alias("publishers"))
+    # A genre paired with itself counts the publishers that work in it.
+    pairs = sets.select("genres", "publishers", F.explode("genres").alias("genre_a")).select(
+        "genre_a", F.explode("genres").alias("genre_b"), "publishers"
+    ).where("genre_a <= genre_b").groupBy("genre_a", "genre_b").agg(F.sum("publishers").alias("publishers_both"))
+    single = pairs.where("genre_a = genre_b")
+    everyone = sets.agg(F.coalesce(F.sum("publishers"), F.lit(0))).first()[0]
+    a = single.select("genre_a", F.col("publishers_both").alias("publishers_a"))
+    b = single.select("genre_b", F.col("publishers_both").alias("publishers_b"))
+    lift = F.col("publishers_both") * F.lit(float(everyone)) / (F.col("publishers_a").cast("double") * F.col("publishers_b"))
+    return pairs.where("genre_a < genre_b").join(a, "genre_a").join(b, "genre_b").select(
+        "genre_a", "genre_b", "publishers_a", "publishers_b", "publishers_both", lift.alias("lift")
+    )

@@ -599,3 +599,41 @@ REPORT_SQL.update({
     "genre_concentration": GENRE_CONCENTRATION_SQL,
     "release_cohort_upkeep": RELEASE_COHORT_UPKEEP_SQL,
 })
+
+AD_INSTALL_EFFECT_SQL = _over_prepared("""
+SELECT genre, CAST(sum(a) AS BIGINT) AS with_ads, CAST(sum(n - a) AS BIGINT) AS without_ads,
+       10 ** (sum(a * gap) / sum(a)) AS install_ratio
+FROM (SELECT genre, count(*) AS n, count_if(ads) AS a,
+             avg(log10(1 + minInstalls)) FILTER (ads) - avg(log10(1 + minInstalls)) FILTER (NOT ads) AS gap
+      FROM (SELECT *, """ + _flag("adSupported") + " AS ads, " + _flag("free") + """ AS is_free FROM prepared)
+      WHERE ads IS NOT NULL AND is_free IS NOT NULL GROUP BY genre, is_free, year_bin)
+WHERE gap IS NOT NULL GROUP BY genre
+""")
+
+GENRE_AFFINITY_SQL = "WITH latest AS (" + LATEST_LISTING_SQL + "), lookup AS (" + GENRE_LOOKUP_SQL + """),
+works AS (SELECT DISTINCT l.genre, trim(t.developerId) AS publisher FROM latest t JOIN lookup l ON lower(trim(t.genre)) = l.k),
+sizes AS (SELECT genre, count(*) AS n FROM works GROUP BY genre)
+SELECT a.genre AS genre_a, b.genre AS genre_b, any_value(x.n) AS publishers_a, any_value(y.n) AS publishers_b,
+       count(*) AS publishers_both,
+       count(*) * (SELECT count(DISTINCT publisher) FROM works) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM works a JOIN works b ON a.publisher = b.publisher AND a.genre < b.genre
+JOIN sizes x ON x.genre = a.genre JOIN sizes y ON y.genre = b.genre GROUP BY ALL
+"""
+
+_FIELDS = ("title", "genre", "minInstalls", "score", "price", "free", "adSupported")
+RECONCILED_CATALOG_SQL = (
+    "WITH seen AS (SELECT appId, CAST(scrapedAt AS TIMESTAMP) AS seen_at, 0 AS is_event, 0 AS id, 'S' AS op, " + ", ".join(_FIELDS)
+    + " FROM app_listings UNION ALL SELECT appId, changed_at, 1, change_id, " + _OP + ", " + ", ".join(_FIELDS)
+    + " FROM listing_updates WHERE " + _OP + """ IS NOT NULL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY appId ORDER BY seen_at, is_event, id) AS place FROM seen),
+gone AS (SELECT appId, max(place) AS place FROM placed WHERE op = 'D' GROUP BY appId)
+SELECT p.appId, """ + ", ".join(f"arg_max(p.{c}, p.place) AS {c}" for c in _FIELDS) + """,
+       max(p.seen_at) AS last_seen_at, CASE WHEN arg_max(p.is_event, p.place) = 1 THEN 'feed' ELSE 'scrape' END AS last_source
+FROM placed p LEFT JOIN gone g USING (appId) WHERE p.place > coalesce(g.place, 0) GROUP BY p.appId
+""")
+
+REPORT_SQL.update({
+    "ad_install_effect": AD_INSTALL_EFFECT_SQL,
+    "genre_affinity": GENRE_AFFINITY_SQL,
+    "reconciled_catalog": RECONCILED_CATALOG_SQL,
+})

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.parse import flag_is_true
+from storelens.functions.parse import flag_is_false, flag_is_true
 from storelens.operators.aggregate import (
     above_share_of_total,
     group_aggregate,
@@ -196,3 +196,24 @@ def top_apps_per_genre(prepared: DataFrame, n: int = 3) -> DataFrame:
     per_app = prepared.groupBy("genre", "appId").agg(F.max("minInstalls").alias("minInstalls"))
     ranked = top_n_per_group(per_app, ["genre"], [F.desc("minInstalls"), F.asc("appId")], n)
     return ranked.select("genre", F.col("rank").cast("int").alias("rank"), "appId", "minInstalls")
+
+
+def ad_install_effect(prepared: DataFrame) -> DataFrame:
+    """How many times the installs of comparable apps without ads a genre's apps
+    with ads typically have.
+
+    Apps are comparable if they share genre, free flag and release-year band. Only
+    sets with both kinds of app count, each as much as it has apps with ads. Rows
+    whose flags read as neither true nor false are left out.
+    """
+    read = {c: F.when(flag_is_true(c), True).when(flag_is_false(c), False) for c in ("adSupported", "free")}
+    rows = prepared.select("genre", "year_bin", "minInstalls", *[flag.alias(c) for c, flag in read.items()])
+    installs = F.log10(1 + F.col("minInstalls").cast("double"))
+    sets = rows.where("adSupported IS NOT NULL AND free IS NOT NULL").groupBy("genre", "free", "year_bin").agg(
+        F.count_if("adSupported").alias("with_ads"), F.count_if(~F.col("adSupported")).alias("without_ads"),
+        (F.avg(F.when(F.col("adSupported"), installs)) - F.avg(F.when(~F.col("adSupported"), installs))).alias("gap"),
+    )
+    return sets.where("with_ads > 0 AND without_ads > 0").groupBy("genre").agg(
+        F.sum("with_ads").alias("with_ads"), F.sum("without_ads").alias("without_ads"),
+        F.pow(F.lit(10.0), F.sum(F.col("gap") * F.col("with_ads")) / F.sum("with_ads")).alias("install_ratio"),
+    )
