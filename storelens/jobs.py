@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.aggregate import group_aggregate as grouped
-from storelens.plans import approx, changes, developers, feed_reports, genres, listings, loads, mining, star_schema, stats, suite
+from storelens.plans import app_pages, approx, changes, developers, feed_reports, genres, listings, loads, mining, star_schema, stats, suite
 from storelens.plans import catalog as cat
 from storelens.plans import reports as rep
 from storelens.sources.keyvalue import read_lines, write_key_value
@@ -450,6 +450,15 @@ def reconciled_catalog(spark, tables_dir):
     return write_table(merged, lasting_dir(spark, tables_dir, "reconciled_catalog"))
 
 
+def app_page_documents(spark, tables_dir):
+    """Write the app pages' documents as JSON lines, replaced on each run."""
+    documents = app_pages.app_page_documents(
+        apply_listing_updates(spark, tables_dir), latest(spark, tables_dir, ["summary", "developerId"]), updates(spark, tables_dir),
+        read_table(spark, tables_dir, ACCOUNTS), read_table(spark, tables_dir, GENRES),
+    )
+    return app_pages.write_documents(documents, lasting_dir(spark, tables_dir, "app_page_documents"))
+
+
 def daily_catalog_size(spark, tables_dir):
     return feed_reports.daily_catalog_size(latest(spark, tables_dir, ["appId"]), updates(spark, tables_dir))
 
