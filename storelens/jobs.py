@@ -459,6 +459,10 @@ def app_page_documents(spark, tables_dir):
     return app_pages.write_documents(documents, lasting_dir(spark, tables_dir, "app_page_documents"))
 
 
+def app_price_index(spark, tables_dir):
+    return feed_reports.app_price_index(start_snapshot(spark, tables_dir), updates(spark, tables_dir))
+
+
 def daily_catalog_size(spark, tables_dir):
     return feed_reports.daily_catalog_size(latest(spark, tables_dir, ["appId"]), updates(spark, tables_dir))
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.parse import micros, normalized_op, seconds_between
+from storelens.functions.parse import lenient_float, micros, normalized_op, seconds_between
 from storelens.operators.sequence import sequence_within_groups
-from storelens.plans.changes import STATE_COLUMNS, unique_events
+from storelens.plans.changes import STATE_COLUMNS, listing_history, unique_events
 
 
 def _applied(events: DataFrame, *columns: str) -> DataFrame:
@@ -180,3 +180,49 @@ def reconciled_catalog(raw: DataFrame, events: DataFrame) -> DataFrame:
         "appId", *[F.col(f"{c}.value").alias(c) for c in STATE_COLUMNS], F.col("last.at").alias("last_seen_at"),
         F.when(F.col("last.is_event") == 1, "feed").otherwise("scrape").alias("last_source"),
     )
+
+
+def app_price_index(start: DataFrame, events: DataFrame) -> DataFrame:
+    """Monthly price index of paid apps, each compared only with itself.
+
+    An app is matched in a month if it is in the catalog with a price above 0 at the
+    end of this month and of the one before. ``price_change`` is the geometric mean
+    of new price over old, and ``price_index`` chains the changes from 100. Months
+    run from the first event to the last, in UTC, quiet ones included.
+
+    Only versions that were current at some month's end count. One that lasted over
+    several adds a gain and a loss to a running total, not a row for each month.
+    """
+    def month(c: str | Column) -> Column:
+        return F.year(c) * 12 + F.month(c) - 1
+
+    first, last = events.agg(F.min(month("changed_at")), F.max(month("changed_at"))).first()
+    price = lenient_float("price", "double")
+    versions = listing_history(start, events).select(
+        "appId", F.coalesce(month("valid_from"), F.lit(first) - 1).alias("since"), F.coalesce(month("valid_to") - 1, F.lit(last)).alias("until"),
+        F.when((price > 0) & (price < float("inf")), price).alias("price"),
+    ).where("since <= until")
+    # An app has one such version a month at most.
+    following = Window.partitionBy("appId").orderBy("since")
+    next_price = F.when(F.lead("since").over(following) == F.col("until") + 1, F.lead("price").over(following))
+    none = F.lit(0.0)
+
+    def step(month: Column, unchanged: int, changed: Column, growth: Column) -> Column:
+        return F.struct(month.alias("month"), F.lit(unchanged).alias("unchanged"), changed.alias("changed"), growth.alias("growth"))
+
+    growth = F.coalesce(F.log(F.col("next_price") / F.col("price")), none)
+    steps = versions.withColumn("next_price", next_price).where("price IS NOT NULL").select(F.inline(F.array(
+        step(F.col("since") + 1, 1, F.lit(0), none),
+        step(F.col("until") + 1, -1, F.col("next_price").isNotNull().cast("int"), growth),
+    )))
+    calendar = events.sparkSession.range(first or 0, (last or -1) + 1).select(F.col("id").alias("month"))
+    # From here on there is one row for each month.
+    months = calendar.join(steps.groupBy("month").agg(*(F.sum(c).alias(c) for c in ("unchanged", "changed", "growth"))), "month", "left")
+    so_far = Window.orderBy("month")
+    matched = F.coalesce(F.sum("unchanged").over(so_far), F.lit(0)) + F.coalesce("changed", F.lit(0))
+    change = F.when(F.col("matched_apps") > 0, F.coalesce("growth", none) / F.col("matched_apps"))
+    return months.withColumn("matched_apps", matched).withColumn("change", change).select(
+        F.make_date(F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1)).alias("month"),
+        "matched_apps", F.exp("change").alias("price_change"),
+        (100 * F.exp(F.coalesce(F.sum("change").over(so_far), none))).alias("price_index"),
+    )
