@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1024
 
 
-def block_counts(df: DataFrame, groups: Sequence[str], block: int = DEFAULT_BLOCK) -> DataFrame:
-    """One row per group with ``__nb``, the number of blocks it is cut into."""
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__m"))
+def block_counts(df: DataFrame, groups: Sequence[str], block: int = DEFAULT_BLOCK, least: int = 1) -> DataFrame:
+    """One row per group of at least ``least`` members with ``__nb``, the number of
+    blocks it is cut into."""
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__m")).where(F.col("__m") >= least)
     return sizes.select(*groups, F.greatest(F.lit(1), F.ceil(F.col("__m") / F.lit(block))).cast("int").alias("__nb"))
 
 
-def with_blocks(df: DataFrame, groups: Sequence[str], member: str, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Append ``__nb`` (blocks of the member's group) and ``__blk`` (its block)."""
-    counts = block_counts(df, groups, block)
+def with_blocks(df: DataFrame, groups: Sequence[str], member: str, block: int = DEFAULT_BLOCK, least: int = 1) -> DataFrame:
+    """Append ``__nb`` (blocks of the member's group) and ``__blk`` (its block).
+    Groups with fewer than ``least`` members are left out."""
+    counts = block_counts(df, groups, block, least)
     return df.join(counts, list(groups)).withColumn(
         "__blk", F.pmod(F.xxhash64(F.col(member)), F.col("__nb")).cast("int")
     )
@@ -43,7 +45,8 @@ def pairs_within_groups(
     expected to be distinct within a group.
     """
     keys = list(groups)
-    b = with_blocks(df.select(*keys, member), keys, member, block)
+    # A member alone in its group has no pairs and goes no further.
+    b = with_blocks(df.select(*keys, member), keys, member, block, least=2)
     left = b.select(
         *keys, F.col(member).alias("__a"), F.col("__blk").alias("__i"),
         F.explode(F.sequence(F.col("__blk"), F.col("__nb") - 1)).alias("__j"),

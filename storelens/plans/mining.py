@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.parse import first_digits, flag_is_true, lenient_float, lenient_int, round_to_int
-from storelens.functions.text import alnum_words, word_shingles
+from storelens.functions.text import alnum_words, shingle_hashes
 from storelens.operators.pairs import DEFAULT_BLOCK, pairs_across_groups, pairs_within_groups
 from storelens.sources.tables import materialize, materialize_round
 
@@ -181,10 +181,34 @@ def score_model(latest: DataFrame, model_path: str | None = None) -> tuple[DataF
 # ---- near-duplicate descriptions -------------------------------------------
 
 
-def _seeded_hash(seed: int):
-    """One-argument element hash for ``transform``: a two-argument lambda
-    would receive the element position as its second argument."""
-    return lambda s: F.xxhash64(F.lit(seed), s)
+def _band_keys(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+    """One row (``key``, ``set_id``) for each set and band; the key is the hash of
+    the band's MinHash values.
+
+    The values are plain minimums over the exploded sets, which each task works out
+    for its own rows before anything is shuffled.
+    """
+    n_hash = bands * rows_per_band
+    mins = sets.select("set_id", F.explode("sh").alias("s")).groupBy("set_id").agg(
+        *[F.min(F.xxhash64(F.lit(i), "s")).alias(f"m{i}") for i in range(n_hash)]
+    )
+    keys = [
+        F.xxhash64(F.lit(b), *[f"m{i}" for i in range(b * rows_per_band, (b + 1) * rows_per_band)]) for b in range(bands)
+    ]
+    return mins.select("set_id", F.explode(F.array(*keys)).alias("key"))
+
+
+def _similar_sets(sets: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """The candidate pairs (``group_a``, ``group_b``) with a Jaccard index of at least ``threshold``."""
+    ids = candidates.select(F.explode(F.array("member_a", "member_b")).alias("set_id")).distinct()
+    wanted = sets.join(ids, "set_id", "left_semi").dropDuplicates(["set_id"])
+    a = wanted.select(F.col("set_id").alias("group_a"), F.col("sh").alias("sh_a"))
+    b = wanted.select(F.col("set_id").alias("group_b"), F.col("sh").alias("sh_b"))
+    both = candidates.select(F.col("member_a").alias("group_a"), F.col("member_b").alias("group_b")).join(a, "group_a").join(b, "group_b")
+    common = both.select("group_a", "group_b", F.size(F.array_intersect("sh_a", "sh_b")).alias("n"), (F.size("sh_a") + F.size("sh_b")).alias("sizes"))
+    return common.select("group_a", "group_b", (F.col("n") / (F.col("sizes") - F.col("n"))).alias("similarity")).where(
+        F.col("similarity") >= threshold
+    )
 
 
 def similar_summaries_approx(
@@ -193,54 +217,42 @@ def similar_summaries_approx(
 ) -> DataFrame:
     """Pairs of apps whose description shingle sets have Jaccard >= ``threshold``.
 
+    Each distinct text is cut into shingles once, however many apps share it.
     Distinct shingle sets get ``bands * rows_per_band`` MinHash values (min of
     a seeded 64-bit hash over the set). Sets sharing all hashes of any band
-    become candidates through an equi-join on (band, band hash); the exact
+    become candidates through an equi-join on the band's hash; the exact
     Jaccard index is then computed for candidates only. A pair at Jaccard 0.9
     is missed with probability (1 - 0.9**4)**12, about 3e-6. Apps sharing an
     identical set pair with each other at similarity 1. Every pair expansion
     goes through the blocked pair operators, so no task builds the pairs of a
-    whole hot group.
+    whole hot group. Texts, shingles and sets are told apart by 64-bit hashes.
     """
-    # Words become a column first, so the shingle lambda reads an array
-    # instead of re-running the word extraction for every position.
-    words = latest.where(F.col("summary").isNotNull()).select(
-        "appId", alnum_words(F.col("summary")).alias("words")
+    described = materialize(
+        latest.where(F.col("summary").isNotNull()).select("appId", "summary", F.xxhash64("summary").alias("text_id")), "summaries"
     )
-    docs = words.select("appId", F.array_sort(word_shingles(F.col("words"))).alias("sh")).where(F.size("sh") > 0)
-    docs = materialize(docs.withColumn("set_id", F.xxhash64("sh")), "summary_shingles")
-    sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
-    n_hash = bands * rows_per_band
-    mins = [F.array_min(F.transform("sh", _seeded_hash(i))) for i in range(n_hash)]
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*mins[b * rows_per_band:(b + 1) * rows_per_band]).alias("key"))
-        for b in range(bands)
-    ])
-    keyed = sets.select("set_id", F.inline(band_keys))
-    # Candidate pairs of sets sharing a band bucket; a bucket holding many sets
-    # (one template text with small edits) is cut into blocks of pairs.
-    cand = pairs_within_groups(keyed, ["band", "key"], "set_id", block).select(
-        F.col("member_a").alias("sa"), F.col("member_b").alias("sb")
-    ).distinct()
-    sa = sets.select(F.col("set_id").alias("sa"), F.col("sh").alias("sh_a"))
-    sb = sets.select(F.col("set_id").alias("sb"), F.col("sh").alias("sh_b"))
-    scored = cand.join(sa, "sa").join(sb, "sb").select(
-        F.col("sa").alias("group_a"), F.col("sb").alias("group_b"),
-        (F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b"))).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+    # Words become a column first, so that they are extracted once for each text.
+    words = described.select("text_id", "summary").distinct().select("text_id", alnum_words(F.col("summary")).alias("words"))
+    hashed = words.select("text_id", shingle_hashes(F.col("words")).alias("sh"))
+    texts = materialize(
+        hashed.select("text_id", "sh", F.when(F.size("sh") > 0, F.xxhash64("sh")).alias("set_id")), "summary_shingles"
+    ).where("set_id IS NOT NULL")
+    keyed = materialize(_band_keys(texts, bands, rows_per_band), "summary_bands")
+    # A band hash that many sets share (one template text with small edits) is
+    # cut into blocks of pairs.
+    candidates = materialize(
+        pairs_within_groups(keyed, ["key"], "set_id", block).select("member_a", "member_b").distinct(), "summary_candidates"
+    )
+    similar = materialize(_similar_sets(texts, candidates, threshold), "similar_sets")
     # Apps of two similar sets pair across them; apps sharing one set pair
     # with each other. Both expansions are blocked, so a set reused by a huge
     # number of apps spreads its pairs over many tasks.
-    members = docs.select("set_id", "appId")
-    cross_set = pairs_across_groups(scored, members, "set_id", "appId", block).select(
-        F.col("member_a").alias("app_a"), F.col("member_b").alias("app_b"), "similarity"
-    )
-    same_set = pairs_within_groups(members, ["set_id"], "appId", block).select(
-        F.col("member_a").alias("app_a"), F.col("member_b").alias("app_b"), F.lit(1.0).alias("similarity")
-    )
-    pairs = cross_set.unionByName(same_set)
+    members = materialize(described.select("appId", "text_id").join(texts.select("text_id", "set_id"), "text_id").select("set_id", "appId"), "summary_sets")
+    in_pairs = similar.select(F.explode(F.array("group_a", "group_b")).alias("set_id")).distinct()
+    cross_set = pairs_across_groups(similar, members.join(in_pairs, "set_id", "left_semi"), "set_id", "appId", block)
+    same_set = pairs_within_groups(members, ["set_id"], "appId", block).withColumn("similarity", F.lit(1.0))
+    pairs = cross_set.select("member_a", "member_b", "similarity").unionByName(same_set.select("member_a", "member_b", "similarity"))
     return pairs.select(
-        F.least("app_a", "app_b").alias("appId_a"),
-        F.greatest("app_a", "app_b").alias("appId_b"),
+        F.least("member_a", "member_b").alias("appId_a"),
+        F.greatest("member_a", "member_b").alias("appId_b"),
         "similarity",
     )

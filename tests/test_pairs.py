@@ -4,8 +4,12 @@ group far larger than the block size."""
 from __future__ import annotations
 
 import itertools
+import time
 
-from storelens.operators.pairs import pairs_across_groups, pairs_within_groups
+from pyspark.sql import functions as F
+
+from storelens.functions.text import alnum_words
+from storelens.operators.pairs import pairs_across_groups, pairs_within_groups, with_blocks
 from storelens.plans import mining
 
 
@@ -72,3 +76,23 @@ def test_similar_summaries_with_one_hot_description(spark):
     for i in range(30):
         assert abs(returned[(f"app{i:02d}", "near1")] - 11 / 12) < 1e-12
     assert len(returned) == len(same) + 30
+
+
+def test_a_lone_member_goes_into_no_pair_join(spark):
+    rows = [(f"g{i}", f"m{i}") for i in range(50)] + [("two", "a"), ("two", "b")]
+    df = spark.createDataFrame(rows, "grp string, member string")
+    assert {r.grp for r in with_blocks(df, ["grp"], "member", least=2).collect()} == {"two"}
+
+
+def test_words_of_a_long_text_take_time_in_proportion_to_it(spark):
+    text = F.concat(F.lit(" ¿"), F.repeat(F.lit("Été 12-x, "), 100_000))
+    start = time.monotonic()
+    words = spark.range(1).select(alnum_words(F.when(F.col("id") == 0, text)).alias("w")).selectExpr("size(w)", "slice(w, 1, 4)").first()
+    assert tuple(words) == (300_000, ["été", "12", "x", "été"])
+    assert time.monotonic() - start < 15
+
+
+def test_texts_with_the_same_shingles_are_one_set(spark):
+    rows = [("a", "One two three four"), ("b", "one, two; three: FOUR!"), ("c", "one two three five"), ("d", "one two"), ("e", "")]
+    latest = spark.createDataFrame(rows, "appId string, summary string")
+    assert [tuple(r) for r in mining.similar_summaries_approx(latest).collect()] == [("a", "b", 1.0)]
