@@ -9,6 +9,8 @@ keys and never from comparing all pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,6 +138,17 @@ def score_features(latest: DataFrame) -> DataFrame:
     ).where(F.col("label").isNotNull() & ~F.isnan("label"))
 
 
+# Training holds its rows in memory at many times their size on disk, so a
+# partition is bounded by rows, not by the bytes it is read from.
+TRAINING_ROWS = 100_000
+
+
+def in_training_parts(train: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``train`` in partitions of about ``rows`` rows; as it is if it fits in one."""
+    parts = math.ceil(train.count() / rows)
+    return train.repartition(parts, "appId") if parts > 1 else train
+
+
 def score_model(latest: DataFrame, model_path: str | None = None) -> tuple[DataFrame, dict]:
     """Train a gradient-boosted tree model of the star score on non-holdout
     apps and score every rated app. Returns predictions and a metrics dict
@@ -158,7 +171,7 @@ def score_model(latest: DataFrame, model_path: str | None = None) -> tuple[DataF
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=11,
                      stepSize=0.1),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    model = Pipeline(stages=stages).fit(in_training_parts(train))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(data).select(
