@@ -45,11 +45,15 @@ def _fingerprints(parts: DataFrame) -> dict[str, tuple]:
     return {row[0]: tuple(row[1:]) for row in rows.collect()}
 
 
+def _in_parts(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """Add each row's part. Rebalancing gives each part few files, and a large part several."""
+    return rows.withColumn(PART, _part_of(key, parts)).hint("rebalance", PART)
+
+
 def _write_parts(rows: DataFrame, path: str, others: str) -> None:
     """Write ``rows`` as parts of ``path``; ``others`` says what becomes of the
     parts that they don't belong to: "dynamic" keeps them, "static" doesn't."""
-    # Rebalancing gives each part few files, and a large part several.
-    rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", others).partitionBy(
+    rows.write.mode("overwrite").option("partitionOverwriteMode", others).partitionBy(
         PART
     ).parquet(path)
 
@@ -64,6 +68,7 @@ def finish_update(spark: SparkSession, path: str) -> None:
     old = _fingerprints(spark.read.parquet(path).where(F.col(PART).isin(list(prints))))
     changed = [part for part in prints if old.get(part) != prints[part]]
     if changed:
+        # The update's files are balanced already, so their rows aren't dealt out again.
         _write_parts(new.where(F.col(PART).isin(changed)), path, others="dynamic")
     new.limit(0).write.mode("overwrite").parquet(update)
 
@@ -93,7 +98,7 @@ def merge_into(
     spark = rows.sparkSession
     if not table_exists(spark, path):
         created = combine(rows)
-        _write_parts(created.withColumn(PART, _part_of(key, parts)), path, others="static")
+        _write_parts(_in_parts(created, key, parts), path, others="static")
         return read_lasting(spark, path) if table_exists(spark, path) else created.limit(0)
     parts = int(_stored_parts(spark, path)[0].split("of")[1])
     touched = [row[0] for row in rows.select(_part_of(key, parts)).distinct().collect()]
@@ -101,5 +106,5 @@ def merge_into(
         return read_lasting(spark, path)
     stored = spark.read.parquet(path).where(F.col(PART).isin(touched)).drop(PART)
     merged = combine(stored.unionByName(rows, allowMissingColumns=True))
-    _write_parts(merged.withColumn(PART, _part_of(key, parts)), f"{path}.update", others="static")
+    _write_parts(_in_parts(merged, key, parts), f"{path}.update", others="static")
     return read_lasting(spark, path)
