@@ -36,9 +36,9 @@ def app_page_documents(catalog: DataFrame, latest: DataFrame, events: DataFrame,
     publishers = accounts.where("developer_id IS NOT NULL").groupBy(F.col("developer_id").cast("string").alias("account")).agg(
         F.min(F.struct(*fields)).alias("publisher")
     )
-    described = latest.select("appId", "summary", F.trim("developerId").alias("account")).join(
-        broadcast_if_small(publishers), "account", "left"
-    )
+    # Only ids are dealt out by account; the long summaries stay where their apps are.
+    owners = latest.select("appId", F.trim("developerId").alias("account")).join(broadcast_if_small(publishers), "account").drop("account")
+    described = latest.select("appId", "summary").join(owners, "appId", "left")
     logs = change_logs(events)
     apps = with_canonical_genre(catalog, genres).join(described, "appId", "left").join(logs, "appId", "left")
     return apps.select(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+from storelens.plans import app_pages
 from storelens.plans.app_pages import app_page_documents, write_documents
 from storelens.plans.changes import merge_state
 from tests.test_change_feed import EVENT_SCHEMA, HAND_EVENTS, HAND_START, START_SCHEMA, T, ev
@@ -36,3 +38,19 @@ def test_documents_hold_everything_about_an_app_once(spark, tmp_path):
     assert apps["c"].publisher is None and apps["c"].summary == ""
     assert apps["e"].publisher is None and apps["e"].summary is None
     assert apps["quiet"].title == "Q \"x\"\n" and apps["quiet"].changes == [] and apps["quiet"].publisher is None
+
+
+def test_summaries_are_not_dealt_out_by_account(spark, monkeypatch, capsys):
+    monkeypatch.setattr(app_pages, "broadcast_if_small", lambda lookup: lookup)
+    latest = spark.createDataFrame([("a", "About a", "7")], "appId string, summary string, developerId string")
+    accounts = spark.createDataFrame([(7, "Seven", None, None)], "developer_id long, developer string, website string, country string")
+    genres = spark.createDataFrame([(1, "Tools", "Application", None)], "genre_id int, genre string, family string, aliases array<string>")
+    start, events = spark.createDataFrame(HAND_START, START_SCHEMA), spark.createDataFrame(HAND_EVENTS, EVENT_SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        app_page_documents(merge_state(start, events), latest, events, accounts, genres).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(account", capsys.readouterr().out)
+    assert dealt and not any("summary" in columns for columns in dealt)
