Find changed catalog parts while merging (stream_listing_upserts)

Symptom: Every batch of the feed read the stored catalog four times: to merge, to take fingerprints of the old and of the new parts, and to copy the changed ones.
Evidence: Over 52 thousand apps the stream read 1,375,280 rows; two of the four scans only served to tell which parts had changed.
Fix: Each stored state carries a hash through the merge, and the write reports the parts in which a row differs from it. After a stop, parts are still compared as before.
Effect: at 1 GB of input CPU 1773 -> 1760 s, shuffle 8.28 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 3.78 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8229 -> 7670 s, shuffle 50.00 -> 51.66 GB, spill 18.28 -> 18.32 GB, read 40.65 -> 23.50 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1630 -> 1580 s, shuffle 8.28 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 3.78 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -102,7 +102,8 @@ def _app_states(rows: DataFrame) -> DataFrame:
 
 
 def _later_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("appId").agg(*[F.max(c).alias(c) for c in ("last", *STATE_COLUMNS)])
+    """One state of each app. A column that only stored states have is handed on."""
+    return states.groupBy("appId").agg(*[F.max(c).alias(c) for c in states.columns if c != "appId"])
 
 
 def _present_apps(states: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def update_catalog(start: DataFrame, events: DataFrame, catalog_dir: str) -> Dat
     unknown = events.where(normalized_op("op").isNull())
     merge_into(unknown, os.path.join(catalog_dir, "unknown_ops"), "change_id", unique_events, parts=1)
     rows = _as_rows(start.limit(0) if table_exists(spark, catalog) else start, events)
-    return _present_apps(merge_into(_app_states(rows), catalog, "appId", _later_states))
+    return _present_apps(merge_into(_app_states(rows), catalog, "appId", _later_states, keeps_hash=True))
 
 
 def read_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:

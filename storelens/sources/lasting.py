@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.sources.tables import matching_paths
 
 PART = "part"
 PARTS = 16
+STORED_HASH = "stored_hash"
 
 
 def _part_of(key: str, parts: int) -> Column:
@@ -58,15 +59,17 @@ def _write_parts(rows: DataFrame, path: str, others: str) -> None:
     ).parquet(path)
 
 
-def finish_update(spark: SparkSession, path: str) -> None:
-    """Move a completely written update into the table, if there is one."""
+def finish_update(spark: SparkSession, path: str, changed: list[str] | None = None) -> None:
+    """Move a completely written update into the table, if there is one. Old and new
+    parts are read and compared first, unless the ``changed`` ones are known."""
     update = f"{path}.update"
     if not _stored_parts(spark, update):
         return
     new = spark.read.parquet(update)
-    prints = _fingerprints(new)
-    old = _fingerprints(spark.read.parquet(path).where(F.col(PART).isin(list(prints))))
-    changed = [part for part in prints if old.get(part) != prints[part]]
+    if changed is None:
+        prints = _fingerprints(new)
+        old = _fingerprints(spark.read.parquet(path).where(F.col(PART).isin(list(prints))))
+        changed = [part for part in prints if old.get(part) != prints[part]]
     if changed:
         # The update's files are balanced already, so their rows aren't dealt out again.
         _write_parts(new.where(F.col(PART).isin(changed)), path, others="dynamic")
@@ -86,7 +89,8 @@ def read_lasting(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_into(
-    rows: DataFrame, path: str, key: str, combine: Callable[[DataFrame], DataFrame], parts: int = PARTS
+    rows: DataFrame, path: str, key: str, combine: Callable[[DataFrame], DataFrame], parts: int = PARTS,
+    keeps_hash: bool = False,
 ) -> DataFrame:
     """Merge ``rows`` into the lasting table at ``path`` and return the table.
 
@@ -94,6 +98,10 @@ def merge_into(
     parts and returns those to store. It must keep at least one row for each
     key. The first rows create the table, in ``parts`` parts; let each hold a
     gigabyte or so in the end, as their number stays.
+
+    With ``keeps_hash`` the merge itself tells which parts change, so they aren't read
+    again to be compared. Stored rows then have a column ``STORED_HASH``, NULL in new
+    rows, which ``combine`` must hand on in the one row that it makes of each.
     """
     spark = rows.sparkSession
     if not table_exists(spark, path):
@@ -105,6 +113,13 @@ def merge_into(
     if not touched:
         return read_lasting(spark, path)
     stored = spark.read.parquet(path).where(F.col(PART).isin(touched)).drop(PART)
+    row_hash, seen = F.xxhash64(*stored.columns), Observation()
+    if keeps_hash:
+        stored = stored.withColumn(STORED_HASH, row_hash)
     merged = combine(stored.unionByName(rows, allowMissingColumns=True))
+    if keeps_hash:
+        changed_part = F.when(~F.col(STORED_HASH).eqNullSafe(row_hash), _part_of(key, parts))
+        merged = merged.observe(seen, F.collect_set(changed_part).alias("changed")).drop(STORED_HASH)
     _write_parts(_in_parts(merged, key, parts), f"{path}.update", others="static")
+    finish_update(spark, path, seen.get["changed"] if keeps_hash else None)
     return read_lasting(spark, path)

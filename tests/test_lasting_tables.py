@@ -68,6 +68,28 @@ def test_only_changed_parts_are_replaced(spark, start):
     assert len(before - set(files_of(catalog))) == 1
 
 
+def test_the_catalog_is_not_read_again_to_find_what_changed(spark, start, monkeypatch):
+    catalog, compare, compared = run_dir(spark, "catalog"), lasting._fingerprints, []
+    monkeypatch.setattr(lasting, "_fingerprints", lambda parts: compared.extend(parts.inputFiles()) or compare(parts))
+    for part in slices(3):
+        changes.update_catalog(start, spark.createDataFrame(part, EVENT_SCHEMA), catalog)
+    assert_same_rows(changes.read_catalog(spark, catalog).collect(), replay(HAND_START, EVENTS))
+    assert not [path for path in compared if "/unknown_ops" not in path]
+
+
+def test_apps_without_id_and_repeated_events_change_the_catalog_once(spark, start):
+    catalog = run_dir(spark, "catalog")
+    odd = [ev(901, None, "I", T(1), title="no id"), ev(902, "a", "U", T(23, 58)), ev(903, "", "D", T(2))]
+    files, rows = [], []
+    for events in (EVENTS, odd, odd + odd):
+        changes.update_catalog(start, spark.createDataFrame(events, EVENT_SCHEMA), catalog)
+        files.append(files_of(catalog))
+        rows.append(sorted(map(str, changes.read_catalog(spark, catalog).collect())))
+    assert files[0] != files[1] == files[2]
+    assert rows[0] != rows[1] == rows[2]
+    assert [r.title for r in changes.read_catalog(spark, catalog).where("appId IS NULL").collect()] == ["no id"]
+
+
 @pytest.mark.parametrize("stop_at", [1, 2, 3, 4])  # every write that the two runs make
 def test_a_stopped_run_is_made_good_by_the_next(spark, start, monkeypatch, stop_at):
     catalog = run_dir(spark, "catalog")
