@@ -19,10 +19,12 @@ own words and pairs and sends the counts, packed by ranges of hashed keys, to be
 totalled. It gets back only the totals of keys that other pieces have too: many
 pairs are found in one piece, which then knows their total already. A key that
 is everywhere costs one entry for each piece, however often it occurs there.
+Totals come back in the order in which the keys were sent, so without the keys.
 
 The logarithm of a chance is a part for ``b`` less one for ``w`` and its pair. Words
-are therefore handled in a few shares, one after another, each with the pairs that
-end in them: this takes more passes over the texts and less disk.
+are therefore totalled in a few shares, one after another, each with the pairs that
+end in them: this takes more passes over the texts and less disk. The texts then
+meet the totals of all shares at once.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,10 +125,11 @@ def _unpacked_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def _send(batches: Iterator[pa.RecordBatch], ranges: int, share: int | None) -> Iterator[pa.RecordBatch]:
-    """The counts of each piece, one row for each range of keys."""
+    """The counts of each piece, one row for each range of keys. A piece that is read in
+    several runs of rows sends the counts of each run, named by its ``first`` row."""
     limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
     for batch in batches:
-        pieces = batch.column("piece").to_numpy()
+        pieces, rows = batch.column("piece").to_numpy(), batch.column("row").to_numpy()
         edges = [0, *(np.flatnonzero(np.diff(pieces)) + 1), len(pieces)]
         for first, end in zip(edges[:-1], edges[1:]):
             part = batch.slice(first, end - first)
@@ -135,37 +139,43 @@ def _send(batches: Iterator[pa.RecordBatch], ranges: int, share: int | None) ->
             bounds = np.append(bounds[filled], len(keys))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(filled), pa.array(np.full(len(filled), pieces[first])),
+                    pa.array(filled), pa.array(np.full(len(filled), pieces[first])), pa.array(np.full(len(filled), rows[first])),
                     _packed_keys(keys, bounds), _packed(counts.astype(np.uint32), bounds),
                 ],
-                ["range", "piece", "keys", "counts"],
+                ["range", "piece", "first", "keys", "counts"],
             )
 
 
 def _total(sent: pa.Table) -> pa.Table:
-    """Total one range of keys. Each piece gets the totals of those keys that were
-    sent more than once; the first row also has the range's words and tokens."""
+    """Total one range of keys. Each piece learns which of its keys were sent more than
+    once, and their totals; the first row also has the range's words and tokens."""
     sent_keys = _unpacked_keys(sent["keys"])
     keys, counts = np.concatenate(sent_keys), np.concatenate(_unpacked(sent["counts"], np.uint32, 2))
     found, entry = np.unique(keys, return_inverse=True)
     totals = np.stack([np.bincount(entry, c, len(found)).astype(np.int64) for c in counts.T], axis=1)
     shared = np.bincount(entry)[entry] > 1
-    bounds = np.concatenate([[0], np.cumsum(shared)])[np.cumsum([0, *map(len, sent_keys)])]
+    sent_bounds = np.cumsum([0, *map(len, sent_keys)])
+    bounds = np.concatenate([[0], np.cumsum(shared)])[sent_bounds]
     words = found & np.uint64(3) == WORD
     sums_of_range = np.zeros((len(sent), 3), np.int64)
     sums_of_range[0] = words.sum(), *totals[words].sum(axis=0)
     return pa.table(
-        {"piece": sent["piece"], "keys": _packed_keys(keys[shared], bounds), "counts": _packed(totals[entry[shared]], bounds)}
+        {c: sent[c] for c in ("range", "piece", "first")}
+        | {"shared": _packed(shared, sent_bounds), "counts": _packed(totals[entry[shared]], bounds)}
         | dict(zip(("words", "tokens", "target_tokens"), sums_of_range.T.copy()))
     )
 
 
-def _losses(texts: pa.Table, totals: pa.Table, share: int, words_known: int, tokens_known: np.ndarray) -> pa.Table:
-    """One share's part in the losses of a piece's texts, each by models without that text."""
+def _share_of_losses(
+    texts: pa.Table, totals: pa.Table, share: int, words_known: int, tokens_known: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of each text, and one share's part in its losses by both models."""
     words, chosen = _words(texts["text"]), texts["chosen"].to_numpy()
     own = _count(words, chosen, share)
-    for keys, counts in zip(_unpacked_keys(totals["keys"]), _unpacked(totals["counts"], np.int64, 2)):
-        own.counts[np.searchsorted(own.keys, keys)] = counts
+    sent = 0
+    for shared, counts in zip(_unpacked(totals["shared"], bool), _unpacked(totals["counts"], np.int64, 2)):
+        own.counts[sent : sent + len(shared)][shared[:, 0]] = counts
+        sent += len(shared)
 
     _, same, n = np.unique(own.text * len(own.keys) + own.key, return_inverse=True, return_counts=True)
     seen_by = np.stack([np.ones(len(chosen), np.int64), chosen.astype(np.int64)], axis=1)
@@ -174,11 +184,27 @@ def _losses(texts: pa.Table, totals: pa.Table, share: int, words_known: int, tok
     tokens = (tokens_known - length[:, None] * seen_by)[own.text[own.word]]
     chance = SMOOTHING * (others[own.word] + 0.5) / (tokens + 0.5 * words_known)
     before, after = np.log(others[own.before] + SMOOTHING), np.log(others[own.pair] + chance)
-    background, target = (
-        (np.bincount(own.text[own.before], before[:, m], len(chosen)) - np.bincount(own.text[own.word], after[:, m], len(chosen))).astype(float)
+    parts = [
+        np.bincount(own.text[own.before], before[:, m], len(chosen)) - np.bincount(own.text[own.word], after[:, m], len(chosen))
         for m in range(2)
-    )
-    return pa.table({"row": texts["row"], "doc_id": texts["doc_id"], "n_tokens": length, "target": target, "background": background})
+    ]
+    return length, np.stack(parts, axis=1)
+
+
+def _losses(texts: pa.Table, totals: pa.Table, words_known: int, tokens_known: np.ndarray) -> pa.Table:
+    """The losses of a piece's texts, each by models without that text."""
+    texts, totals = texts.sort_by("row"), totals.sort_by("range")
+    length, losses = np.zeros(len(texts), np.int64), np.zeros((len(texts), 2))
+    for share in range(SHARES):
+        told = totals.filter(pc.equal(totals["share"], share))
+        # A run without a key in this share is told nothing and can join the one before.
+        firsts = np.unique(told["first"].to_numpy())
+        edges = [0, *np.searchsorted(texts["row"].to_numpy(), firsts[1:]), len(texts)]
+        for first, a, b in zip(firsts if len(firsts) else [0], edges[:-1], edges[1:]):
+            run = told.filter(pc.equal(told["first"], first))
+            length[a:b], part = _share_of_losses(texts.slice(a, b - a), run, share, words_known, tokens_known)
+            losses[a:b] += part
+    return pa.table({"doc_id": texts["doc_id"], "n_tokens": length, "target": losses[:, 1], "background": losses[:, 0]})
 
 
 def score_against_target(docs: DataFrame, targets: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -205,25 +231,26 @@ def score_against_target(docs: DataFrame, targets: DataFrame, piece_bytes: int =
     ranges = -(-texts.select("piece").distinct().count() // PIECES_PER_RANGE) or 1
 
     def totals_of(share: int | None) -> DataFrame:
-        sent = texts.mapInArrow(partial(_send, ranges=ranges, share=share), "range long, piece long, keys binary, counts binary")
+        sent = texts.mapInArrow(partial(_send, ranges=ranges, share=share), "range long, piece long, first long, keys binary, counts binary")
         return sent.groupBy("range").applyInArrow(
-            _total, "piece long, keys binary, counts binary, words long, tokens long, target_tokens long"
+            _total, "range long, piece long, first long, shared binary, counts binary, words long, tokens long, target_tokens long"
         )
 
     size = totals_of(None).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens", "target_tokens"))).first()
     known = np.array(size[1:], np.int64)
 
-    def losses_of(share: int) -> DataFrame:
-        def losses(piece: pa.Table, totals: pa.Table) -> pa.Table:
-            return _losses(piece, totals, share, size[0], known)
-
-        told = totals_of(share).select("piece", "keys", "counts").groupBy("piece")
-        parts = texts.groupBy("piece").cogroup(told).applyInArrow(
-            losses, f"row long, doc_id {kind}, n_tokens long, target double, background double"
-        )
-        return materialize(parts, "losses-of-a-share", free_shuffles=True)
-
-    parts = reduce(DataFrame.unionByName, [losses_of(share) for share in range(SHARES)])
-    means = (F.when(F.col("n_tokens") > 0, F.sum(c) / F.col("n_tokens")).alias(f"{c}_loss") for c in ("target", "background"))
-    scores = parts.groupBy("row", "doc_id", "n_tokens").agg(*means).drop("row")
-    return scores.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    def told_of(share: int) -> DataFrame:
+        told = totals_of(share).select("range", "piece", "first", "shared", "counts", F.lit(share).alias("share"))
+        return materialize(told, "totals-of-a-share", free_shuffles=True)
+
+    told = reduce(DataFrame.unionByName, [told_of(share) for share in range(SHARES)])
+    # So many partitions that each has a few pieces, however many there are.
+    parts = texts.repartition(2 * ranges, "piece").groupBy("piece").cogroup(
+        told.repartition(2 * ranges, "piece").groupBy("piece")
+    ).applyInArrow(
+        lambda piece, totals: _losses(piece, totals, size[0], known),
+        f"doc_id {kind}, n_tokens long, target double, background double",
+    )
+    losses = materialize(parts, "losses", free_shuffles=True)
+    means = (F.when(F.col("n_tokens") > 0, F.col(c) / F.col("n_tokens")).alias(f"{c}_loss") for c in ("target", "background"))
+    return losses.select("doc_id", "n_tokens", *means).withColumn("difference", F.col("target_loss") - F.col("background_loss"))

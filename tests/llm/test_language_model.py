@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from storelens.llm import language_model
 from storelens.llm.language_model import SMOOTHING, score_against_target
 
 
@@ -53,3 +54,39 @@ def test_losses_match_models_without_the_text(spark, piece_bytes):
         assert got[i].background_loss == pytest.approx(plain_loss(text, others, vocabulary))
         assert got[i].target_loss == pytest.approx(plain_loss(text, chosen, vocabulary))
         assert got[i].difference == pytest.approx(got[i].target_loss - got[i].background_loss)
+
+
+def test_texts_are_shuffled_once(spark, monkeypatch):
+    plans, write = [], language_model.materialize
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, *args, **options)
+
+    monkeypatch.setattr(language_model, "materialize", noted)
+    docs = spark.createDataFrame([(1, "some words"), (2, "other words")], "doc_id long, text string")
+    assert score_against_target(docs, docs.limit(1).select("doc_id")).count() == 2
+    assert sum(plan.count("CoGroups") for plan in plans) == 1
+
+
+def test_pieces_read_in_several_runs_give_the_same_losses(spark, monkeypatch):
+    draw = random.Random(7)
+    texts = [" ".join(draw.choice("one two three four five six".split()) for _ in range(draw.randint(0, 9))) for _ in range(40)]
+    # Repeated and missing ids, missing texts.
+    rows = [*enumerate(texts), (3, texts[3]), (None, "one two"), (None, None), (50, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    targets = spark.createDataFrame([(i,) for i in range(0, 40, 3)], "doc_id long")
+    send = language_model._send
+
+    def in_runs(batches, **options):
+        return send((batch.slice(i, 7) for batch in batches for i in range(0, len(batch), 7)), **options)
+
+    def losses():
+        found = score_against_target(docs, targets).collect()
+        return sorted((str(r.doc_id), r.n_tokens, *(x and round(x, 9) for x in r[2:])) for r in found)
+
+    whole = losses()
+    monkeypatch.setattr(language_model, "_send", in_runs)
+    runs = losses()
+    assert len(whole) == len(rows)
+    assert str(runs) == str(whole)
